@@ -65,3 +65,11 @@ def preview(df: DataFrame, n: int = 20, width: int = 20,
         for c in chosen
     ]
     return top.select(rank.cast("int").alias("rank"), *df.columns).select("rank", *out)
+
+
+def labelled(df: DataFrame, labels: dict[str, str] | None = None) -> DataFrame:
+    """All columns renamed to their display labels (the wildcard view)."""
+    from shelfspark.schema import DISPLAY_LABELS
+
+    labels = labels or DISPLAY_LABELS
+    return df.withColumnsRenamed({c: labels[c] for c in df.columns if c in labels})

@@ -35,6 +35,12 @@ def preference_key(columns: list[str]) -> Column:
     )
 
 
+def _pick(c: str, id_col: str) -> Column:
+    # The grouping key is kept as it is, so the result stays partitioned by it
+    # and a later join or aggregation on the id needs no further shuffle.
+    return F.col(id_col) if c == id_col else F.col("b.r")[c].alias(c)
+
+
 def dedupe(df: DataFrame, id_col: str = ID) -> DataFrame:
     """Exactly one row per id, chosen by `preference_key`, values unchanged.
 
@@ -44,7 +50,7 @@ def dedupe(df: DataFrame, id_col: str = ID) -> DataFrame:
     columns = df.columns
     row = F.struct(*[F.col(c) for c in columns])
     best = df.groupBy(id_col).agg(F.min(F.struct(preference_key(columns).alias("k"), row.alias("r"))).alias("b"))
-    return best.select(*[F.col("b.r")[c].alias(c) for c in columns])
+    return best.select(*[_pick(c, id_col) for c in columns])
 
 
 def duplicate_apps(df: DataFrame, id_col: str = ID) -> DataFrame:
@@ -117,4 +123,4 @@ def upsert(old: DataFrame, new: DataFrame, id_col: str = ID) -> DataFrame:
     )
     key = F.struct(F.col("_side"), preference_key(columns).alias("k"))
     best = both.groupBy(id_col).agg(F.min(F.struct(key.alias("k"), row.alias("r"))).alias("b"))
-    return best.select(*[F.col("b.r")[c].alias(c) for c in columns])
+    return best.select(*[_pick(c, id_col) for c in columns])

@@ -149,3 +149,17 @@ def price_quantiles(assigned: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.col("_q")[0].cast("bigint").alias("p50_price"),
         F.col("_q")[1].cast("bigint").alias("p90_price"),
     )
+
+
+def point_lookup(index: DataFrame, x: float, y: float, x_money: bool = False,
+                 y_money: bool = False) -> DataFrame:
+    """Index entries at a displayed point; money axes are given in dollars.
+
+    The caller says which axes are money, so a 50-cent item never answers a
+    pointer at $50.00. Keys are compared as numbers.
+    """
+    from shelfspark.functions.columns import dollars_to_cents
+
+    px = dollars_to_cents(F.lit(float(x))).cast("double") if x_money else F.lit(float(x))
+    py = dollars_to_cents(F.lit(float(y))).cast("double") if y_money else F.lit(float(y))
+    return index.where((F.col("x") == px) & (F.col("y") == py))

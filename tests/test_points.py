@@ -67,3 +67,20 @@ def test_price_quantiles_within_one_percent(spark, data_dir):
             pos = math.ceil(q * size)
             window = prices[max(0, pos - 1 - slack): pos + slack]
             assert got in window
+
+
+def test_point_lookup_in_dollars(spark):
+    cat = small_catalog(spark, [(1, "a", 50, 1, 1, None), (2, "b", 5000, 1, 1, None), (3, "c", 99, 16, 1, None)])
+    assigned = kmeans.fit_lloyd(cat, FEATURES, 2, 5).assign(cat)
+    index = points.point_index(points.cluster_sample(assigned), "price", "positive_reviews")
+    hit = points.point_lookup(index, 50.00, 1, x_money=True).collect()
+    assert [m.appID for r in hit for m in r.members] == [2]
+    hit = points.point_lookup(index, 0.99, 16, x_money=True).collect()
+    assert [m.appID for r in hit for m in r.members] == [3]
+
+
+def test_labelled_view(spark):
+    from shelfspark.operators.browse import labelled
+
+    cols = labelled(small_catalog(spark)).columns
+    assert cols[:3] == ["App ID", "App Name", "Description"] and len(cols) == 22
