@@ -72,25 +72,40 @@ def with_feature_vector(df: DataFrame, features: Sequence[str], out: str = "feat
     return df.withColumn(out, array_to_vector(feature_array(features)))
 
 
+def _double(v: float) -> str:
+    # A Spark SQL double literal that parses back to exactly this value.
+    return f"{float(v)!r}D"
+
+
+def _distance_sql(features: Sequence[str], centre: Sequence[float]) -> str:
+    terms = []
+    for f, c in zip(features, centre):
+        d = f"(CAST(`{f}` AS DOUBLE) - {_double(c)})"
+        terms.append(f"{d} * {d}")
+    return " + ".join(terms)
+
+
 def squared_distance(features: Sequence[str], centre: Sequence[float]) -> Column:
     """Squared Euclidean distance to a centre, summed in feature order."""
-    total = None
-    for f, c in zip(features, centre):
-        d = F.col(f).cast("double") - F.lit(float(c))
-        term = d * d
-        total = term if total is None else total + term
-    return total
+    return F.expr(_distance_sql(features, centre))
 
 
-def nearest(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
-    """Number of the nearest centre (ties to the lower number) as int."""
+def _nearest_sql(features: Sequence[str], centres: Sequence[Sequence[float]]) -> str:
     if len(centres) == 1:
-        return F.lit(0)
-    best = F.least(*[
-        F.struct(squared_distance(features, c).alias("d"), F.lit(i).alias("i"))
-        for i, c in enumerate(centres)
-    ])
-    return best["i"]
+        return "0"
+    parts = ", ".join(
+        f"named_struct('d', {_distance_sql(features, c)}, 'i', {i})" for i, c in enumerate(centres)
+    )
+    return f"least({parts}).i"
+
+
+def nearest(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
+    """Number of the nearest centre (ties to the lower number) as int.
+
+    The expression is generated as SQL text: one call builds it, however many
+    centres and features there are.
+    """
+    return F.expr(_nearest_sql(features, centres))
 
 
 def distance_to(features: Sequence[str], centres: Sequence[Sequence[float]], which: Column) -> Column:

@@ -165,9 +165,7 @@ def top_updated_apps(updates: DataFrame, top: int = 20) -> DataFrame:
     order = [F.col("updates").desc(), F.col(ID).asc()]
     best = per_app.orderBy(*order).limit(top)
     ranked = best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), ID, "updates")
-    return ranked.crossJoin(F.broadcast(total)).select(
-        "rank", ID, "updates", (F.col("updates") / F.col("_total")).alias("share")
-    )
+    return ranked.select("rank", ID, "updates", (F.col("updates") / total.scalar()).alias("share"))
 
 
 def approx_daily_distinct_apps(updates: DataFrame, rsd: float = 0.01) -> DataFrame:
