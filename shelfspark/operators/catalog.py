@@ -74,7 +74,7 @@ def quality_report(df: DataFrame, columns: list[str] = CATALOG_COLUMNS) -> DataF
         if c in BIGINT_COLUMNS:
             aggs.append(F.lit(0).cast("bigint").alias(f"{c}__blanks"))
         else:
-            aggs.append(F.count_if(F.col(c).rlike(r"^\s*$")).alias(f"{c}__blanks"))
+            aggs.append(F.count_if(F.col(c).rlike(r"^[ \t\n\x0B\f\r]*$")).alias(f"{c}__blanks"))
     wide = df.agg(*aggs)
     entries = F.array(*[
         F.struct(

@@ -230,14 +230,14 @@ _ITEMS = """pts AS (SELECT appID, unnest([
 ]) AS p FROM apps),
 req AS (SELECT event_id,
   CASE WHEN x_axis = 'price' THEN round_even(x * 100, 0) ELSE x END AS px,
-  CASE WHEN y_axis = 'price' THEN round_even(y * 100, 0) ELSE y END AS py, x_axis, y_axis FROM hover_events)"""
+  CASE WHEN y_axis = 'price' THEN round_even(y * 100, 0) ELSE y END AS py, x_axis, y_axis, selection FROM hover_events)"""
 
 HOVER_POINT_ITEMS_SQL = f"""WITH {_ITEMS}
 SELECT DISTINCT req.event_id, pts.appID FROM req JOIN pts
   ON pts.p.xa = req.x_axis AND pts.p.ya = req.y_axis AND pts.p.xv = req.px AND pts.p.yv = req.py"""
 
 
-def lloyd_sql(features: list[str], k: int, iterations: int) -> str:
+def lloyd_sql(features: list[str], k: int, iterations: int, source: str = "apps", prelude: str = "") -> str:
     """Deterministic k-means unrolled: one materialised assignment and move per step."""
     fs = [f"f{i}" for i in range(len(features))]
     gs = [f"g{i}" for i in range(len(features))]
@@ -246,7 +246,7 @@ def lloyd_sql(features: list[str], k: int, iterations: int) -> str:
     parts = [
         "pts AS MATERIALIZED (SELECT *, row_number() OVER () AS rid, "
         + ", ".join(f"{f}::DOUBLE AS {x}" for f, x in zip(features, fs))
-        + f" FROM apps WHERE {present})",
+        + f" FROM {source} WHERE {present})",
         f"v AS MATERIALIZED (SELECT {', '.join(fs)}, count(*) AS w, min(appID) AS first FROM pts GROUP BY ALL)",
         f"c0 AS MATERIALIZED (SELECT (row_number() OVER (ORDER BY first, {', '.join(fs)}) - 1)::INTEGER AS c, "
         + ", ".join(f"{f} AS {g}" for f, g in zip(fs, gs))
@@ -269,7 +269,7 @@ def lloyd_sql(features: list[str], k: int, iterations: int) -> str:
             f"(SELECT c, {means} FROM a{step} GROUP BY c) m ON m.c = p.c)"
         )
     parts.append(assign(iterations + 1, "pts", ["rid"]))
-    return "WITH " + ",\n".join(parts)
+    return "WITH " + (prelude + ",\n" if prelude else "") + ",\n".join(parts)
 
 
 def _lloyd_tail(features, k, iterations, select: str) -> str:
@@ -328,6 +328,91 @@ KMEANS_CENTRES_SQL = _lloyd_tail(
 FROM c20 c LEFT JOIN {_LAST} a ON a.c = c.c GROUP BY ALL""",
 )
 
+_STRING_COLUMNS = [c for c in CATALOG_COLUMNS_SQL.split(", ")
+                   if c not in ("appID", "positive_reviews", "negative_reviews", "price")]
+
+CATALOG_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {i + 1} AS position, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    + (f"count(*) FILTER (WHERE regexp_full_match({c}, '[ \\t\\n\\x0B\\f\\r]*')) AS blanks" if c in _STRING_COLUMNS
+       else "0 AS blanks")
+    + " FROM apps"
+    for i, c in enumerate(CATALOG_COLUMNS_SQL.split(", "))
+)
+
+CATALOG_WRITE_BY_YEAR_SQL = f"SELECT year, count(*) AS rows FROM (SELECT {YEAR} AS year FROM apps) GROUP BY year"
+
+STREAM_DAILY_UPDATE_COUNTS_SQL = f"""SELECT appID, {_DAY} AS day, count(DISTINCT update_id) AS updates,
+  max(observed_at) AS last_observed_at FROM app_updates GROUP BY ALL"""
+
+_SAMPLE = f"""SELECT * FROM (SELECT c AS prediction, row_number() OVER (PARTITION BY c ORDER BY appID, price,
+  positive_reviews, negative_reviews, name NULLS FIRST)::INTEGER AS rank, appID, name, price, positive_reviews,
+  negative_reviews FROM {_LAST}) WHERE rank <= 20"""
+
+POINT_INDEX_SQL = _lloyd_tail(
+    _F3, 4, 20,
+    f"""SELECT price::DOUBLE AS x, positive_reviews::DOUBLE AS y,
+  list({{'prediction': prediction, 'appID': appID, 'name': name}} ORDER BY prediction, appID, name NULLS FIRST) AS members,
+  count(*)::INTEGER AS n FROM ({_SAMPLE}) GROUP BY price, positive_reviews""",
+)
+
+POINT_REPRESENTATIVE_SQL = _lloyd_tail(
+    _F3, 4, 20,
+    f"""SELECT x, y, prediction, appID, name FROM (SELECT price::DOUBLE AS x, positive_reviews::DOUBLE AS y,
+  prediction, appID, name, row_number() OVER (PARTITION BY price, positive_reviews
+  ORDER BY prediction, appID, name NULLS FIRST) AS rn FROM ({_SAMPLE})) WHERE rn = 1""",
+)
+
+POINT_INDEX_1D_SQL = _lloyd_tail(
+    ["price"], 4, 20,
+    f"""SELECT price::DOUBLE AS x, price::DOUBLE AS y,
+  list({{'prediction': prediction, 'appID': appID, 'name': name}} ORDER BY prediction, appID, name NULLS FIRST) AS members,
+  count(*)::INTEGER AS n FROM (SELECT * FROM (SELECT c AS prediction, row_number() OVER (PARTITION BY c
+  ORDER BY appID, price, name NULLS FIRST) AS rank, appID, name, price FROM {_LAST}) WHERE rank <= 20)
+GROUP BY price""",
+)
+
+def _merged_cte() -> str:
+    # The merge statement is a WITH query; wrap it whole as one CTE body.
+    return f"merged AS MATERIALIZED (SELECT * FROM ({CATALOG_APPLY_UPDATES_SQL}))"
+
+
+KMEANS_REFIT_AFTER_UPDATES_SQL = lloyd_sql(_F3, 4, 20, source="merged", prelude=_merged_cte()) + (
+    f"\nSELECT appID, price, positive_reviews, negative_reviews, c AS prediction FROM {_LAST}"
+)
+
+KMEANS_ASSIGN_UPDATES_SQL = lloyd_sql(_F3, 4, 20, prelude=_merged_cte()) + """,
+m AS (SELECT appID, price::DOUBLE AS f0, positive_reviews::DOUBLE AS f1, negative_reviews::DOUBLE AS f2 FROM merged
+      WHERE price IS NOT NULL AND positive_reviews IS NOT NULL AND negative_reviews IS NOT NULL),
+d AS (SELECT m.appID, c.c, (m.f0 - c.g0) * (m.f0 - c.g0) + (m.f1 - c.g1) * (m.f1 - c.g1) + (m.f2 - c.g2) * (m.f2 - c.g2) AS d
+      FROM m, c20 c)
+SELECT appID, c AS prediction, sqrt(d) AS distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY appID ORDER BY d, c) AS rn FROM d) WHERE rn = 1"""
+
+_KNOWN = "[" + ", ".join(f"'{c}'" for c in CATALOG_COLUMNS_SQL.split(", ")) + ", '*']"
+
+HOVER_BAD_SELECTIONS_SQL = f"""SELECT event_id, unknown FROM (SELECT event_id,
+  list_filter(list_filter(selection, lambda x: NOT list_contains({_KNOWN}, x)),
+              lambda x, i: NOT list_contains(list_filter(selection, lambda y: NOT list_contains({_KNOWN}, y))[1:i-1], x)) AS unknown
+  FROM hover_events) WHERE len(unknown) > 0"""
+
+_VALUE_MAP = "map([" + ", ".join(f"'{c}'" for c in CATALOG_COLUMNS_SQL.split(", ")) + "], [" + ", ".join(
+    f"{c}::VARCHAR" for c in CATALOG_COLUMNS_SQL.split(", ")) + "])"
+
+HOVER_DRILLDOWN_SQL = f"""WITH {_ITEMS},
+pp AS (SELECT p.xa, p.ya, p.xv, p.yv, count(DISTINCT appID) AS items, min(appID) AS app_id FROM pts GROUP BY ALL),
+r AS (SELECT req.event_id, coalesce(req.selection, []::VARCHAR[]) AS sel, pp.items, pp.app_id,
+        len(list_filter(coalesce(req.selection, []::VARCHAR[]), lambda x: NOT list_contains({_KNOWN}, x))) > 0 AS bad
+      FROM req LEFT JOIN pp ON pp.xa = req.x_axis AND pp.ya = req.y_axis AND pp.xv = req.px AND pp.yv = req.py),
+lab AS (SELECT list(label ORDER BY position) AS labels, list(column_name ORDER BY position) AS cols FROM column_labels),
+vals AS (SELECT appID, {_VALUE_MAP} AS m FROM apps),
+t AS (SELECT r.event_id, min(CASE
+        WHEN len(r.sel) = 0 THEN 'AppID: ' || coalesce(m['appID'], 'None') || chr(10) || 'Name: ' || coalesce(m['name'], 'None')
+        WHEN list_contains(r.sel, '*') THEN array_to_string(list_transform(lab.cols, lambda c, i: lab.labels[i] || ': ' || coalesce(m[c], 'None')), chr(10))
+        ELSE array_to_string(list_transform(list_filter(r.sel, lambda x, i: NOT list_contains(r.sel[1:i-1], x)),
+                                            lambda n: n || ': ' || coalesce(m[n], 'None')), chr(10)) END) AS label
+      FROM r JOIN vals ON vals.appID = r.app_id, lab WHERE NOT r.bad GROUP BY r.event_id)
+SELECT r.event_id, r.app_id, coalesce(r.items, 0) AS items, t.label FROM r LEFT JOIN t USING (event_id)"""
+
 ORACLE_SQL: dict[str, str] = {
     "release_year": RELEASE_YEAR_SQL,
     "year_bounds": YEAR_BOUNDS_SQL,
@@ -368,4 +453,17 @@ ORACLE_SQL: dict[str, str] = {
     "cluster_profiles": CLUSTER_PROFILES_SQL,
     "cluster_year_mix": CLUSTER_YEAR_MIX_SQL,
     "kmeans_centres": KMEANS_CENTRES_SQL,
+    "catalog_quality_report": CATALOG_QUALITY_REPORT_SQL,
+    "catalog_write_by_year": CATALOG_WRITE_BY_YEAR_SQL,
+    "stream_daily_update_counts": STREAM_DAILY_UPDATE_COUNTS_SQL,
+    "catalog_updates_stream": CATALOG_APPLY_UPDATES_SQL,
+    "stream_release_trend": CATALOG_TREND_AFTER_UPDATES_SQL,
+    "point_index": POINT_INDEX_SQL,
+    "point_representative": POINT_REPRESENTATIVE_SQL,
+    "point_index_1d": POINT_INDEX_1D_SQL,
+    "kmeans_refit_after_updates": KMEANS_REFIT_AFTER_UPDATES_SQL,
+    "kmeans_assign_updates": KMEANS_ASSIGN_UPDATES_SQL,
+    "hover_bad_selections": HOVER_BAD_SELECTIONS_SQL,
+    "hover_drilldown": HOVER_DRILLDOWN_SQL,
+    "stream_hover_drilldown": HOVER_DRILLDOWN_SQL,
 }
