@@ -220,3 +220,16 @@ def approx_distinct_developers_by_year(df: DataFrame, rsd: float = 0.01,
         .groupBy("year")
         .agg(F.approx_count_distinct("developer", rsd).cast("double").alias("developers_estimate"))
     )
+
+
+def trend_by_type(df: DataFrame, date_col: str = "release_date") -> DataFrame:
+    """Release trend per app type, the type trimmed and lower-cased.
+
+    Spellings such as 'Game' and ' game' are one type; null or empty types are
+    left out. Shows whether DLC, demos or software grow faster than games.
+    """
+    kind = F.lower(F.trim(F.col("type")))
+    labelled = df.select(kind.alias("type"), release_year(date_col).alias("year")).where(
+        F.col("year").isNotNull() & F.col("type").isNotNull() & (F.col("type") != "")
+    )
+    return group_trends(labelled, "type")

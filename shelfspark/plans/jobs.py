@@ -114,6 +114,11 @@ def trend_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     return trend.trend_by_genre(_apps(spark, folder))
 
 
+def trend_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Release trend per normalised app type (game, dlc, demo, ...)."""
+    return trend.trend_by_type(_apps(spark, folder))
+
+
 def undated_release_dates(spark: SparkSession, folder: str) -> DataFrame:
     return trend.undated_release_dates(_apps(spark, folder))
 
@@ -399,12 +404,18 @@ def hover_bad_selections(spark: SparkSession, folder: str) -> DataFrame:
 
 # -------------------------------------------------------------- streaming
 
+def _stream_work(spark: SparkSession, job: str, folder: str, state: DataFrame) -> str:
+    # The state layout is part of the folder key: a stream whose state changes
+    # shape starts a fresh checkpoint instead of failing on an old one.
+    return work_folder(spark, job, folder, state.schema.simpleString())
+
+
 def catalog_updates_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Merge the change feed as a stream; the merged catalog once the feed is read."""
-    work = work_folder(spark, "catalog_updates_stream", folder)
-    schema = _updates(spark, folder).schema
+    feed = _updates(spark, folder)
+    work = _stream_work(spark, "catalog_updates_stream", folder, updates.merge_state(feed))
     streaming.merge_updates_stream(
-        spark, _apps(spark, folder), stream_path(folder, "app_updates"), schema,
+        spark, _apps(spark, folder), stream_path(folder, "app_updates"), feed.schema,
         f"{work}/out", f"{work}/checkpoint", files_per_batch=files_per_batch,
     )
     return spark.read.parquet(f"{work}/out/catalog")
@@ -412,30 +423,30 @@ def catalog_updates_stream(spark: SparkSession, folder: str, files_per_batch: in
 
 def stream_release_trend(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Yearly counts and trend kept current while the change feed streams in."""
-    work = work_folder(spark, "stream_release_trend", folder)
-    schema = _updates(spark, folder).schema
+    feed = _updates(spark, folder)
+    work = _stream_work(spark, "stream_release_trend", folder, updates.merge_state(feed))
     streaming.merge_updates_stream(
-        spark, _apps(spark, folder), stream_path(folder, "app_updates"), schema,
+        spark, _apps(spark, folder), stream_path(folder, "app_updates"), feed.schema,
         f"{work}/out", f"{work}/checkpoint", with_trend=True, files_per_batch=files_per_batch,
     )
     return spark.read.parquet(f"{work}/out/trend")
 
 
 def stream_daily_update_counts(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    work = work_folder(spark, "stream_daily_update_counts", folder)
-    schema = _updates(spark, folder).schema
+    feed = _updates(spark, folder)
+    work = _stream_work(spark, "stream_daily_update_counts", folder, feed)
     streaming.daily_update_counts_stream(
-        spark, stream_path(folder, "app_updates"), schema, f"{work}/out", f"{work}/checkpoint",
+        spark, stream_path(folder, "app_updates"), feed.schema, f"{work}/out", f"{work}/checkpoint",
         files_per_batch=files_per_batch,
     )
     return spark.read.parquet(f"{work}/out/daily")
 
 
 def stream_hover_drilldown(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    work = work_folder(spark, "stream_hover_drilldown", folder)
-    schema = _events(spark, folder).schema
+    events = _events(spark, folder)
+    work = _stream_work(spark, "stream_hover_drilldown", folder, events)
     streaming.hover_drilldown_stream(
-        spark, _apps(spark, folder), _labels(spark, folder), stream_path(folder, "hover_events"), schema,
+        spark, _apps(spark, folder), _labels(spark, folder), stream_path(folder, "hover_events"), events.schema,
         f"{work}/out", f"{work}/checkpoint", files_per_batch=files_per_batch,
     )
     return spark.read.parquet(f"{work}/out/answers").drop("batch_id")

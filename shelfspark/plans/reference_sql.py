@@ -80,6 +80,12 @@ TREND_BY_GENRE_SQL = _group_slope(
     f"WHERE year IS NOT NULL AND g <> ''",
 )
 
+TREND_BY_TYPE_SQL = _group_slope(
+    "type",
+    f"SELECT lower(trim(type)) AS g, {YEAR} AS year FROM apps "
+    f"WHERE {YEAR} IS NOT NULL AND lower(trim(type)) <> ''",
+)
+
 UNDATED_RELEASE_DATES_SQL = f"SELECT release_date, count(*) AS n FROM apps WHERE {YEAR} IS NULL GROUP BY release_date"
 
 COLUMN_REPORT_SQL = "SELECT appID, name, price, release_date FROM apps"
@@ -413,6 +419,27 @@ t AS (SELECT r.event_id, min(CASE
       FROM r JOIN vals ON vals.appID = r.app_id, lab WHERE NOT r.bad GROUP BY r.event_id)
 SELECT r.event_id, r.app_id, coalesce(r.items, 0) AS items, t.label FROM r LEFT JOIN t USING (event_id)"""
 
+def _sweep_one(k: int) -> str:
+    body = lloyd_sql(_F3, k, 20) + f"""
+SELECT {k} AS k, (SELECT count(*) FROM c0)::INTEGER AS clusters,
+  sum((a.f0 - c.g0) * (a.f0 - c.g0) + (a.f1 - c.g1) * (a.f1 - c.g1) + (a.f2 - c.g2) * (a.f2 - c.g2)) AS cost
+FROM {_LAST} a JOIN c20 c ON a.c = c.c"""
+    return f"SELECT * FROM ({body})"
+
+
+KMEANS_K_SWEEP_SQL = "\nUNION ALL\n".join(_sweep_one(k) for k in range(2, 8))
+
+CATALOG_ENTRY_RUN_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS output, count(*) AS rows FROM ({sql})"
+    for name, sql in [
+        ("release_trend", RELEASE_TREND_SQL),
+        ("trend_line", TREND_LINE_SQL),
+        ("kmeans_clusters_lloyd", KMEANS_CLUSTERS_LLOYD_SQL),
+        ("cluster_scatter", CLUSTER_SCATTER_SQL),
+        ("point_index", POINT_INDEX_SQL),
+    ]
+)
+
 ORACLE_SQL: dict[str, str] = {
     "release_year": RELEASE_YEAR_SQL,
     "year_bounds": YEAR_BOUNDS_SQL,
@@ -425,6 +452,7 @@ ORACLE_SQL: dict[str, str] = {
     "yearly_distinct_apps": YEARLY_DISTINCT_APPS_SQL,
     "trend_by_developer": TREND_BY_DEVELOPER_SQL,
     "trend_by_genre": TREND_BY_GENRE_SQL,
+    "trend_by_type": TREND_BY_TYPE_SQL,
     "undated_release_dates": UNDATED_RELEASE_DATES_SQL,
     "column_report": COLUMN_REPORT_SQL,
     "lookup_by_id": LOOKUP_BY_ID_SQL,
@@ -466,4 +494,6 @@ ORACLE_SQL: dict[str, str] = {
     "hover_bad_selections": HOVER_BAD_SELECTIONS_SQL,
     "hover_drilldown": HOVER_DRILLDOWN_SQL,
     "stream_hover_drilldown": HOVER_DRILLDOWN_SQL,
+    "kmeans_k_sweep": KMEANS_K_SWEEP_SQL,
+    "catalog_entry_run": CATALOG_ENTRY_RUN_SQL,
 }
