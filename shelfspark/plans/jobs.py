@@ -189,8 +189,11 @@ def kmeans_k_sweep(spark: SparkSession, folder: str, ks=range(2, 8), iterations:
 def kmeans_clusters(spark: SparkSession, folder: str, k: int = K, seed: int = 1,
                     max_iter: int = ITERATIONS) -> DataFrame:
     """MLlib k-means (seed 1): every row with its cluster and that cluster's centre."""
-    model, rows = kmeans.fit_mllib(_apps(spark, folder), FEATURES, k, seed, max_iter)
-    labelled = model.transform(rows)
+    apps = _apps(spark, folder)
+    model, rows = kmeans.fit_mllib(apps, FEATURES, k, seed, max_iter)
+    rows.unpersist()
+    vectors = kmeans.with_feature_vector(kmeans.complete_rows(apps, FEATURES), FEATURES)
+    labelled = model.transform(vectors)
     centre = kmeans.mllib_centre_columns(model, F.col("prediction"), ["c_price", "c_positive", "c_negative"])
     return labelled.select(ID, F.col("prediction").cast("int"), *centre)
 

@@ -16,6 +16,9 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Remove checkpoint files of data no longer referenced (each k-means fit
+    # checkpoints its compacted vectors once).
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
