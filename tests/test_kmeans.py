@@ -87,3 +87,12 @@ def test_model_save_round_trip(spark, data_dir):
     direct, rows = kmeans.fit_mllib(spark.read.parquet(f"{data_dir}/sf0.001/apps.parquet"))
     expected = {r.appID: r.prediction for r in direct.transform(rows).collect()}
     assert {r.appID: r.prediction for r in saved.collect()} == expected
+
+
+def test_feature_vector_round_trip(spark):
+    from pyspark.ml.functions import vector_to_array
+
+    cat = kmeans.complete_rows(small_catalog(spark), FEATURES)
+    vec = kmeans.with_feature_vector(cat, ["negative_reviews", "price"])
+    rows = vec.select("appID", "negative_reviews", "price", vector_to_array("features_vec").alias("a")).collect()
+    assert all(list(r.a) == [float(r.negative_reviews), float(r.price)] for r in rows)

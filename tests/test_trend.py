@@ -96,3 +96,16 @@ def test_utc_day_ignores_session_zone(spark):
         assert df.select(utc_day("t").alias("d")).first().d == dt.date(2024, 3, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_approx_developers_within_five_percent(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    apps = spark.read.parquet(f"{data_dir}/sf0.1/apps.parquet")
+    dev = F.trim(F.col("developer"))
+    exact = {r.year: r.n for r in apps.select(release_year("release_date").alias("year"), dev.alias("d"))
+             .where("year IS NOT NULL AND d IS NOT NULL AND d <> ''")
+             .groupBy("year").agg(F.countDistinct("d").alias("n")).collect()}
+    est = {r.year: r.developers_estimate for r in trend.approx_distinct_developers_by_year(apps).collect()}
+    assert set(est) == set(exact)
+    assert all(abs(est[y] - exact[y]) <= 0.05 * exact[y] for y in exact)
