@@ -440,7 +440,7 @@ CATALOG_ENTRY_RUN_SQL = "\nUNION ALL\n".join(
     ]
 )
 
-ORACLE_SQL: dict[str, str] = {
+JOB_SQL: dict[str, str] = {
     "release_year": RELEASE_YEAR_SQL,
     "year_bounds": YEAR_BOUNDS_SQL,
     "count_in_year": COUNT_IN_YEAR_SQL,

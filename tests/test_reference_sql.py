@@ -6,18 +6,18 @@ import pytest
 
 from compare import duckdb_views, rows_match
 from shelfspark.plans import jobs
-from shelfspark.plans.reference_sql import ORACLE_SQL
+from shelfspark.plans.reference_sql import JOB_SQL
 
 FOLDERS = ["sf0.01", "odd"]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+@pytest.mark.parametrize("name", sorted(JOB_SQL))
 def test_job_matches_reference_sql(spark, data_dir, folder, name):
     path = os.path.join(data_dir, folder)
     if not os.path.isdir(path):
         path = os.path.join(os.path.dirname(data_dir.rstrip("/")), folder)
     got = [tuple(r) for r in getattr(jobs, name)(spark, path).collect()]
-    expected = duckdb_views(path).execute(ORACLE_SQL[name]).fetchall()
+    expected = duckdb_views(path).execute(JOB_SQL[name]).fetchall()
     ok, message = rows_match(got, expected)
     assert ok, message
