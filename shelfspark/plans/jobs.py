@@ -67,6 +67,20 @@ def preview(spark: SparkSession, folder: str, n: int = 20, width: int = 20,
     return browse.preview(_apps(spark, folder), n, width, columns)
 
 
+def select_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Every catalog row with all 22 columns under their display labels."""
+    return browse.labelled(browse.column_report(_apps(spark, folder), ["*"]))
+
+
+def record_label(spark: SparkSession, folder: str) -> DataFrame:
+    """The default details text ('AppID: ...', 'Name: ...') of every catalog row."""
+    apps = _apps(spark, folder)
+    values = hover.value_map(apps.columns)
+    empty = F.array().cast("array<string>")
+    no_labels = F.array().cast("array<struct<position:int,column_name:string,label:string>>")
+    return apps.select(ID, hover.record_label(empty, values, no_labels).alias("label"))
+
+
 # ------------------------------------------------------------------ trend
 
 def release_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,6 +100,31 @@ def release_trend(spark: SparkSession, folder: str) -> DataFrame:
     return trend.release_trend(_apps(spark, folder))
 
 
+def yearly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per release year from the first to the last year, empty years as 0."""
+    return trend.series(trend.yearly_counts(trend.dated_years(_apps(spark, folder)))).select("year", "n")
+
+
+def linear_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Slope and intercept of the yearly counts (one point per year, zeros included)."""
+    return trend.trend_fit(_apps(spark, folder)).select("slope", "intercept")
+
+
+def cents_to_dollars(spark: SparkSession, folder: str) -> DataFrame:
+    """Every catalog price in dollars as displayed (2 decimals, half to even)."""
+    from shelfspark.functions.columns import cents_to_dollars as to_dollars
+
+    return _apps(spark, folder).select(ID, "price", to_dollars("price").alias("price_dollars"))
+
+
+def dollars_to_cents(spark: SparkSession, folder: str) -> DataFrame:
+    """The pointed dollar amounts of hover requests on a price axis, in whole cents."""
+    from shelfspark.functions.columns import dollars_to_cents as to_cents
+
+    events = _events(spark, folder)
+    return events.where(F.col("x_axis") == "price").select("event_id", "x", to_cents("x").alias("x_cents"))
+
+
 def trend_fit(spark: SparkSession, folder: str) -> DataFrame:
     return trend.trend_fit(_apps(spark, folder))
 
@@ -133,6 +172,15 @@ def cluster_input(spark: SparkSession, folder: str, features=FEATURES) -> DataFr
     return kmeans.cluster_input(_apps(spark, folder), features)
 
 
+def feature_vector(spark: SparkSession, folder: str, features=FEATURES) -> DataFrame:
+    """The ML feature vector of every clusterable row, unpacked as f0, f1, f2."""
+    from pyspark.ml.functions import vector_to_array
+
+    rows = kmeans.with_feature_vector(kmeans.complete_rows(_apps(spark, folder), features), features)
+    arr = vector_to_array("features_vec")
+    return rows.select(ID, *[arr[i].alias(f"f{i}") for i in range(len(features))])
+
+
 def _lloyd(apps: DataFrame, features=FEATURES, k: int = K, iterations: int = ITERATIONS):
     model = kmeans.fit_lloyd(apps, features, k, iterations)
     return model, model.assign(apps)

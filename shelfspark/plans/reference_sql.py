@@ -10,6 +10,7 @@ deterministic k-means is Lloyd's iteration unrolled into materialised steps.
 from __future__ import annotations
 
 from shelfspark.functions.columns import YEAR_PATTERN
+from shelfspark.schema import DISPLAY_LABELS
 
 YEAR = f"TRY_CAST(regexp_extract(release_date, '{YEAR_PATTERN}', 2) AS INTEGER)"
 
@@ -334,12 +335,12 @@ KMEANS_CENTRES_SQL = _lloyd_tail(
 FROM c20 c LEFT JOIN {_LAST} a ON a.c = c.c GROUP BY ALL""",
 )
 
-_STRING_COLUMNS = [c for c in CATALOG_COLUMNS_SQL.split(", ")
+STRING_COLUMNS = [c for c in CATALOG_COLUMNS_SQL.split(", ")
                    if c not in ("appID", "positive_reviews", "negative_reviews", "price")]
 
 CATALOG_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, {i + 1} AS position, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
-    + (f"count(*) FILTER (WHERE regexp_full_match({c}, '[ \\t\\n\\x0B\\f\\r]*')) AS blanks" if c in _STRING_COLUMNS
+    + (f"count(*) FILTER (WHERE regexp_full_match({c}, '[ \\t\\n\\x0B\\f\\r]*')) AS blanks" if c in STRING_COLUMNS
        else "0 AS blanks")
     + " FROM apps"
     for i, c in enumerate(CATALOG_COLUMNS_SQL.split(", "))
@@ -440,6 +441,25 @@ CATALOG_ENTRY_RUN_SQL = "\nUNION ALL\n".join(
     ]
 )
 
+SELECT_ALL_SQL = "SELECT " + ", ".join(
+    f'{c} AS "{DISPLAY_LABELS[c]}"' for c in CATALOG_COLUMNS_SQL.split(", ")
+) + " FROM apps"
+
+RECORD_LABEL_SQL = "SELECT appID, 'AppID: ' || appID || chr(10) || 'Name: ' || coalesce(name, 'None') AS label FROM apps"
+
+YEARLY_COUNTS_SQL = f"""WITH {_series('apps')}
+SELECT year, n FROM s"""
+
+LINEAR_FIT_SQL = f"""WITH {_series('apps')}
+SELECT slope, intercept FROM f"""
+
+CENTS_TO_DOLLARS_SQL = "SELECT appID, price, round_even(price / 100, 2) AS price_dollars FROM apps"
+
+DOLLARS_TO_CENTS_SQL = "SELECT event_id, x, round_even(x * 100, 0)::BIGINT AS x_cents FROM hover_events WHERE x_axis = 'price'"
+
+FEATURE_VECTOR_SQL = """SELECT appID, price::DOUBLE AS f0, positive_reviews::DOUBLE AS f1, negative_reviews::DOUBLE AS f2
+FROM apps WHERE price IS NOT NULL AND positive_reviews IS NOT NULL AND negative_reviews IS NOT NULL"""
+
 JOB_SQL: dict[str, str] = {
     "release_year": RELEASE_YEAR_SQL,
     "year_bounds": YEAR_BOUNDS_SQL,
@@ -496,4 +516,11 @@ JOB_SQL: dict[str, str] = {
     "stream_hover_drilldown": HOVER_DRILLDOWN_SQL,
     "kmeans_k_sweep": KMEANS_K_SWEEP_SQL,
     "catalog_entry_run": CATALOG_ENTRY_RUN_SQL,
+    "select_all": SELECT_ALL_SQL,
+    "record_label": RECORD_LABEL_SQL,
+    "yearly_counts": YEARLY_COUNTS_SQL,
+    "linear_fit": LINEAR_FIT_SQL,
+    "cents_to_dollars": CENTS_TO_DOLLARS_SQL,
+    "dollars_to_cents": DOLLARS_TO_CENTS_SQL,
+    "feature_vector": FEATURE_VECTOR_SQL,
 }
