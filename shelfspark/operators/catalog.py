@@ -10,8 +10,9 @@ from shelfspark.schema import BIGINT_COLUMNS, CATALOG_COLUMNS, ID
 
 
 def _missing_last_desc(c: Column) -> Column:
-    # Sorts ascending as: largest value first, null last.
-    return F.struct(c.isNull().alias("missing"), (-c).alias("neg"))
+    # Sorts ascending as: largest value first, null last. Bitwise NOT reverses
+    # the order of 64-bit integers and, unlike negation, cannot overflow.
+    return F.struct(c.isNull().alias("missing"), F.bitwise_not(c).alias("rev"))
 
 
 def _missing_first_asc(c: Column) -> Column:

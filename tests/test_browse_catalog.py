@@ -78,3 +78,10 @@ def test_write_by_year_round_trip_and_pruning(spark, data_dir, scratch):
     assert os.path.isdir(os.path.join(out, "year=__HIVE_DEFAULT_PARTITION__"))
     plan = back.where("year = 2020")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan
+
+
+def test_dedupe_handles_extreme_counts(spark):
+    low = -(2 ** 63)
+    rows = catalog_rows([(1, "min", 5, low, 1, None), (1, "max", 5, 2 ** 63 - 1, 1, None), (1, "none", 5, None, 1, None)])
+    got = catalog.dedupe(spark.createDataFrame(rows, CATALOG_SCHEMA)).collect()
+    assert [r.name for r in got] == ["max"]
