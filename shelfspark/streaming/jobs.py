@@ -10,9 +10,10 @@
 * `daily_update_counts_stream` drops redelivered update_ids (stateful, no
   watermark, so no row is ever dropped for lateness) and keeps per-(app, day)
   counts in the state store.
-* `hover_drilldown_stream` answers each micro-batch of requests with the batch
-  drill-down and writes the answers to a folder per batch id, so a replayed
-  batch overwrites its own answers instead of repeating them.
+* `hover_drilldown_stream` builds the catalog's point table and row texts once,
+  answers each micro-batch of requests against them, and writes the answers
+  to a folder per batch id, so a replayed batch overwrites its own answers
+  instead of repeating them.
 
 Each job runs until the source is drained (trigger availableNow) or, with
 `available_now=False`, until stopped. All folders are arguments.
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.columns import utc_day
 from shelfspark.operators.catalog import dedupe
-from shelfspark.operators.hover import drilldown
+from shelfspark.operators.hover import answer, point_table, row_texts
 from shelfspark.operators.trend import release_trend
 from shelfspark.operators.updates import apply_state, merge_state
 from shelfspark.schema import ID, UPDATE_FIELDS
@@ -99,13 +100,21 @@ def daily_update_counts_stream(spark: SparkSession, updates_path: str, updates_s
 def hover_drilldown_stream(spark: SparkSession, catalog: DataFrame, labels: DataFrame, events_path: str,
                            events_schema, out: str, checkpoint: str, files_per_batch: int | None = None,
                            available_now: bool = True, processing_time: str | None = None):
-    """Append the answer of every hover request to `<out>/answers`, once each."""
+    """Append the answer of every hover request to `<out>/answers`, once each.
+
+    The catalog side (point table and row texts) is built once and written to
+    `<out>/index`; every batch of requests only joins against it.
+    """
+    point_table(catalog).write.mode("overwrite").parquet(f"{out}/index/points")
+    row_texts(catalog).write.mode("overwrite").parquet(f"{out}/index/rows")
+    points = spark.read.parquet(f"{out}/index/points")
+    rows = spark.read.parquet(f"{out}/index/rows")
     events = _source(spark, events_path, events_schema, files_per_batch)
 
-    def answer(batch: DataFrame, batch_id: int) -> None:
-        drilldown(catalog, batch, labels).write.mode("overwrite").parquet(
+    def reply(batch: DataFrame, batch_id: int) -> None:
+        answer(points, rows, batch, labels).write.mode("overwrite").parquet(
             f"{out}/answers/batch_id={batch_id}"
         )
 
-    writer = events.writeStream.foreachBatch(answer)
+    writer = events.writeStream.foreachBatch(reply)
     return _run(writer, checkpoint, available_now, processing_time)
