@@ -41,7 +41,7 @@ def strict_bigint(c: Column | str) -> Column:
     Outer spaces are ignored; '+5', '9.99', '1,234' and 'free' give null.
     """
     t = F.trim(_col(c))
-    return F.when(t.rlike(r"^-?[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^-?[0-9]+\z"), t.try_cast("bigint"))
 
 
 def normalized_op(c: Column | str = "op") -> Column:

@@ -104,3 +104,12 @@ def test_read_catalog_csv_round_trip(spark, scratch):
     rows = read_catalog(spark, path, "csv").orderBy("appID").collect()
     assert [r.name for r in rows] == ['a, "b"', "x\ny", "z"]
     assert [r.price for r in rows] == [5, 6, None]
+
+
+def test_strict_numbers(spark):
+    from shelfspark.functions.columns import strict_bigint
+
+    values = [" 12 ", "-7", "+5", "9.99", "1,234", "free", "12\n", "", "99999999999999999999", "0012"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r.n for r in df.select(strict_bigint("v").alias("n")).collect()]
+    assert got == [12, -7, None, None, None, None, None, None, None, 12]
