@@ -334,11 +334,21 @@ def catalog_write_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 # --------------------------------------------------------------- exports
 
+def ingest_files(files: DataFrame, out: str) -> None:
+    """Write the typed rows of export files to `<out>/catalog` and the rejected
+    records to `<out>/rejects`, replacing earlier contents."""
+    exports.ingest_exports(files).write.mode("overwrite").parquet(f"{out}/catalog")
+    exports.rejected_records(files).write.mode("overwrite").parquet(f"{out}/rejects")
+
+
 def catalog_ingest_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse every export file into typed catalog rows and write them as a table."""
-    out = f"{work_folder(spark, 'catalog_ingest_csv', folder)}/catalog"
-    exports.ingest_exports(_files(spark, folder)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """Parse every export file into typed catalog rows and write them as a table.
+
+    Malformed records go to their own rejects table beside it.
+    """
+    out = work_folder(spark, "catalog_ingest_csv", folder)
+    ingest_files(_files(spark, folder), out)
+    return spark.read.parquet(f"{out}/catalog")
 
 
 def export_rejects(spark: SparkSession, folder: str) -> DataFrame:

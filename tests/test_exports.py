@@ -113,3 +113,12 @@ def test_strict_numbers(spark):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r.n for r in df.select(strict_bigint("v").alias("n")).collect()]
     assert got == [12, -7, None, None, None, None, None, None, None, 12]
+
+
+def test_ingest_writes_rows_and_rejects(spark, scratch):
+    from shelfspark.plans.jobs import ingest_files
+
+    files = _files(spark, [DIRTY])
+    ingest_files(files, scratch)
+    assert spark.read.parquet(f"{scratch}/catalog").count() == 6
+    assert spark.read.parquet(f"{scratch}/rejects").count() == 4
