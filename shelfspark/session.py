@@ -39,7 +39,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this must be set (a folder every executor can reach). In local
     mode, when it is unset, a fresh folder is made for this session.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder all executors share")
+        return root.rstrip("/")
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if root:
         if sc.getCheckpointDir() is None:
