@@ -58,16 +58,23 @@ def export_files_parsed(files: DataFrame) -> DataFrame:
     return parsed.select("file_id", "file_name", repeats.alias("header_repeats"), "records")
 
 
-def export_records(files: DataFrame) -> DataFrame:
+def export_records(files: DataFrame, spread: int | None = None) -> DataFrame:
     """Every record of every file: file_id, record_no, n_fields, fields, status.
 
     record_no is the 1-based position among the file's records (headers and
     empty lines not counted). fields holds the unquoted values, empty as null.
     status is 'ok', 'field_count' or 'app_id'.
+
+    Cutting a file into records happens in the task that holds the file. With
+    `spread`, the records are then hash-partitioned by (file, record) into that
+    many partitions before fields are parsed, so one very large export is
+    parsed by many tasks; without it, parsing stays in the scan stage.
     """
     recs = export_files_parsed(files).select(
         "file_id", F.posexplode("records").alias("pos", "record")
     )
+    if spread:
+        recs = recs.repartition(int(spread), "file_id", "pos")
     fields = F.transform(
         F.regexp_extract_all(F.concat(F.lit(","), F.col("record")), F.lit(FIELD_PATTERN), 1),
         _unquote,
@@ -93,15 +100,15 @@ def _typed(fields: Column) -> list[Column]:
     return cols
 
 
-def ingest_exports(files: DataFrame) -> DataFrame:
+def ingest_exports(files: DataFrame, spread: int | None = None) -> DataFrame:
     """Typed catalog rows of every accepted record: file_id then the 22 columns."""
-    recs = export_records(files).where(F.col("status") == "ok")
+    recs = export_records(files, spread).where(F.col("status") == "ok")
     return recs.select("file_id", *_typed(F.col("fields")))
 
 
-def rejected_records(files: DataFrame) -> DataFrame:
+def rejected_records(files: DataFrame, spread: int | None = None) -> DataFrame:
     """Records that cannot become catalog rows: file_id, record_no, fields, reason."""
-    recs = export_records(files).where(F.col("status") != "ok")
+    recs = export_records(files, spread).where(F.col("status") != "ok")
     return recs.select(
         "file_id", "record_no", F.col("n_fields").alias("fields"), F.col("status").alias("reason")
     )

@@ -122,3 +122,10 @@ def test_ingest_writes_rows_and_rejects(spark, scratch):
     ingest_files(files, scratch)
     assert spark.read.parquet(f"{scratch}/catalog").count() == 6
     assert spark.read.parquet(f"{scratch}/rejects").count() == 4
+
+
+def test_spread_parsing_gives_the_same_records(spark):
+    files = _files(spark, [DIRTY, DIRTY.replace("plain", "other")])
+    plain = sorted(tuple(r) for r in exports.ingest_exports(files).collect())
+    spread = sorted(tuple(r) for r in exports.ingest_exports(files, spread=7).collect())
+    assert plain == spread
