@@ -205,36 +205,35 @@ def late_updates(updates: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
     )
 
 
-def price_history(updates: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
-    """Per app, runs of constant price in observed order, with start and end times.
-
-    Valid upserts with a price, once per update_id, ordered by (observed_at,
-    update_id). Run boundaries need each row's predecessor and run numbers a
-    running count, both per app. They are computed in two levels so a busy app
-    is spread over many tasks: rows are bucketed by observed time; inside a
-    bucket, windows see only that bucket's rows; across buckets a small table
-    of per-bucket first/last prices and run counts carries the state forward.
-    The end of a run is the start of the next one, found by an equi-join on
-    (app, run number + 1).
+def constant_runs(rows: DataFrame, value: str, bucket_seconds: int = 3600) -> DataFrame:
+    """Per app, runs of consecutive rows with an equal `value`, in observed order.
+
+    rows: update_id, appID, observed_at and the value column, once per
+    update_id, ordered by (observed_at, update_id). Run boundaries need each
+    row's predecessor and run numbers a running count, both per app. They are
+    computed in two levels so a busy app is spread over many tasks: rows are
+    bucketed by observed time; inside a bucket, windows see only that bucket's
+    rows; across buckets a small table of per-bucket first/last values and run
+    counts carries the state forward. The end of a run is the start of the
+    next one, found by an equi-join on (app, run number + 1).
+
+    Output: appID, run_no (1-based), the value, valid_from, valid_to (null for
+    the last run) and updates (rows in the run).
     """
-    rows = (
-        upserts(valid_updates(updates))
-        .where(F.col("price").isNotNull())
-        .select("update_id", ID, "observed_at", "price")
-        .distinct()
-        .withColumn("_b", F.floor(F.unix_seconds("observed_at") / F.lit(bucket_seconds)).cast("bigint"))
+    rows = rows.withColumn(
+        "_b", F.floor(F.unix_seconds("observed_at") / F.lit(bucket_seconds)).cast("bigint")
     )
     inside = Window.partitionBy(ID, "_b").orderBy("observed_at", "update_id")
-    rows = rows.withColumn("_prev", F.lag("price").over(inside))
+    rows = rows.withColumn("_prev", F.lag(value).over(inside))
     rows = rows.withColumn(
-        "_start_in", F.coalesce(F.col("_prev") != F.col("price"), F.lit(False)).cast("int")
+        "_start_in", F.coalesce(F.col("_prev") != F.col(value), F.lit(False)).cast("int")
     )
     rows = rows.withColumn(
         "_runs_in", F.sum("_start_in").over(inside.rowsBetween(Window.unboundedPreceding, 0))
     )
     per_bucket = rows.groupBy(ID, "_b").agg(
-        F.min(F.struct(_key().alias("k"), F.col("price").alias("p"))).alias("_first"),
-        F.max(F.struct(_key().alias("k"), F.col("price").alias("p"))).alias("_last"),
+        F.min(F.struct(_key().alias("k"), F.col(value).alias("p"))).alias("_first"),
+        F.max(F.struct(_key().alias("k"), F.col(value).alias("p"))).alias("_last"),
         F.sum("_start_in").alias("_starts_in"),
     )
     across = Window.partitionBy(ID).orderBy("_b")
@@ -256,11 +255,41 @@ def price_history(updates: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
         "run_no", (F.col("_offset") + F.col("_first_starts") + F.col("_runs_in")).cast("int")
     )
     runs = numbered.groupBy(ID, "run_no").agg(
-        F.max("price").alias("price"),
+        F.max(value).alias(value),
         F.min("observed_at").alias("valid_from"),
         F.count("*").alias("updates"),
     )
     nxt = runs.select(ID, (F.col("run_no") - 1).alias("run_no"), F.col("valid_from").alias("valid_to"))
     return runs.join(nxt, [ID, "run_no"], "left").select(
-        ID, "run_no", "price", "valid_from", "valid_to", "updates"
+        ID, "run_no", value, "valid_from", "valid_to", "updates"
+    )
+
+
+def _reported(updates: DataFrame, value: str) -> DataFrame:
+    return (
+        upserts(valid_updates(updates))
+        .where(F.col(value).isNotNull())
+        .select("update_id", ID, "observed_at", value)
+        .distinct()
+    )
+
+
+def price_history(updates: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Per app, runs of constant price in observed order, with start and end times.
+
+    Valid upserts with a price, once per update_id; see `constant_runs`.
+    """
+    return constant_runs(_reported(updates, "price"), "price", bucket_seconds)
+
+
+def sale_periods(updates: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Per app, the periods its price was discounted, with the percent off.
+
+    Runs of constant discount over valid upserts reporting one (see
+    `constant_runs`); runs with a discount above 0 are sale periods. valid_to
+    is when the next discount level was first seen, null while still running.
+    """
+    runs = constant_runs(_reported(updates, "discount"), "discount", bucket_seconds)
+    return runs.where(F.col("discount") > 0).select(
+        ID, F.col("run_no").alias("period_no"), "discount", "valid_from", "valid_to", "updates"
     )

@@ -429,6 +429,11 @@ def price_history(spark: SparkSession, folder: str) -> DataFrame:
     return updates.price_history(_updates(spark, folder))
 
 
+def sale_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Per app, the periods of constant non-zero discount seen in the change feed."""
+    return updates.sale_periods(_updates(spark, folder))
+
+
 def late_updates(spark: SparkSession, folder: str) -> DataFrame:
     return updates.late_updates(_updates(spark, folder))
 

@@ -460,6 +460,16 @@ DOLLARS_TO_CENTS_SQL = "SELECT event_id, x, round_even(x * 100, 0)::BIGINT AS x_
 FEATURE_VECTOR_SQL = """SELECT appID, price::DOUBLE AS f0, positive_reviews::DOUBLE AS f1, negative_reviews::DOUBLE AS f2
 FROM apps WHERE price IS NOT NULL AND positive_reviews IS NOT NULL AND negative_reviews IS NOT NULL"""
 
+SALE_PERIODS_SQL = f"""WITH u AS (SELECT DISTINCT update_id, appID, observed_at, discount FROM app_updates
+  WHERE {VALID_OP} AND lower(trim(op)) = 'upsert' AND discount IS NOT NULL),
+f AS (SELECT *, CASE WHEN lag(discount) OVER w IS DISTINCT FROM discount THEN 1 ELSE 0 END AS starts FROM u
+      WINDOW w AS (PARTITION BY appID ORDER BY observed_at, update_id)),
+r AS (SELECT *, sum(starts) OVER (PARTITION BY appID ORDER BY observed_at, update_id ROWS UNBOUNDED PRECEDING) AS run_no FROM f),
+g AS (SELECT appID, run_no::INTEGER AS run_no, any_value(discount) AS discount, min(observed_at) AS valid_from,
+      count(*) AS updates FROM r GROUP BY appID, run_no),
+h AS (SELECT *, lead(valid_from) OVER (PARTITION BY appID ORDER BY run_no) AS valid_to FROM g)
+SELECT appID, run_no AS period_no, discount, valid_from, valid_to, updates FROM h WHERE discount > 0"""
+
 JOB_SQL: dict[str, str] = {
     "release_year": RELEASE_YEAR_SQL,
     "year_bounds": YEAR_BOUNDS_SQL,
@@ -517,6 +527,7 @@ JOB_SQL: dict[str, str] = {
     "kmeans_k_sweep": KMEANS_K_SWEEP_SQL,
     "catalog_entry_run": CATALOG_ENTRY_RUN_SQL,
     "select_all": SELECT_ALL_SQL,
+    "sale_periods": SALE_PERIODS_SQL,
     "record_label": RECORD_LABEL_SQL,
     "yearly_counts": YEARLY_COUNTS_SQL,
     "linear_fit": LINEAR_FIT_SQL,

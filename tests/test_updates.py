@@ -160,3 +160,14 @@ def test_top_updated_apps_share(spark):
     rows = U.top_updated_apps(_feed(spark)).orderBy("rank").collect()
     assert rows[0].appID == 50 and rows[0].updates == 4
     assert rows[0].share == pytest.approx(4 / 13)
+
+
+@pytest.mark.parametrize("seconds", [1, 86400 * 400])
+def test_sale_periods_bucketing_is_exact(spark, data_dir, seconds):
+    from shelfspark.plans.reference_sql import SALE_PERIODS_SQL
+
+    folder = f"{data_dir}/sf0.01"
+    feed = spark.read.parquet(f"{folder}/app_updates.parquet")
+    got = [tuple(r) for r in U.sale_periods(feed, seconds).collect()]
+    ok, msg = rows_match(got, duckdb_views(folder).execute(SALE_PERIODS_SQL).fetchall())
+    assert ok, msg
