@@ -460,6 +460,13 @@ def hover_point_items(spark: SparkSession, folder: str) -> DataFrame:
     return hover.point_items(_apps(spark, folder), _events(spark, folder))
 
 
+def point_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each hover request resolved against the plotted cluster sample (k 4, 20 iterations)."""
+    apps = _apps(spark, folder)
+    _, assigned = _lloyd(apps)
+    return hover.sample_lookup(points.cluster_sample(assigned), _events(spark, folder))
+
+
 def hover_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     return hover.drilldown(_apps(spark, folder), _events(spark, folder), _labels(spark, folder))
 

@@ -470,6 +470,24 @@ g AS (SELECT appID, run_no::INTEGER AS run_no, any_value(discount) AS discount,
 h AS (SELECT *, lead(valid_from) OVER (PARTITION BY appID ORDER BY run_no) AS valid_to FROM g)
 SELECT appID, run_no AS period_no, discount, valid_from, valid_to, updates FROM h WHERE discount > 0"""
 
+_PAIRS = [(a, b) for a in _F3 for b in _F3]
+
+POINT_LOOKUP_SQL = _lloyd_tail(
+    _F3, 4, 20,
+    f""", smp AS ({_SAMPLE}),
+sp AS (SELECT prediction, appID, name, unnest([""" + ", ".join(
+        f"{{'xa': '{a}', 'ya': '{b}', 'xv': {a}::DOUBLE, 'yv': {b}::DOUBLE}}" for a, b in _PAIRS
+    ) + f"""]) AS p FROM smp),
+idx AS (SELECT p.xa, p.ya, p.xv, p.yv,
+  list({{'prediction': prediction, 'appID': appID, 'name': name}} ORDER BY prediction, appID, name NULLS FIRST) AS members
+  FROM sp WHERE p.xv IS NOT NULL AND p.yv IS NOT NULL GROUP BY ALL),
+req AS (SELECT event_id, x_axis, y_axis,
+  CASE WHEN x_axis = 'price' THEN round_even(x * 100, 0) ELSE x END AS px,
+  CASE WHEN y_axis = 'price' THEN round_even(y * 100, 0) ELSE y END AS py FROM hover_events)
+SELECT req.event_id, req.x_axis, req.y_axis, idx.members, len(idx.members)::INTEGER AS n
+FROM req JOIN idx ON idx.xa = req.x_axis AND idx.ya = req.y_axis AND idx.xv = req.px AND idx.yv = req.py""",
+)
+
 JOB_SQL: dict[str, str] = {
     "release_year": RELEASE_YEAR_SQL,
     "year_bounds": YEAR_BOUNDS_SQL,
@@ -527,6 +545,7 @@ JOB_SQL: dict[str, str] = {
     "kmeans_k_sweep": KMEANS_K_SWEEP_SQL,
     "catalog_entry_run": CATALOG_ENTRY_RUN_SQL,
     "select_all": SELECT_ALL_SQL,
+    "point_lookup": POINT_LOOKUP_SQL,
     "sale_periods": SALE_PERIODS_SQL,
     "record_label": RECORD_LABEL_SQL,
     "yearly_counts": YEARLY_COUNTS_SQL,
