@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from shelfspark.functions.columns import is_valid_op, normalized_op, utc_day
 from shelfspark.operators.catalog import dedupe
 from shelfspark.schema import ID, UPDATE_FIELDS
+from shelfspark.session import checkpoint_root
 
 
 
@@ -180,7 +181,14 @@ def _bucket_prefix(buckets: DataFrame, key: str, bucket: str, value: str, fn, ou
     return buckets.withColumn(out, fn(value).over(w))
 
 
-def late_updates(updates: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
+def _materialized(rows: DataFrame) -> DataFrame:
+    # A reliable checkpoint: the rows are computed once for both of their
+    # readers, and the lineage is cut.
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint(eager=True)
+
+
+def late_updates(updates: DataFrame, bucket_width: int = 1 << 16, materialize: bool = False) -> DataFrame:
     """Rows observed before an earlier-arrived row of the same app.
 
     A row is late when some row of its app has a smaller update_id (arrived
@@ -190,9 +198,15 @@ def late_updates(updates: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
     each (app, bucket) takes the maximum of earlier buckets from a small
     per-bucket table and the running maximum inside the bucket from a window
     over at most bucket_width rows.
+
+    The deduplicated rows are read twice (per-bucket table and row windows).
+    With `materialize` they are checkpointed once instead of computed twice,
+    which pays off when the feed is large.
     """
     rows = updates.select("update_id", ID, "observed_at", "ingested_at").distinct()
     rows = rows.withColumn("_b", F.floor(F.col("update_id") / F.lit(bucket_width)).cast("bigint"))
+    if materialize:
+        rows = _materialized(rows)
     per_bucket = rows.groupBy(ID, "_b").agg(F.max("observed_at").alias("_mx"))
     per_bucket = _bucket_prefix(per_bucket, ID, "_b", "_mx", F.max, "_before").select(ID, "_b", "_before")
     inside = Window.partitionBy(ID, "_b").orderBy("update_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -205,7 +219,8 @@ def late_updates(updates: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
     )
 
 
-def constant_runs(rows: DataFrame, value: str, bucket_seconds: int = 3600) -> DataFrame:
+def constant_runs(rows: DataFrame, value: str, bucket_seconds: int = 3600,
+                  materialize: bool = False) -> DataFrame:
     """Per app, runs of consecutive rows with an equal `value`, in observed order.
 
     rows: update_id, appID, observed_at and the value column, once per
@@ -219,6 +234,9 @@ def constant_runs(rows: DataFrame, value: str, bucket_seconds: int = 3600) -> Da
 
     Output: appID, run_no (1-based), the value, valid_from, valid_to (null for
     the last run) and updates (rows in the run).
+
+    The windowed rows are read twice (per-bucket table and numbering); with
+    `materialize` they are checkpointed once instead of computed twice.
     """
     rows = rows.withColumn(
         "_b", F.floor(F.unix_seconds("observed_at") / F.lit(bucket_seconds)).cast("bigint")
@@ -231,6 +249,8 @@ def constant_runs(rows: DataFrame, value: str, bucket_seconds: int = 3600) -> Da
     rows = rows.withColumn(
         "_runs_in", F.sum("_start_in").over(inside.rowsBetween(Window.unboundedPreceding, 0))
     )
+    if materialize:
+        rows = _materialized(rows)
     per_bucket = rows.groupBy(ID, "_b").agg(
         F.min(F.struct(_key().alias("k"), F.col(value).alias("p"))).alias("_first"),
         F.max(F.struct(_key().alias("k"), F.col(value).alias("p"))).alias("_last"),
@@ -274,22 +294,22 @@ def _reported(updates: DataFrame, value: str) -> DataFrame:
     )
 
 
-def price_history(updates: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def price_history(updates: DataFrame, bucket_seconds: int = 3600, materialize: bool = False) -> DataFrame:
     """Per app, runs of constant price in observed order, with start and end times.
 
     Valid upserts with a price, once per update_id; see `constant_runs`.
     """
-    return constant_runs(_reported(updates, "price"), "price", bucket_seconds)
+    return constant_runs(_reported(updates, "price"), "price", bucket_seconds, materialize)
 
 
-def sale_periods(updates: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def sale_periods(updates: DataFrame, bucket_seconds: int = 3600, materialize: bool = False) -> DataFrame:
     """Per app, the periods its price was discounted, with the percent off.
 
     Runs of constant discount over valid upserts reporting one (see
     `constant_runs`); runs with a discount above 0 are sale periods. valid_to
     is when the next discount level was first seen, null while still running.
     """
-    runs = constant_runs(_reported(updates, "discount"), "discount", bucket_seconds)
+    runs = constant_runs(_reported(updates, "discount"), "discount", bucket_seconds, materialize)
     return runs.where(F.col("discount") > 0).select(
         ID, F.col("run_no").alias("period_no"), "discount", "valid_from", "valid_to", "updates"
     )

@@ -171,3 +171,13 @@ def test_sale_periods_bucketing_is_exact(spark, data_dir, seconds):
     got = [tuple(r) for r in U.sale_periods(feed, seconds).collect()]
     ok, msg = rows_match(got, duckdb_views(folder).execute(SALE_PERIODS_SQL).fetchall())
     assert ok, msg
+
+
+def test_materialized_runs_equal_recomputed(spark, data_dir):
+    feed = spark.read.parquet(f"{data_dir}/sf0.001/app_updates.parquet")
+    a = sorted(tuple(r) for r in U.price_history(feed).collect())
+    b = sorted(tuple(r) for r in U.price_history(feed, materialize=True).collect())
+    assert a == b
+    c = sorted(tuple(r) for r in U.late_updates(feed).collect())
+    d = sorted(tuple(r) for r in U.late_updates(feed, materialize=True).collect())
+    assert c == d
