@@ -163,3 +163,13 @@ def point_lookup(index: DataFrame, x: float, y: float, x_money: bool = False,
     px = dollars_to_cents(F.lit(float(x))).cast("double") if x_money else F.lit(float(x))
     py = dollars_to_cents(F.lit(float(y))).cast("double") if y_money else F.lit(float(y))
     return index.where((F.col("x") == px) & (F.col("y") == py))
+
+
+def cluster_legend(assigned: DataFrame, n: int = 20) -> DataFrame:
+    """Per cluster: its legend label, its size and how many items the plot draws."""
+    return assigned.groupBy("prediction").agg(F.count("*").alias("size")).select(
+        "prediction",
+        cluster_label("prediction").alias("cluster_label"),
+        "size",
+        F.least(F.col("size"), F.lit(n).cast("bigint")).alias("drawn"),
+    )

@@ -300,6 +300,12 @@ def cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return points.cluster_profiles(assigned)
 
 
+def cluster_legend(spark: SparkSession, folder: str) -> DataFrame:
+    """Legend of the cluster scatter: label, size and items drawn per cluster."""
+    _, assigned = _lloyd(_apps(spark, folder))
+    return points.cluster_legend(assigned)
+
+
 def cluster_year_mix(spark: SparkSession, folder: str) -> DataFrame:
     _, assigned = _lloyd(_apps(spark, folder))
     return points.cluster_year_mix(assigned)

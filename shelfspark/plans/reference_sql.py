@@ -488,6 +488,12 @@ SELECT req.event_id, req.x_axis, req.y_axis, idx.members, len(idx.members)::INTE
 FROM req JOIN idx ON idx.xa = req.x_axis AND idx.ya = req.y_axis AND idx.xv = req.px AND idx.yv = req.py""",
 )
 
+CLUSTER_LEGEND_SQL = _lloyd_tail(
+    _F3, 4, 20,
+    f"""SELECT c AS prediction, 'Cluster ' || (c + 1) AS cluster_label, count(*) AS size,
+  least(count(*), 20) AS drawn FROM {_LAST} GROUP BY c""",
+)
+
 JOB_SQL: dict[str, str] = {
     "release_year": RELEASE_YEAR_SQL,
     "year_bounds": YEAR_BOUNDS_SQL,
@@ -545,6 +551,7 @@ JOB_SQL: dict[str, str] = {
     "kmeans_k_sweep": KMEANS_K_SWEEP_SQL,
     "catalog_entry_run": CATALOG_ENTRY_RUN_SQL,
     "select_all": SELECT_ALL_SQL,
+    "cluster_legend": CLUSTER_LEGEND_SQL,
     "point_lookup": POINT_LOOKUP_SQL,
     "sale_periods": SALE_PERIODS_SQL,
     "record_label": RECORD_LABEL_SQL,

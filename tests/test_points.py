@@ -84,3 +84,9 @@ def test_labelled_view(spark):
 
     cols = labelled(small_catalog(spark)).columns
     assert cols[:3] == ["App ID", "App Name", "Description"] and len(cols) == 22
+
+
+def test_cluster_legend(spark):
+    legend = {r.prediction: r for r in points.cluster_legend(_assigned(spark), 2).collect()}
+    assert {r.cluster_label for r in legend.values()} == {"Cluster 1", "Cluster 2", "Cluster 3"}
+    assert all(r.size == 3 and r.drawn == 2 for r in legend.values())
