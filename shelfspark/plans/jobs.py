@@ -365,6 +365,11 @@ def export_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     return exports.export_file_summary(_files(spark, folder))
 
 
+def export_duplicates_across_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted export records repeated across different export files."""
+    return exports.duplicates_across_files(_files(spark, folder))
+
+
 def release_trend_from_exports(spark: SparkSession, folder: str) -> DataFrame:
     return trend.release_trend(exports.ingest_exports(_files(spark, folder)))
 

@@ -148,3 +148,20 @@ def export_file_summary(files: DataFrame) -> DataFrame:
             F.col("header_repeats").cast("bigint").alias("header_repeats"),
         )
     )
+
+
+def duplicates_across_files(files: DataFrame) -> DataFrame:
+    """Accepted records whose 22 fields (null equals null) appear in 2+ files.
+
+    One row per such record content: appID, files (distinct files holding it)
+    and records (occurrences in all files). Grouping by the field list is
+    combined map-side, so a record repeated very often costs one row per
+    partition in the shuffle.
+    """
+    recs = export_records(files).where(F.col("status") == "ok")
+    grouped = recs.groupBy("fields").agg(
+        F.count_distinct("file_id").alias("files"), F.count("*").alias("records")
+    )
+    return grouped.where(F.col("files") >= 2).select(
+        strict_bigint(F.col("fields")[0]).alias("appID"), "files", "records"
+    )

@@ -129,3 +129,23 @@ def test_spread_parsing_gives_the_same_records(spark):
     plain = sorted(tuple(r) for r in exports.ingest_exports(files).collect())
     spread = sorted(tuple(r) for r in exports.ingest_exports(files, spread=7).collect())
     assert plain == spread
+
+
+def test_duplicates_across_files(spark, data_dir):
+    import collections
+
+    # Made-up second export repeating two records of the first, once with other spacing.
+    other = "\n".join([HEADER, _record("10", '"a, ""b"""', "free"), _record("20", "x", "7"), _record("-7", "neg", "-5")])
+    files = _files(spark, [DIRTY, other])
+    got = sorted(tuple(r) for r in exports.duplicates_across_files(files).collect())
+    assert got == [(-7, 2, 2), (10, 2, 3)]
+    real = spark.read.parquet(os.path.join(data_dir, "sf0.1", "export_files.parquet"))
+    seen = collections.defaultdict(list)
+    for r in real.collect():
+        for rec in _brute(r.body):
+            if len(rec) == 22:
+                key = rec[0].strip() if rec[0] else ""
+                if key.lstrip("-").isdigit() and key.count("-") <= 1 and (key[0] == "-" or key[0].isdigit()):
+                    seen[tuple(rec)].append(r.file_id)
+    expected = sorted((int(k[0].strip()), len(set(v)), len(v)) for k, v in seen.items() if len(set(v)) >= 2)
+    assert sorted(tuple(r) for r in exports.duplicates_across_files(real).collect()) == expected
