@@ -6,10 +6,10 @@ returns the operator's decisions in a compact form.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.llm import mixing, sharding
+from shelfspark.llm import divergence, mixing, quality, sharding
 from shelfspark.llm.common import as_bytes, word_count
 
 
@@ -17,6 +17,31 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def id_remainder(divisor: int) -> Column:
+    """crc32 of the doc_id written as text, modulo `divisor`: a fixed split of the documents."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is of good quality, learned from the
+    labelled documents outside the held-out quarter."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").where(id_remainder(4) != 2)
+    model = quality.fit_quality(docs, labels.select("doc_id", (F.col("quality") == 1).alias("good")))
+    score = quality.quality_score(docs, model)
+    scored = docs.select("doc_id", (id_remainder(4) == 2).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def document_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Word, symbol and repetition counts of each document, and whether it passes
+    the length and repetition rules and looks like text of a known language."""
+    docs = _table(spark, folder, "documents").select("doc_id", "lang", "text")
+    return divergence.judge_divergence(docs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "char_distance", "word_distance")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes that weighs sources 5, 2, 1
     in turn and is half as large again as the corpus."""
