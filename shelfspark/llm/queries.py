@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.llm import divergence, mixing, quality, sharding
+from shelfspark.llm import divergence, language_model, mixing, quality, sharding
 from shelfspark.llm.common import as_bytes, word_count
 
 
@@ -42,6 +42,14 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
         "char_distance", "word_distance")
 
 
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of each document under word counts and under the
+    bigram model, both learned outside the held-out tenth."""
+    docs = _table(spark, folder, "documents").withColumn("training", id_remainder(10) != 0)
+    scored = language_model.score_texts(docs)
+    return scored.select("doc_id", (id_remainder(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes that weighs sources 5, 2, 1
     in turn and is half as large again as the corpus."""
