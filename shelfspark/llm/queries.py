@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.llm import divergence, language_model, mixing, quality, sharding
+from shelfspark.llm import divergence, language_model, line_dedup, mixing, quality, sharding
 from shelfspark.llm.common import as_bytes, word_count
 
 
@@ -50,6 +50,11 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", (id_remainder(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the line chunks that an earlier one holds."""
+    return line_dedup.drop_repeated_chunks(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes that weighs sources 5, 2, 1
     in turn and is half as large again as the corpus."""
