@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.llm import divergence, language_model, line_dedup, mixing, quality, sharding
+from shelfspark.llm import divergence, language_model, line_dedup, mixing, quality, sharding, substring_dedup
 from shelfspark.llm.common import as_bytes, word_count
 
 
@@ -55,6 +55,13 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return line_dedup.drop_repeated_chunks(_table(spark, folder, "documents").select("doc_id", "text"))
 
 
+def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in passages of fifty words or more that
+    an earlier document holds, and a digest of the words left."""
+    rest = substring_dedup.drop_repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"))
+    return rest.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes that weighs sources 5, 2, 1
     in turn and is half as large again as the corpus."""
