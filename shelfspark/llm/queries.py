@@ -6,10 +6,12 @@ returns the operator's decisions in a compact form.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.llm import divergence, language_model, line_dedup, mixing, quality, sharding, substring_dedup
+from shelfspark.llm import divergence, language_model, line_dedup, mixing, packing, quality, sharding, substring_dedup
 from shelfspark.llm.common import as_bytes, word_count
 
 
@@ -62,6 +64,14 @@ def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return rest.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The pieces of documents in sequences of 1024 tokens, with a digest of each
+    piece's ids. The tokenizer comes from the folder TOKENIZER_DIR names."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.pack_documents(_table(spark, folder, "documents"), tokenizer)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes that weighs sources 5, 2, 1
     in turn and is half as large again as the corpus."""
