@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.llm import divergence, language_model, line_dedup, mixing, packing, quality, sharding, substring_dedup
+from shelfspark.llm import divergence, language_model, line_dedup, mixing, ngram_join, packing, quality, sharding, substring_dedup
 from shelfspark.llm.common import as_bytes, word_count
 
 
@@ -72,6 +72,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The component of each document under links of Jaccard similarity 0.75 or
+    more between sets of five-word shingles."""
+    return ngram_join.similar_components(_table(spark, folder, "documents"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes that weighs sources 5, 2, 1
     in turn and is half as large again as the corpus."""
