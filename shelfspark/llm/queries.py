@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.llm import divergence, language_model, line_dedup, mixing, ngram_join, packing, quality, sharding, substring_dedup
+from shelfspark.llm import divergence, language_model, line_dedup, mixing, neighbours, ngram_join, packing, quality, sharding, substring_dedup
 from shelfspark.llm.common import as_bytes, word_count
 
 
@@ -78,6 +78,12 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return ngram_join.similar_components(_table(spark, folder, "documents"))
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors, by cosine, of every fiftieth embedding."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    return neighbours.build_index(vectors, 5).search(vectors.where("vec_id % 50 = 0"), 5)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes that weighs sources 5, 2, 1
     in turn and is half as large again as the corpus."""
