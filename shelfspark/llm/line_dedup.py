@@ -70,8 +70,9 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     empty texts and rows without doc_id stay as they are. Repeated rows, equal
     in doc_id and text, count as one occurrence and stay equal.
     """
-    keyed = docs.withColumn("_key", F.xxhash64("text"))
-    narrow = keyed.where("doc_id is not null and text is not null").select("doc_id", "_key", as_bytes(F.col("text")).alias("_bytes"))
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("_key"), F.struct(*docs.columns).alias("_row"))
+    narrow = docs.where("doc_id is not null and text is not null").select(
+        "doc_id", F.xxhash64("text").alias("_key"), as_bytes(F.col("text")).alias("_bytes"))
     chunks = narrow.select("doc_id", "_key", F.posexplode(F.arrow_udf(_hashes, "array<long>")("_bytes")).alias("place", "hash"))
     chunks = stored(chunks.where("hash is not null"))
     first = chunks.groupBy("hash").agg(F.min(F.struct("doc_id", "_key", "place")).alias("first"), F.count("*").alias("times"))
@@ -85,8 +86,7 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     repeated = texts.where("not is_first").join(texts.where("is_first").select("hash", "chunk").distinct(), ["hash", "chunk"])
     removed = stored(repeated.select("doc_id", "_key", "place").distinct()).groupBy("doc_id", "_key").agg(
         F.collect_list("place").alias("_removed"))
-    own = [c for c in docs.columns if c != "n_chunks_removed"]
     joined = keyed.join(removed, ["doc_id", "_key"], "left")
-    rest = F.arrow_udf(_without, "string")("text", "_removed")
-    return joined.select(*[(rest.alias(c) if c == "text" else joined[c]) for c in own],
+    rest = F.arrow_udf(_without, "string")(F.col("_row")["text"], F.col("_removed"))
+    return joined.select(*[rest.alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns if c != "n_chunks_removed"],
                          F.coalesce(F.array_size("_removed"), F.lit(0)).alias("n_chunks_removed"))

@@ -93,17 +93,14 @@ def with_copies(docs: DataFrame, size: Column, seed: int = 10, **options) -> Dat
     value. An empty table gives an empty result.
     """
     thresholds = small_side(source_thresholds(docs, size, seed=seed, **options))
-    below = _hash_bits(F.col("doc_id"), seed) < F.col("_t.cut")
-    joined = docs.join(thresholds.select("key", F.struct("source_size", "target", "copies", "cut").alias("_t")),
-                       stratum_key(docs["source"]) == F.col("key"))
-    return joined.select(
-        *[docs[c] for c in docs.columns if c not in ("source_size", "target", "copies")],
-        F.col("_t.source_size").alias("source_size"), F.col("_t.target").alias("target"),
-        (F.col("_t.copies") + below.cast("long")).alias("copies"))
+    own = [c for c in docs.columns if c not in ("source_size", "target", "copies")]
+    rows = docs.select(F.struct(*own).alias("row"), stratum_key(F.col("source")).alias("key"), _hash_bits(F.col("doc_id"), seed).alias("hash"))
+    return rows.join(thresholds, "key").select(
+        "row.*", "source_size", "target", (F.col("copies") + (F.col("hash") < F.col("cut")).cast("long")).alias("copies"))
 
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
     """The mixed documents: the given columns, a row for each time one is taken."""
     taken = with_copies(docs, word_count(F.col("text")), **options)
-    repeated = taken.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(*docs.columns)
+    rows = taken.where("copies > 0").select(F.struct(*docs.columns).alias("row"), F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return rows.select("row.*")

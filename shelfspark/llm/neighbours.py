@@ -86,7 +86,7 @@ def _search(k: int, limit: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The k nearest candidates of one cell for each visiting query."""
     def search(cell: pa.Table, visits: pa.Table) -> pa.Table:
         rows: list[tuple] = []
-        if len(cell) and len(visits):
+        if cell.num_columns and visits.num_columns:
             ids, vectors, points = cell["vec_id"].to_numpy(), _matrix(cell["vector"]), _matrix(cell["point"])
             norms = np.sqrt((vectors * vectors).sum(1))
             leaf = leaf_of(split_tree(points, -(-len(ids) // LEAF)), points)

@@ -46,8 +46,9 @@ def ngram_set(text: bytes, n: int) -> np.ndarray:
 
 
 def _sets(block: pa.Table, copies: pa.Table, n: int) -> tuple[pa.Table, list[np.ndarray]]:
-    """The block's documents that aren't later copies, and their n-gram sets."""
-    copied = set(copies["doc_id"].to_pylist())
+    """The block's documents that aren't later copies, and their n-gram sets. A
+    block without copies comes with a table that has no columns."""
+    copied = set(copies["copy"].to_pylist()) if copies.num_columns else set()
     block = block.filter(pa.array([d not in copied for d in block["doc_id"].to_pylist()], pa.bool_()))
     return block, [ngram_set(t.as_py(), n) for t in block["text"]]
 
@@ -200,13 +201,13 @@ def similar_components(docs: DataFrame, percent: int = 75, n: int = 5) -> DataFr
     content = stored(texts.select("doc_id", block, F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2")))
     first = content.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"))
     content = stored(content.join(first, ["h1", "h2"]).select("doc_id", "block", "first"))
-    copies = content.where("doc_id != first").select("block", "doc_id")
+    copies = content.where("doc_id != first").select(F.col("block").alias("of_block"), F.col("doc_id").alias("copy"))
 
     rows = texts.select("doc_id", "text", block).groupBy("block")
-    asked = rows.cogroup(copies.groupBy("block")).applyInArrow(_ask(shards, n), "block long, shard long, grams binary, held binary")
+    asked = rows.cogroup(copies.groupBy("of_block")).applyInArrow(_ask(shards, n), "block long, shard long, grams binary, held binary")
     answers = stored(asked.groupBy("shard").applyInArrow(_answer, "block long, shard long, level binary"))
-    told = answers.withColumn("doc_id", F.lit(None).cast("long")).unionByName(copies, allowMissingColumns=True)
-    sets = stored(rows.cogroup(told.groupBy("block")).applyInArrow(
+    told = answers.toDF("of_block", "shard", "level").withColumn("copy", F.lit(None).cast("long")).unionByName(copies, allowMissingColumns=True)
+    sets = stored(rows.cogroup(told.groupBy("of_block")).applyInArrow(
         _select(shards, n, percent), "doc_id long, n_shingles long, shared binary, index array<long>"))
 
     reached = components(similar_links(sets.where("shared is not null").dropDuplicates(["doc_id"]), percent))

@@ -140,9 +140,10 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     doc_id lose nothing. Rows that share a doc_id never shorten each other.
     """
     own = [c for c in docs.columns if c not in ("kept", "n_words", "n_removed")]
-    keyed = docs.select(*own, as_bytes(F.col("text")).alias("_text"), F.xxhash64("text").alias("_key"))
-    texts = keyed.where("doc_id is not null").select("doc_id", F.col("_key").alias("key"), F.col("_text").alias("text"))
-    ranges = stored(repeated_ranges(texts)).groupBy("doc_id", "key").agg(F.collect_list(F.struct("start", "windows")).alias("_ranges"))
-    joined = keyed.join(ranges.withColumnRenamed("key", "_key"), ["doc_id", "_key"], "left")
-    rest = F.arrow_udf(_without_factors, "struct<kept: binary, n_words: long, n_removed: long>")("_text", "_ranges")
-    return joined.select(*own, rest.alias("_rest")).select(*own, "_rest.*")
+    key = F.xxhash64("text")
+    texts = docs.where("doc_id is not null").select("doc_id", key.alias("key"), as_bytes(F.col("text")).alias("text"))
+    ranges = stored(repeated_ranges(texts)).groupBy("doc_id", "key").agg(F.collect_list(F.struct("start", "windows")).alias("ranges"))
+    joined = docs.select("doc_id", key.alias("key"), F.struct(*own).alias("row")).join(ranges, ["doc_id", "key"], "left")
+    rest = F.arrow_udf(_without_factors, "struct<kept: binary, n_words: long, n_removed: long>")(
+        as_bytes(F.col("row")["text"]), F.col("ranges"))
+    return joined.select("row", rest.alias("rest")).select("row.*", "rest.*")
