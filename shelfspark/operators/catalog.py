@@ -36,22 +36,30 @@ def preference_key(columns: list[str]) -> Column:
     )
 
 
-def _pick(c: str, id_col: str) -> Column:
-    # The grouping key is kept as it is, so the result stays partitioned by it
-    # and a later join or aggregation on the id needs no further shuffle.
-    return F.col(id_col) if c == id_col else F.col("b.r")[c].alias(c)
+def _chosen(df: DataFrame, id_col: str, key: str) -> list[Column]:
+    """The columns of the preferred row, read back from its `preference_key`.
+
+    The grouping key is kept as it is, so the result stays partitioned by it
+    and a later join or aggregation on the id needs no further shuffle.
+    """
+    own = {
+        id_col: F.col(id_col),
+        "positive_reviews": F.bitwise_not(F.col(f"{key}.k1.rev")),
+        "price": F.bitwise_not(F.col(f"{key}.k2.rev")),
+        "negative_reviews": F.col(f"{key}.k3.value"),
+    }
+    return [own.get(c, F.col(f"{key}.k4")[c]).cast(t).alias(c) if c != id_col else own[c] for c, t in df.dtypes]
 
 
 def dedupe(df: DataFrame, id_col: str = ID) -> DataFrame:
     """Exactly one row per id, chosen by `preference_key`, values unchanged.
 
-    A min aggregate over (key, row) per id: it is combined map-side, so exact
-    copies and re-scrapes of a hot id collapse before the shuffle.
+    A min aggregate over the key per id: it is combined map-side, so exact
+    copies and re-scrapes of a hot id collapse before the shuffle. The key holds
+    every value of the row, so the row itself isn't shuffled beside it.
     """
-    columns = df.columns
-    row = F.struct(*[F.col(c) for c in columns])
-    best = df.groupBy(id_col).agg(F.min(F.struct(preference_key(columns).alias("k"), row.alias("r"))).alias("b"))
-    return best.select(*[_pick(c, id_col) for c in columns])
+    best = df.groupBy(id_col).agg(F.min(preference_key(df.columns)).alias("k"))
+    return best.select(*_chosen(df, id_col, "k"))
 
 
 def duplicate_apps(df: DataFrame, id_col: str = ID) -> DataFrame:
@@ -98,13 +106,14 @@ def quality_report(df: DataFrame, columns: list[str] = CATALOG_COLUMNS) -> DataF
 def write_by_year(df: DataFrame, path: str, date_col: str = "release_date") -> None:
     """Write every row under `path`, one folder per release year (year=...).
 
-    Rows without a year go to the null-year folder. Sorting within partitions
-    by year lets each task write one file per year it holds, and readers that
-    filter on year only list those folders. Earlier contents are replaced.
+    Rows without a year go to the null-year folder. Rows are brought together by
+    year first, so a year is a few files however many tasks read the catalog;
+    Spark splits large years over several tasks. Readers that filter on year only
+    list those folders. Earlier contents are replaced.
     """
     (
         df.withColumn("year", release_year(date_col))
-        .sortWithinPartitions("year")
+        .hint("rebalance", "year")
         .write.mode("overwrite")
         .partitionBy("year")
         .parquet(path)
@@ -115,13 +124,11 @@ def upsert(old: DataFrame, new: DataFrame, id_col: str = ID) -> DataFrame:
     """Each id's row from `new` when new holds it, else from `old`.
 
     Within the chosen side the row is picked as `dedupe` picks it. One min
-    aggregate per id over (side, key, row) does both steps in a single shuffle.
+    aggregate per id over (side, key) does both steps in a single shuffle.
     """
     columns = old.columns
-    row = F.struct(*[F.col(c) for c in columns])
     both = new.select(*columns).withColumn("_side", F.lit(0)).unionByName(
         old.select(*columns).withColumn("_side", F.lit(1))
     )
-    key = F.struct(F.col("_side"), preference_key(columns).alias("k"))
-    best = both.groupBy(id_col).agg(F.min(F.struct(key.alias("k"), row.alias("r"))).alias("b"))
-    return best.select(*[_pick(c, id_col) for c in columns])
+    best = both.groupBy(id_col).agg(F.min(F.struct("_side", preference_key(columns).alias("k"))).alias("b"))
+    return best.select(*_chosen(old, id_col, "b.k"))

@@ -19,6 +19,9 @@ RECOMMENDED_CONF: dict[str, str] = {
     # Remove checkpoint files of data no longer referenced (each k-means fit
     # checkpoints its compacted vectors once).
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Growing stream state lives on local disk, not in executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -4,9 +4,10 @@ Each export row holds a whole CSV file in `body`. Records and fields are cut
 with JVM regular expressions inside the scan stage, so parsing scales with the
 number of files and never leaves Spark's generated code:
 
-* a record is a run of quoted fields (which may hold commas, line breaks and
-  doubled quotes) and other characters up to a line feed outside quotes;
-* a field is a quoted run or the text up to the next comma.
+* a field wrapped in quotes may hold commas, line breaks and doubled quotes;
+* any other field is the text up to the next comma or line end, and a quote in
+  it (an inch mark, an unclosed quote) is an ordinary character;
+* a record is a run of fields up to a line end.
 
 A leading byte order mark is dropped, a carriage return before the line feed
 is part of the line end, empty lines are skipped, and the first line and any
@@ -23,24 +24,20 @@ from pyspark.sql import functions as F
 from shelfspark.functions.columns import strict_bigint
 from shelfspark.schema import CATALOG_COLUMNS, CATALOG_TYPES
 
-# One record: quoted runs or characters other than quote and line feed, then
-# the line feed (or the end of the text). Possessive quantifiers keep the
-# regex engine from backtracking or recursing per character.
-RECORD_PATTERN = r'((?:"(?:[^"]++|"")*+"|[^"\n]++)*+)(?:\n|\z)'
-
-# One field, read from the record with a comma put in front: a quoted run, an
-# unquoted text not starting with a quote, or nothing.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,"][^,]*+|)'
+# A wrapped field must close right before a comma or line end. Possessive
+# quantifiers keep the regex engine from backtracking.
+QUOTED = r'"(?:[^"]++|"")*+"'
+FIELD = rf'(?:{QUOTED}(?=,|\r?\n|\r?\z)|[^,\n]*+)'
+RECORD_PATTERN = rf'({FIELD}(?:,{FIELD})*+)(?:\r?\n|\z)'
+# One field, read from the record with a comma put in front.
+FIELD_PATTERN = rf',({QUOTED}(?=,|\z)|[^,]*+)'
 
 N_FIELDS = len(CATALOG_COLUMNS)
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.when(
-        field.startswith('"') & field.endswith('"') & (F.length(field) >= 2),
-        F.regexp_replace(F.regexp_extract(field, r'(?s)^"(.*)"$', 1), '""', '"'),
-    ).otherwise(field)
-    return F.nullif(inner, F.lit(""))
+    inner = F.regexp_replace(F.regexp_extract(field, r'(?s)\A"(.*)"\z', 1), '""', '"')
+    return F.nullif(F.when(field.rlike(rf"\A{QUOTED}\z"), inner).otherwise(field), F.lit(""))
 
 
 def export_files_parsed(files: DataFrame) -> DataFrame:
@@ -58,6 +55,10 @@ def export_files_parsed(files: DataFrame) -> DataFrame:
     return parsed.select("file_id", "file_name", repeats.alias("header_repeats"), "records")
 
 
+def _fields(record: Column) -> Column:
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1), _unquote)
+
+
 def export_records(files: DataFrame, spread: int | None = None) -> DataFrame:
     """Every record of every file: file_id, record_no, n_fields, fields, status.
 
@@ -75,14 +76,10 @@ def export_records(files: DataFrame, spread: int | None = None) -> DataFrame:
     )
     if spread:
         recs = recs.repartition(int(spread), "file_id", "pos")
-    fields = F.transform(
-        F.regexp_extract_all(F.concat(F.lit(","), F.col("record")), F.lit(FIELD_PATTERN), 1),
-        _unquote,
-    )
     out = recs.select(
         "file_id",
         (F.col("pos") + 1).cast("int").alias("record_no"),
-        fields.alias("fields"),
+        _fields(F.col("record")).alias("fields"),
     ).withColumn("n_fields", F.size("fields").cast("int"))
     status = (
         F.when(F.col("n_fields") != N_FIELDS, F.lit("field_count"))
@@ -102,14 +99,22 @@ def _typed(fields: Column) -> list[Column]:
 
 def ingest_exports(files: DataFrame, spread: int | None = None) -> DataFrame:
     """Typed catalog rows of every accepted record: file_id then the 22 columns."""
-    recs = export_records(files, spread).where(F.col("status") == "ok")
-    return recs.select("file_id", *_typed(F.col("fields")))
+    return accepted_rows(export_records(files, spread))
+
+
+def accepted_rows(records: DataFrame) -> DataFrame:
+    """The typed catalog rows of parsed records."""
+    return records.where(F.col("status") == "ok").select("file_id", *_typed(F.col("fields")))
 
 
 def rejected_records(files: DataFrame, spread: int | None = None) -> DataFrame:
     """Records that cannot become catalog rows: file_id, record_no, fields, reason."""
-    recs = export_records(files, spread).where(F.col("status") != "ok")
-    return recs.select(
+    return rejected_rows(export_records(files, spread))
+
+
+def rejected_rows(records: DataFrame) -> DataFrame:
+    """Where and why parsed records were rejected."""
+    return records.where(F.col("status") != "ok").select(
         "file_id", "record_no", F.col("n_fields").alias("fields"), F.col("status").alias("reason")
     )
 
@@ -120,34 +125,18 @@ def export_file_summary(files: DataFrame) -> DataFrame:
     repeated counts accepted records equal in all 22 fields (null equals null)
     to an earlier accepted record of the same file.
     """
-    per_file = export_files_parsed(files).select("file_id", "file_name", "header_repeats")
-    recs = export_records(files)
-    counts = recs.groupBy("file_id").agg(
-        F.count("*").alias("records"),
-        F.count_if(F.col("status") == "ok").alias("accepted"),
-        F.count_if(F.col("status") != "ok").alias("rejected"),
-    )
-    repeats = (
-        recs.where(F.col("status") == "ok")
-        .groupBy("file_id", "fields")
-        .count()
-        .groupBy("file_id")
-        .agg(F.sum(F.col("count") - 1).alias("repeated"))
-    )
-    zero = F.lit(0).cast("bigint")
-    return (
-        per_file.join(counts, "file_id", "left")
-        .join(repeats, "file_id", "left")
-        .select(
-            "file_id",
-            "file_name",
-            F.coalesce("records", zero).alias("records"),
-            F.coalesce("accepted", zero).alias("accepted"),
-            F.coalesce("rejected", zero).alias("rejected"),
-            F.coalesce("repeated", zero).alias("repeated"),
-            F.col("header_repeats").cast("bigint").alias("header_repeats"),
-        )
-    )
+    parsed = export_files_parsed(files).withColumn("_fields", F.transform("records", _fields))
+    ok = F.filter("_fields", lambda f: (F.size(f) == N_FIELDS) & strict_bigint(f[0]).isNotNull())
+    # As text, equal records are found by hash instead of one by one.
+    texts = parsed.withColumn("_ok", F.transform(ok, lambda f: F.to_json(f, {"ignoreNullFields": "false"})))
+    counts = {
+        "records": F.size("records"),
+        "accepted": F.size("_ok"),
+        "rejected": F.size("records") - F.size("_ok"),
+        "repeated": F.size("_ok") - F.size(F.array_distinct("_ok")),
+        "header_repeats": F.col("header_repeats"),
+    }
+    return texts.select("file_id", "file_name", *[c.cast("bigint").alias(name) for name, c in counts.items()])
 
 
 def duplicates_across_files(files: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ Each job runs until the source is drained (trigger availableNow) or, with
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +32,6 @@ from shelfspark.operators.trend import release_trend
 from shelfspark.operators.updates import apply_state, merge_state
 from shelfspark.schema import ID, UPDATE_FIELDS
 
-# Columns of the per-app merge state kept by the streaming aggregation.
-STATE_COLUMNS = ["last", *[f"set_{f}" for f in UPDATE_FIELDS]]
-
 
 def _run(writer, checkpoint: str, available_now: bool, processing_time: str | None):
     writer = writer.option("checkpointLocation", checkpoint)
@@ -60,22 +58,32 @@ def merge_updates_stream(spark: SparkSession, catalog: DataFrame, updates_path:
                          processing_time: str | None = None):
     """Keep `<out>/catalog` (and `<out>/trend`) current while the feed streams in.
 
-    The deduplicated starting catalog is written once to `<out>/base`; every
-    batch then rewrites the merged catalog from it and the full merge state.
+    Every start writes the deduplicated catalog to `<out>/base` and every batch
+    the full merge state to `<out>/state`; the merged catalog comes from both.
+    It is also published at the start, so a changed catalog shows even when no
+    new feed file arrives.
     """
     base_path = f"{out}/base"
     dedupe(catalog).select(ID, *UPDATE_FIELDS).write.mode("overwrite").parquet(base_path)
     base = spark.read.parquet(base_path)
     state = merge_state(_source(spark, updates_path, updates_schema, files_per_batch))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        merged = apply_state(base, batch)
-        merged.write.mode("overwrite").parquet(f"{out}/catalog")
+    def publish(known: DataFrame) -> None:
+        apply_state(base, known).write.mode("overwrite").parquet(f"{out}/catalog")
         if with_trend:
             current = spark.read.parquet(f"{out}/catalog")
             release_trend(current).write.mode("overwrite").parquet(f"{out}/trend")
 
-    writer = state.writeStream.outputMode("complete").foreachBatch(publish)
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/state")
+        publish(spark.read.parquet(f"{out}/state"))
+
+    try:
+        known = spark.read.parquet(f"{out}/state")
+    except AnalysisException:  # the first start, or one stopped while writing, which is repeated below
+        known = spark.createDataFrame([], state.schema)
+    publish(known)
+    writer = state.writeStream.outputMode("complete").foreachBatch(keep)
     return _run(writer, checkpoint, available_now, processing_time)
 
 
