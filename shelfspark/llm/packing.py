@@ -9,19 +9,22 @@ one that no longer fits is cut, and its rest is the seed of the next sequence.
 
 from __future__ import annotations
 
-import os
+import base64
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-GROUP = 2048
-CACHED_PIECES = 300_000
+GROUP = 1024
+CACHED_PIECES = 400_000
+# How byte-level BPE vocabularies of this family cut a text before merging.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 K1, B = 1.2, 0.75
 # A space after a character that isn't white space starts a new token, so texts
 # can be cut there and each distinct piece is tokenized once.
@@ -29,37 +32,37 @@ PIECE_START = re.compile(r"(?<=\S)(?= )")
 SPACE_RUN = re.compile(r"\s ")
 
 
-class PieceTokenizer:
-    """Token ids of texts as bytes (little-endian, 32 bits each), from a cache of pieces."""
+class PieceTokenizer(dict):
+    """Token ids of texts as bytes (little-endian, 32 bits each), from a cache of pieces.
 
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+    `ranks` holds a line "base64 token, rank" for each token of a byte-level BPE.
+    """
+
+    def __init__(self, ranks: bytes):
+        tokens = (line.split() for line in ranks.splitlines() if line)
+        self.bpe = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks={base64.b64decode(t): int(r) for t, r in tokens}, special_tokens={})
+
+    def __missing__(self, piece: str) -> bytes:
+        self[piece] = ids = array("I", self.bpe.encode_ordinary(piece)).tobytes()
+        return ids
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        pieces = []
-        for text in texts:
-            if SPACE_RUN.search(text):
-                pieces.append(PIECE_START.split(text))
-            else:
-                first, *rest = text.split(" ")
-                pieces.append([first, *map(" ".__add__, rest)])
-        if len(self.known) > CACHED_PIECES:
-            self.known.clear()
-        new = list({p for doc in pieces for p in doc if p not in self.known})
-        for piece, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(encoded.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, doc)) for doc in pieces]
+    def encode(self, text: str) -> bytes:
+        if SPACE_RUN.search(text):
+            pieces = PIECE_START.split(text)
+        else:
+            first, *rest = text.split(" ")
+            pieces = [first, *map(" ".__add__, rest)]
+        if len(self) > CACHED_PIECES:
+            self.clear()
+        return b"".join([self[p] for p in pieces])
 
 
-def _token_rows(definition, end: int):
+def _token_rows(ranks, end: int):
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer, close = PieceTokenizer(definition.value), np.array([end], "<u4").tobytes()
+        tokenizer, close = PieceTokenizer(ranks.value), np.array([end], "<u4").tobytes()
         for batch in batches:
             for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-                ids = [x + close for x in tokenizer.encode([t or "" for t in part.column("text").to_pylist()])]
+                ids = [x + close for x in (tokenizer.encode(t or "") for t in part.column("text").to_pylist())]
                 routes = [_routes(np.frombuffer(x, "<u4")) for x in ids]
                 yield pa.record_batch({"doc_id": part.column("doc_id"), "ids": pa.array(ids, pa.binary()),
                                        "route": pa.array([r[0] for r in routes], pa.int64()),
@@ -75,28 +78,30 @@ def _routes(ids: np.ndarray) -> tuple[int, int]:
 
 
 class NeighbourIndex:
-    """Inverted index of a group of token lists, with BM25 weights."""
+    """Inverted index of a group of token lists, with BM25 weights. Tokens that over
+    an eighth of the group holds say little and are left out, like stop words."""
 
     def __init__(self, docs: list[np.ndarray]):
-        lengths = np.array([len(d) for d in docs])
-        of = np.repeat(np.arange(len(docs)), lengths)
-        pair, times = np.unique(np.concatenate(docs).astype(np.int64) * len(docs) + of, return_counts=True)
-        self.doc = pair % len(docs)
-        tokens, self.first, found_in = np.unique(pair // len(docs), return_index=True, return_counts=True)
-        self.end = self.first + found_in
-        self.place = dict(zip(tokens.tolist(), range(len(tokens))))
-        idf = np.log1p((len(docs) - found_in + 0.5) / (found_in + 0.5))
+        self.size, lengths = len(docs), np.array([len(d) for d in docs])
+        of = np.repeat(np.arange(self.size), lengths)
+        pair, times = np.unique(np.concatenate(docs).astype(np.int64) * self.size + of, return_counts=True)
+        held = np.bincount(pair // self.size)
+        keep = (held > 1) & (held <= max(self.size // 8, 2))
+        kept = keep[pair // self.size]
+        token, self.doc = np.divmod(pair[kept], self.size)
+        self.count = np.where(keep, held, 0)
+        self.first = np.cumsum(self.count) - self.count
+        idf = np.log1p((self.size - held + 0.5) / (held + 0.5))
         longer = K1 * (1 - B + B * lengths / max(lengths.mean(), 1))
-        self.weight = np.repeat(idf, found_in) * times * (K1 + 1) / (times + longer[self.doc])
-        self.size = len(docs)
+        self.weight = idf[token] * times[kept] * (K1 + 1) / (times[kept] + longer[self.doc])
 
     def ranked(self, query: np.ndarray) -> np.ndarray:
         """Documents that share a token with the query, best first."""
-        places = [self.place[t] for t in set(query.tolist()) if t in self.place]
-        if not places:
-            return np.zeros(0, np.int64)
-        slices = [slice(self.first[p], self.end[p]) for p in places]
-        score = np.bincount(np.concatenate([self.doc[s] for s in slices]), np.concatenate([self.weight[s] for s in slices]), self.size)
+        tokens = np.unique(query)
+        tokens = tokens[tokens < len(self.count)]
+        count = self.count[tokens]
+        at = np.arange(count.sum()) + np.repeat(self.first[tokens] - np.cumsum(count) + count, count)
+        score = np.bincount(self.doc[at], self.weight[at], self.size)
         order = np.argsort(-score, kind="stable")
         return order[score[order] > 0]
 
@@ -161,11 +166,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 1024, end
     the piece), length, ids (little-endian, 32 bits each), doc_tokens,
     sequence_id and offset (the place in the sequence). All sequences are full,
     except the last of each task. Repeated rows are packed as often as they
-    occur. `tokenizer_file` is read on the driver and sent to the workers.
+    occur. `tokenizer_file`, a rank file of a byte-level BPE, is read on the driver
+    and sent to the workers.
     """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+    with open(tokenizer_file, "rb") as file:
+        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
     rows = docs.select("doc_id", "text").mapInArrow(
-        _token_rows(definition, end), "doc_id long, ids binary, route long, next_route long")
+        _token_rows(ranks, end), "doc_id long, ids binary, route long, next_route long")
     near = rows.hint("rebalance", "route").sortWithinPartitions("route", "next_route", "doc_id")
     return near.mapInArrow(_pack(length), "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")

@@ -14,7 +14,7 @@ from shelfspark.llm.language_model import score_texts
 from shelfspark.llm.neighbours import build_index
 from shelfspark.llm.packing import pack_documents
 
-TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def test_word_scores_are_exact_and_bigrams_help(spark):
@@ -65,7 +65,7 @@ def test_neighbours_agree_with_all_pairs(spark):
 
 def test_packed_pieces_hold_every_token_once(spark):
     texts = [prose(i, 10 + 3 * i) for i in range(200)] + odd_texts() + ["a  b   c \n\n d's  ", "x  y  z"]
-    tokenizer = Tokenizer.from_file(TOKENIZER)
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
     docs = documents(spark, texts)
     pieces = pack_documents(docs, TOKENIZER, length=256).collect()
