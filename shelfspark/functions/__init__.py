@@ -10,7 +10,6 @@ from shelfspark.functions.columns import (
     strict_bigint,
     truncate_text,
     utc_day,
-    value_text,
 )
 
 __all__ = [
@@ -23,5 +22,4 @@ __all__ = [
     "strict_bigint",
     "truncate_text",
     "utc_day",
-    "value_text",
 ]

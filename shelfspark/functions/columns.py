@@ -70,11 +70,6 @@ def truncate_text(c: Column | str, width: int) -> Column:
     ).otherwise(c)
 
 
-def value_text(c: Column | str) -> Column:
-    """A value as display text: integers in decimal, strings as stored, null as 'None'."""
-    return F.coalesce(_col(c).cast("string"), F.lit("None"))
-
-
 def utc_day(c: Column | str) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(

@@ -91,8 +91,8 @@ def squared_distance(features: Sequence[str], centre: Sequence[float]) -> Column
 
 
 def _nearest_sql(features: Sequence[str], centres: Sequence[Sequence[float]]) -> str:
-    if len(centres) == 1:
-        return "0"
+    if len(centres) < 2:
+        return "0" if centres else "CAST(NULL AS INT)"
     parts = ", ".join(
         f"named_struct('d', {_distance_sql(features, c)}, 'i', {i})" for i, c in enumerate(centres)
     )
@@ -114,7 +114,7 @@ def distance_to(features: Sequence[str], centres: Sequence[Sequence[float]], whi
     for i, c in enumerate(centres):
         d = squared_distance(features, c)
         expr = F.when(which == i, d) if expr is None else expr.when(which == i, d)
-    return expr
+    return F.lit(None).cast("double") if expr is None else expr
 
 
 @dataclass(frozen=True)
@@ -166,8 +166,6 @@ def fit_lloyd_many(df: DataFrame, features: Sequence[str], ks: Sequence[int],
         .select(*features)
         .collect()
     )
-    if not start:
-        raise ValueError("no rows with all features present")
     integral = all(
         isinstance(vectors.schema[f].dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType))
         for f in features
@@ -197,7 +195,8 @@ def fit_lloyd(df: DataFrame, features: Sequence[str] = FEATURES, k: int = 4,
     """Deterministic k-means with k centres and a fixed number of iterations.
 
     Stopping early once centres stop moving gives the same result as running
-    every iteration, since a fixed point stays fixed.
+    every iteration, since a fixed point stays fixed. Without a row that has all
+    features, the model has no centres and labels nothing.
     """
     return fit_lloyd_many(df, features, [k], iterations, id_col)[k]
 
@@ -229,6 +228,8 @@ def fit_mllib(df: DataFrame, features: Sequence[str] = FEATURES, k: int = 4,
     the caller unpersists when done).
     """
     features = check_features(features)
+    if complete_rows(df, features).isEmpty():
+        raise ValueError("MLlib needs at least one row with all features present")
     rows = with_feature_vector(complete_rows(df, features), features).persist(
         StorageLevel.MEMORY_AND_DISK
     )

@@ -71,33 +71,28 @@ def merge_state(updates: DataFrame, fields=UPDATE_FIELDS) -> DataFrame:
     return valid.groupBy(ID).agg(*aggs)
 
 
-def combine_states(a: DataFrame, b: DataFrame, fields=UPDATE_FIELDS) -> DataFrame:
-    """Fold two merge states into one (the state of both feeds together)."""
-    cols = ["last", *[f"set_{f}" for f in fields]]
-    return a.unionByName(b).groupBy(ID).agg(*[F.max(c).alias(c) for c in cols])
-
-
 def apply_state(base: DataFrame, state: DataFrame, fields=UPDATE_FIELDS,
                 keep_removed: bool = False) -> DataFrame:
     """Apply a merge state to a catalog with one row per app.
 
     Output: appID, the fields, last_observed_at. Apps whose last valid update
-    is a delete are dropped (kept with `_present` false if keep_removed).
+    is a delete are dropped. With keep_removed they stay, with `_present` false,
+    and every row has its former values in `_before` (null for a new app).
     """
-    b = base.select(ID, *[F.col(f).alias(f"_b_{f}") for f in fields])
+    b = base.select(ID, F.struct(*fields).alias("_before"))
     joined = b.join(state, ID, "full_outer")
     updated = F.col("last").isNotNull()
     present = ~updated | ~F.col("last.d")
     cols = [F.col(ID)]
     for f in fields:
         w = F.col(f"set_{f}")
-        value = F.when(w.isNull(), F.col(f"_b_{f}")).when(w["d"], F.lit(None)).otherwise(w["v"])
+        value = F.when(w.isNull(), F.col("_before")[f]).when(w["d"], F.lit(None)).otherwise(w["v"])
         cols.append(value.cast(base.schema[f].dataType).alias(f))
     cols.append(F.when(updated, F.col("last.k.at")).alias("last_observed_at"))
-    out = joined.select(*cols, present.alias("_present"))
+    out = joined.select(*cols, present.alias("_present"), "_before")
     if keep_removed:
         return out
-    return out.where("_present").drop("_present")
+    return out.where("_present").drop("_present", "_before")
 
 
 def apply_updates(catalog: DataFrame, updates: DataFrame) -> DataFrame:
@@ -115,18 +110,16 @@ def change_summary(catalog: DataFrame, updates: DataFrame) -> DataFrame:
     """Apps the feed added, removed or changed (any of the five fields differs)."""
     before = dedupe(catalog).select(ID, *UPDATE_FIELDS)
     after = apply_state(before, merge_state(updates), keep_removed=True)
-    b = before.select(ID, *[F.col(f).alias(f"_b_{f}") for f in UPDATE_FIELDS])
-    j = after.join(b.withColumn("_was", F.lit(True)), ID, "left")
     differs = F.lit(False)
     for f in UPDATE_FIELDS:
-        differs = differs | ~F.col(f).eqNullSafe(F.col(f"_b_{f}"))
-    was = F.col("_was").isNotNull()
+        differs = differs | ~F.col(f).eqNullSafe(F.col("_before")[f])
+    was = F.col("_before").isNotNull()
     kind = (
         F.when(~was & F.col("_present"), F.lit("added"))
         .when(was & ~F.col("_present"), F.lit("removed"))
         .when(was & F.col("_present") & differs, F.lit("changed"))
     )
-    return j.select(ID, kind.alias("kind")).where(F.col("kind").isNotNull())
+    return after.select(ID, kind.alias("kind")).where(F.col("kind").isNotNull())
 
 
 def new_apps(catalog: DataFrame, updates: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.operators import browse, catalog, hover, kmeans, points, trend, updates
 from shelfspark.schema import FEATURES, ID
-from shelfspark.session import work_folder
+from shelfspark.session import checkpoint_root, work_folder
 from shelfspark.sources import exports
 from shelfspark.sources.tables import read_catalog, read_table, stream_path
 from shelfspark import streaming
@@ -75,7 +75,7 @@ def select_all(spark: SparkSession, folder: str) -> DataFrame:
 def record_label(spark: SparkSession, folder: str) -> DataFrame:
     """The default details text ('AppID: ...', 'Name: ...') of every catalog row."""
     apps = _apps(spark, folder)
-    values = hover.value_map(apps.columns)
+    values = hover.value_map([ID, "name"])
     empty = F.array().cast("array<string>")
     no_labels = F.array().cast("array<struct<position:int,column_name:string,label:string>>")
     return apps.select(ID, hover.record_label(empty, values, no_labels).alias("label"))
@@ -333,8 +333,9 @@ def catalog_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_write_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Write the catalog split by release year; rows written per year, read back."""
     out = f"{work_folder(spark, 'catalog_write_by_year', folder)}/catalog_by_year"
-    catalog.write_by_year(_apps(spark, folder), out)
-    written = spark.read.parquet(out)
+    apps = _apps(spark, folder)
+    catalog.write_by_year(apps, out)
+    written = spark.read.schema(apps.schema.add("year", "int")).parquet(out)
     return written.groupBy(F.col("year").cast("int").alias("year")).agg(F.count("*").alias("rows"))
 
 
@@ -342,9 +343,13 @@ def catalog_write_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_files(files: DataFrame, out: str) -> None:
     """Write the typed rows of export files to `<out>/catalog` and the rejected
-    records to `<out>/rejects`, replacing earlier contents."""
-    exports.ingest_exports(files).write.mode("overwrite").parquet(f"{out}/catalog")
-    exports.rejected_records(files).write.mode("overwrite").parquet(f"{out}/rejects")
+    records to `<out>/rejects`, replacing earlier contents.
+
+    The files are parsed once, into `<out>/records`, from which both are written."""
+    exports.export_records(files).write.mode("overwrite").parquet(f"{out}/records")
+    records = files.sparkSession.read.parquet(f"{out}/records")
+    exports.accepted_rows(records).write.mode("overwrite").parquet(f"{out}/catalog")
+    exports.rejected_rows(records).write.mode("overwrite").parquet(f"{out}/rejects")
 
 
 def catalog_ingest_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -415,8 +420,10 @@ def catalog_trend_after_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _merged_complete(spark, folder):
+    """The merged catalog's clusterable rows, computed once for fit and labels."""
+    checkpoint_root(spark)
     merged = updates.apply_updates(_apps(spark, folder), _updates(spark, folder))
-    return kmeans.complete_rows(merged, FEATURES)
+    return kmeans.complete_rows(merged, FEATURES).select(ID, *FEATURES).checkpoint()
 
 
 def kmeans_refit_after_updates(spark: SparkSession, folder: str, k: int = K,
@@ -478,6 +485,16 @@ def point_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return hover.sample_lookup(points.cluster_sample(assigned), _events(spark, folder))
 
 
+def hover_requested_points(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each plotted point is asked for, and how many apps share it."""
+    return hover.requested_points(_apps(spark, folder), _events(spark, folder))
+
+
+def hover_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each session's requests in order, with their items and the time between them."""
+    return hover.sessions(_apps(spark, folder), _events(spark, folder))
+
+
 def hover_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     return hover.drilldown(_apps(spark, folder), _events(spark, folder), _labels(spark, folder))
 
@@ -543,24 +560,30 @@ ENTRY_OUTPUTS = ("release_trend", "trend_line", "kmeans_clusters_lloyd", "cluste
 
 def run_catalog(spark: SparkSession, catalog_path: str, out: str, k: int = K,
                 x_axis: str = X_AXIS, y_axis: str = Y_AXIS, iterations: int = ITERATIONS,
-                fmt: str | None = None) -> DataFrame:
+                fmt: str | None = None, features=FEATURES) -> DataFrame:
     """Run the trend and clustering jobs on a catalog and write their outputs.
 
+    `features` are those to cluster on; both axes must be among them. All
+    settings are checked before anything is written.
+
     Writes release_trend, trend_line, kmeans_clusters_lloyd, cluster_scatter
     and point_index under `out` (replacing earlier outputs) and returns one row
     per output with its row count, counted from what was written.
     """
+    features = kmeans.check_features(features)
+    if k < 1 or not {x_axis, y_axis} <= set(features):
+        raise ValueError(f"k must be at least 1 and the axes among {features}")
     fmt = fmt or ("csv" if catalog_path.lower().endswith(".csv") else "parquet")
     apps = read_catalog(spark, catalog_path, fmt)
     trend.release_trend(apps).write.mode("overwrite").parquet(f"{out}/release_trend")
     trend.trend_line(trend.trend_fit(apps)).write.mode("overwrite").parquet(f"{out}/trend_line")
-    model = kmeans.fit_lloyd(apps, FEATURES, k, iterations)
-    model.assign(apps).select(ID, "name", *FEATURES, "prediction").write.mode("overwrite").parquet(
+    model = kmeans.fit_lloyd(apps, features, k, iterations)
+    model.assign(apps).select(ID, "name", *features, "prediction").write.mode("overwrite").parquet(
         f"{out}/_assigned"
     )
     assigned = spark.read.parquet(f"{out}/_assigned")
-    assigned.select(ID, *FEATURES, "prediction").write.mode("overwrite").parquet(f"{out}/kmeans_clusters_lloyd")
-    sample = points.cluster_sample(assigned)
+    assigned.select(ID, *features, "prediction").write.mode("overwrite").parquet(f"{out}/kmeans_clusters_lloyd")
+    sample = points.cluster_sample(assigned, order=points.sample_order(features))
     points.cluster_scatter(sample, x_axis, y_axis).write.mode("overwrite").parquet(f"{out}/cluster_scatter")
     points.point_index(sample, x_axis, y_axis).write.mode("overwrite").parquet(f"{out}/point_index")
     counts = [

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.columns import utc_day
 from shelfspark.operators.catalog import dedupe
-from shelfspark.operators.hover import answer, point_table, row_texts
+from shelfspark.operators.hover import answer, point_table, resolve, row_texts
 from shelfspark.operators.trend import release_trend
 from shelfspark.operators.updates import apply_state, merge_state
 from shelfspark.schema import ID, UPDATE_FIELDS
@@ -120,7 +120,7 @@ def hover_drilldown_stream(spark: SparkSession, catalog: DataFrame, labels: Data
     events = _source(spark, events_path, events_schema, files_per_batch)
 
     def reply(batch: DataFrame, batch_id: int) -> None:
-        answer(points, rows, batch, labels).write.mode("overwrite").parquet(
+        answer(resolve(points, batch), rows, labels).write.mode("overwrite").parquet(
             f"{out}/answers/batch_id={batch_id}"
         )
 

@@ -149,3 +149,22 @@ def test_duplicates_across_files(spark, data_dir):
                     seen[tuple(rec)].append(r.file_id)
     expected = sorted((int(k[0].strip()), len(set(v)), len(v)) for k, v in seen.items() if len(set(v)) >= 2)
     assert sorted(tuple(r) for r in exports.duplicates_across_files(real).collect()) == expected
+
+
+def test_stray_quotes_are_ordinary_characters(spark):
+    # Made-up records: inch marks, an unclosed quote and a quote after a wrapped part.
+    names = ['5" disk', '"two\r\nlines, ""quoted"""', '7" disk', '"unclosed', '"a" b "c"', "plain"]
+    body = "\r\n".join([HEADER, *(_record(str(10 * i), n) for i, n in enumerate(names, 1))])
+    files = _files(spark, [body, body.replace("\r\n1", "\n1")])
+    rows = exports.ingest_exports(files).orderBy("file_id", "appID").collect()
+    expected = ['5" disk', 'two\r\nlines, "quoted"', '7" disk', '"unclosed', '"a" b "c"', "plain"]
+    assert [r.name for r in rows] == expected * 2
+    assert exports.rejected_records(files).count() == 0
+
+
+def test_summary_counts_each_record_once(spark):
+    row = exports.export_file_summary(_files(spark, [DIRTY])).first()
+    records = _brute(DIRTY)
+    good = [tuple(r) for r in records if len(r) == 22 and r[0] and r[0].strip().lstrip("-").isdigit()]
+    assert (row.records, row.accepted, row.rejected) == (len(records), len(good), len(records) - len(good))
+    assert (row.repeated, row.header_repeats) == (len(good) - len(set(good)), 1)

@@ -96,3 +96,18 @@ def test_feature_vector_round_trip(spark):
     vec = kmeans.with_feature_vector(cat, ["negative_reviews", "price"])
     rows = vec.select("appID", "negative_reviews", "price", vector_to_array("features_vec").alias("a")).collect()
     assert all(list(r.a) == [float(r.negative_reviews), float(r.price)] for r in rows)
+
+
+def test_catalog_without_clusterable_rows_gives_no_clusters(spark, data_dir, scratch):
+    from pyspark.sql import functions as F
+
+    apps = spark.read.parquet(f"{data_dir}/sf0.001/apps.parquet").withColumn("price", F.lit(None).cast("long"))
+    model = kmeans.fit_lloyd(apps, k=3)
+    assert model.centres == () and model.assign(apps).count() == 0
+    assert kmeans.centre_summary(model, apps, spark).count() == 0
+    apps.write.parquet(f"{scratch}/apps.parquet")
+    rows = {r.output: r.rows for r in jobs.run_catalog(spark, f"{scratch}/apps.parquet", f"{scratch}/out").collect()}
+    assert rows["kmeans_clusters_lloyd"] == rows["cluster_scatter"] == 0 < rows["release_trend"]
+    two = ("positive_reviews", "negative_reviews")
+    jobs.run_catalog(spark, f"{scratch}/apps.parquet", f"{scratch}/two", 2, *two, features=two)
+    assert "price" not in spark.read.parquet(f"{scratch}/two/kmeans_clusters_lloyd").columns

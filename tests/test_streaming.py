@@ -96,3 +96,18 @@ def test_stream_jobs_on_table_folder(spark, data_dir):
     got = jobs.catalog_updates_stream(spark, folder).collect()
     ok, msg = rows_match(got, jobs.catalog_apply_updates(spark, folder).collect())
     assert ok, msg
+
+
+def test_merge_stream_shows_a_changed_catalog_without_new_feed_files(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    apps = spark.read.parquet(f"{folder}/apps.parquet")
+    schema, files = _split(spark, f"{folder}/app_updates.parquet", f"{scratch}/parts", 1)
+    _stage(files, f"{scratch}/feed", 1)
+    feed = spark.read.parquet(f"{folder}/app_updates.parquet")
+    for catalog in (apps.where("appID % 20 = 0"), apps):
+        streaming.merge_updates_stream(spark, catalog, f"{scratch}/feed", schema, f"{scratch}/out", f"{scratch}/ckpt", with_trend=True)
+        expected = updates.apply_updates(catalog, feed)
+        ok, msg = rows_match(spark.read.parquet(f"{scratch}/out/catalog").collect(), expected.collect())
+        assert ok, msg
+        ok, msg = rows_match(spark.read.parquet(f"{scratch}/out/trend").collect(), release_trend(expected).collect())
+        assert ok, msg
