@@ -14,6 +14,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from shelfspark.operators import browse, catalog, hover, kmeans, points, trend, updates
 from shelfspark.schema import FEATURES, ID
@@ -335,7 +336,7 @@ def catalog_write_by_year(spark: SparkSession, folder: str) -> DataFrame:
     out = f"{work_folder(spark, 'catalog_write_by_year', folder)}/catalog_by_year"
     apps = _apps(spark, folder)
     catalog.write_by_year(apps, out)
-    written = spark.read.schema(apps.schema.add("year", "int")).parquet(out)
+    written = spark.read.schema(StructType([*apps.schema, StructField("year", IntegerType())])).parquet(out)
     return written.groupBy(F.col("year").cast("int").alias("year")).agg(F.count("*").alias("rows"))
 
 

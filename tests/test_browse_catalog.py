@@ -85,3 +85,16 @@ def test_dedupe_handles_extreme_counts(spark):
     rows = catalog_rows([(1, "min", 5, low, 1, None), (1, "max", 5, 2 ** 63 - 1, 1, None), (1, "none", 5, None, 1, None)])
     got = catalog.dedupe(spark.createDataFrame(rows, CATALOG_SCHEMA)).collect()
     assert [r.name for r in got] == ["max"]
+
+
+def test_yearly_write_makes_few_files_and_takes_an_empty_catalog(spark, data_dir, scratch):
+    import os
+
+    from shelfspark.plans import jobs
+
+    apps = spark.read.parquet(f"{data_dir}/sf0.01/apps.parquet")
+    catalog.write_by_year(apps.repartition(40), f"{scratch}/by_year")
+    files = [f for _, _, names in os.walk(f"{scratch}/by_year") for f in names if f.endswith(".parquet")]
+    assert len(files) < 60 and spark.read.parquet(f"{scratch}/by_year").count() == apps.count()
+    apps.where("false").write.parquet(f"{scratch}/apps.parquet")
+    assert jobs.catalog_write_by_year(spark, scratch).count() == 0
