@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.functions.columns import is_valid_op, normalized_op, utc_day
+from shelfspark.functions.columns import MICROS_PER_DAY, is_valid_op, normalized_op, utc_day
 from shelfspark.operators.catalog import dedupe
 from shelfspark.schema import ID, UPDATE_FIELDS
 from shelfspark.session import checkpoint_root
@@ -162,6 +162,22 @@ def top_updated_apps(updates: DataFrame, top: int = 20) -> DataFrame:
     return ranked.select("rank", ID, "updates", (F.col("updates") / total.scalar()).alias("share"))
 
 
+def review_growth(updates: DataFrame) -> DataFrame:
+    """Per app: its observations of positive reviews, the first and last time, and
+    the slope of the least-squares line through them in reviews a day.
+
+    Observations are upserts that report the count, once per update_id. The slope
+    is null when all were made at one moment. It needs only sums per app, so a
+    busy app is combined before the shuffle.
+    """
+    seen = updates.where((normalized_op("op") == "upsert") & F.col("positive_reviews").isNotNull()).dropDuplicates(["update_id"])
+    days = F.unix_micros("observed_at") / MICROS_PER_DAY
+    return seen.groupBy(ID).agg(
+        F.count("*").alias("observations"), F.min("observed_at").alias("first_observed_at"),
+        F.max("observed_at").alias("last_observed_at"),
+        F.regr_slope(F.col("positive_reviews").cast("double"), days).alias("reviews_per_day"))
+
+
 def approx_daily_distinct_apps(updates: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct apps per UTC day of observed_at (HyperLogLog++, fixed memory)."""
     return updates.groupBy(utc_day("observed_at").alias("day")).agg(

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from shelfspark.functions import cluster_label
 from shelfspark.operators import browse, catalog, hover, kmeans, points, trend, updates
 from shelfspark.schema import FEATURES, ID
 from shelfspark.session import checkpoint_root, work_folder
@@ -457,6 +458,11 @@ def late_updates(spark: SparkSession, folder: str) -> DataFrame:
     return updates.late_updates(_updates(spark, folder))
 
 
+def review_growth_by_app(spark: SparkSession, folder: str) -> DataFrame:
+    """How many positive reviews each app gains a day, from a line through its counts."""
+    return updates.review_growth(_updates(spark, folder))
+
+
 def top_updated_apps(spark: SparkSession, folder: str) -> DataFrame:
     return updates.top_updated_apps(_updates(spark, folder))
 
@@ -559,6 +565,36 @@ def stream_hover_drilldown(spark: SparkSession, folder: str, files_per_batch: in
 ENTRY_OUTPUTS = ("release_trend", "trend_line", "kmeans_clusters_lloyd", "cluster_scatter", "point_index")
 
 
+def _checked_session(features, k: int, x_axis: str, y_axis: str) -> list[str]:
+    features = kmeans.check_features(features)
+    if k < 1 or not {x_axis, y_axis} <= set(features):
+        raise ValueError(f"k must be at least 1 and the axes among {features}")
+    return features
+
+
+def _write_session(apps: DataFrame, out: str, features, k: int, x_axis: str, y_axis: str, iterations: int) -> DataFrame:
+    """Cluster the catalog; write every labelled row, the plot points and their
+    hover index under `out`. Returns the labelled rows as written."""
+    model = kmeans.fit_lloyd(apps, features, k, iterations)
+    model.assign(apps).select(ID, "name", *features, "prediction").write.mode("overwrite").parquet(f"{out}/_assigned")
+    assigned = apps.sparkSession.read.parquet(f"{out}/_assigned")
+    sample = points.cluster_sample(assigned, order=points.sample_order(features))
+    points.cluster_scatter(sample, x_axis, y_axis).write.mode("overwrite").parquet(f"{out}/cluster_scatter")
+    points.point_index(sample, x_axis, y_axis).write.mode("overwrite").parquet(f"{out}/point_index")
+    return assigned
+
+
+def cluster_session_run(spark: SparkSession, folder: str, features=("positive_reviews", "price"), k: int = 5,
+                        x_axis: str = "positive_reviews", y_axis: str = "price", iterations: int = ITERATIONS) -> DataFrame:
+    """A clustering session with the user's features, cluster count and axes:
+    the plot coordinates of every clustered row."""
+    features = _checked_session(features, k, x_axis, y_axis)
+    out = work_folder(spark, "cluster_session_run", folder)
+    assigned = _write_session(_apps(spark, folder), out, features, k, x_axis, y_axis, iterations)
+    return assigned.select(ID, "name", "prediction", cluster_label("prediction").alias("cluster_label"),
+                           points.axis_value(x_axis).alias("x"), points.axis_value(y_axis).alias("y"))
+
+
 def run_catalog(spark: SparkSession, catalog_path: str, out: str, k: int = K,
                 x_axis: str = X_AXIS, y_axis: str = Y_AXIS, iterations: int = ITERATIONS,
                 fmt: str | None = None, features=FEATURES) -> DataFrame:
@@ -571,22 +607,13 @@ def run_catalog(spark: SparkSession, catalog_path: str, out: str, k: int = K,
     and point_index under `out` (replacing earlier outputs) and returns one row
     per output with its row count, counted from what was written.
     """
-    features = kmeans.check_features(features)
-    if k < 1 or not {x_axis, y_axis} <= set(features):
-        raise ValueError(f"k must be at least 1 and the axes among {features}")
+    features = _checked_session(features, k, x_axis, y_axis)
     fmt = fmt or ("csv" if catalog_path.lower().endswith(".csv") else "parquet")
     apps = read_catalog(spark, catalog_path, fmt)
     trend.release_trend(apps).write.mode("overwrite").parquet(f"{out}/release_trend")
     trend.trend_line(trend.trend_fit(apps)).write.mode("overwrite").parquet(f"{out}/trend_line")
-    model = kmeans.fit_lloyd(apps, features, k, iterations)
-    model.assign(apps).select(ID, "name", *features, "prediction").write.mode("overwrite").parquet(
-        f"{out}/_assigned"
-    )
-    assigned = spark.read.parquet(f"{out}/_assigned")
+    assigned = _write_session(apps, out, features, k, x_axis, y_axis, iterations)
     assigned.select(ID, *features, "prediction").write.mode("overwrite").parquet(f"{out}/kmeans_clusters_lloyd")
-    sample = points.cluster_sample(assigned, order=points.sample_order(features))
-    points.cluster_scatter(sample, x_axis, y_axis).write.mode("overwrite").parquet(f"{out}/cluster_scatter")
-    points.point_index(sample, x_axis, y_axis).write.mode("overwrite").parquet(f"{out}/point_index")
     counts = [
         spark.read.parquet(f"{out}/{name}").agg(F.lit(name).alias("output"), F.count("*").alias("rows"))
         for name in ENTRY_OUTPUTS
