@@ -152,8 +152,8 @@ def score_texts(docs: DataFrame, context_share: float = 0.3, max_broadcast: int
     answers = counted.where("block >= 0").select("block", "shard", "data")
     passes = []
     for group in groups:
-        segments = {r[0]: bytes(r[1]) for r in counted.where((F.col("block") == -1) & F.col("shard").isin(group)).select("shard", "data").toLocalIterator()}
-        shared = docs.sparkSession.sparkContext.broadcast(segments)
+        segments = counted.where((F.col("block") == -1) & F.col("shard").isin(group)).select("shard", "data")
+        shared = docs.sparkSession.sparkContext.broadcast(_joined(segments, shards))
         passes.append(rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
             _score_block(shared, shards, total, distinct, context_share),
             "doc_id long, n_tokens long, n_known long, base_score double, score double"))
@@ -165,10 +165,20 @@ def score_texts(docs: DataFrame, context_share: float = 0.3, max_broadcast: int
     return scored.withColumn("train_tokens", F.lit(total).cast("long"))
 
 
+def _joined(segments: DataFrame, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The length and start of each shard's segment (0 where it isn't at hand), and
+    all segments in one array."""
+    length, start, data = np.zeros(shards, np.int64), np.zeros(shards, np.int64), bytearray()
+    for shard, segment in segments.toLocalIterator():
+        length[shard], start[shard] = len(segment), len(data)
+        data += segment
+    return length, start, np.frombuffer(data, np.uint8)
+
+
 def _score_block(shared, shards: int, total: int, distinct: int, context_share: float):
     """Score one block; a bigram whose segment is not at hand adds nothing."""
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        segments = shared.value
+        length, start, filter_bytes = shared.value
         tokens, counts = _tokens(block["text"])
         words, place = np.unique(tokens, return_inverse=True)
         times, of_word = np.zeros(len(words), np.int64), words % np.uint64(shards)
@@ -182,13 +192,8 @@ def _score_block(shared, shards: int, total: int, distinct: int, context_share:
 
         bigrams = _bigrams(tokens)
         shard = (bigrams % np.uint64(shards)).astype(np.int64)
-        length = np.zeros(shards, np.int64)
-        length[list(segments)] = [len(x) for x in segments.values()]
-        offset = np.zeros(shards, np.int64)
-        offset[list(segments)] = np.cumsum([0, *(len(x) for x in segments.values())])[:-1]
-        data = np.frombuffer(b"".join(segments.values()), np.uint8)
         here = np.flatnonzero(length[shard])
-        level = _levels(bigrams[here], shard[here], length * 8, offset, data)
+        level = _levels(bigrams[here], shard[here], length * 8, start, filter_bytes)
         given = np.where(level > 0, np.minimum(2.0**level / np.maximum(before[here], 1), 1.0), 0.0)
         chance = np.zeros(len(tokens))
         chance[here] = np.log10((1 - context_share) * base[here] + context_share * given)
