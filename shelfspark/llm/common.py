@@ -70,6 +70,14 @@ def hash_words(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def by_shard(hashes: np.ndarray, shards: int) -> dict[int, np.ndarray]:
+    """The places of the hashes that belong to each shard, for shards that have any."""
+    of = hashes % np.uint64(shards)
+    order = np.argsort(of, kind="stable")
+    found, first = np.unique(of[order], return_index=True)
+    return dict(zip(found.tolist(), np.split(order, first[1:])))
+
+
 def blocks(batches: Iterator[pa.RecordBatch], size: int = 8_000_000) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that the binary column `text` of each holds about
     `size` bytes, or one row that is longer."""

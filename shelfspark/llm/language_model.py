@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.llm.common import as_bytes, hash_words, stored
+from shelfspark.llm.common import as_bytes, by_shard, hash_words, stored
 
-BLOCK_BYTES = 8_000_000
-SHARD_BYTES = 16_000_000
+BLOCK_BYTES = 4_000_000
+SHARD_BYTES = 8_000_000
 # Bits and probes an entry: an absent bigram is taken for present once in 250.
 BITS, PROBES = 12, 8
 MAX_LEVEL = 32
@@ -66,9 +66,9 @@ def _count_block(shards: int):
         words, place = np.unique(tokens, return_inverse=True)
         times = np.bincount(place, training, len(words)).astype(np.uint32)
         bigrams, repeats = np.unique(_bigrams(tokens)[training], return_counts=True)
-        of_word, of_bigram = words % np.uint64(shards), bigrams % np.uint64(shards)
-        parts = [(key[0].as_py(), s, words[m := of_word == s].tobytes(), times[m].tobytes(),
-                  bigrams[n := of_bigram == s].tobytes(), repeats[n].astype(np.uint32).tobytes()) for s in range(shards)]
+        of_word, of_bigram, none = by_shard(words, shards), by_shard(bigrams, shards), np.zeros(0, np.int64)
+        parts = [(key[0].as_py(), s, words[m := of_word.get(s, none)].tobytes(), times[m].tobytes(),
+                  bigrams[n := of_bigram.get(s, none)].tobytes(), repeats[n].astype(np.uint32).tobytes()) for s in of_word.keys() | of_bigram.keys()]
         return pa.Table.from_arrays([pa.array(x, t) for x, t in zip(zip(*parts), [pa.int64(), pa.int64()] + 4 * [pa.binary()])],
                                     ["block", "shard", "words", "times", "bigrams", "repeats"])
     return count
@@ -181,9 +181,10 @@ def _score_block(shared, shards: int, total: int, distinct: int, context_share:
         length, start, filter_bytes = shared.value
         tokens, counts = _tokens(block["text"])
         words, place = np.unique(tokens, return_inverse=True)
-        times, of_word = np.zeros(len(words), np.int64), words % np.uint64(shards)
+        times, of_word = np.zeros(len(words), np.int64), by_shard(words, shards)
         for shard, data in zip(answers["shard"].to_pylist(), answers["data"].to_pylist()):
-            times[of_word == shard] = np.frombuffer(data, np.int64)
+            if data:
+                times[of_word[shard]] = np.frombuffer(data, np.int64)
         times = times[place]
         base = (times + 0.1) / (total + 0.1 * (distinct + 1))
         starts = np.cumsum(counts) - counts

@@ -21,11 +21,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.llm.common import as_bytes, hash_words, stored
+from shelfspark.llm.common import as_bytes, by_shard, hash_words, stored
 from shelfspark.llm.graph import components
 
-BLOCK_BYTES = 8_000_000
-SHARD_BYTES = 16_000_000
+BLOCK_BYTES = 4_000_000
+SHARD_BYTES = 8_000_000
 # Most documents of either side that meet in one group.
 SIDE = 1024
 MULTIPLIER = 0x9E3779B97F4A7C15
@@ -59,12 +59,11 @@ def _ask(shards: int, n: int):
     def ask(key: tuple, block: pa.Table, copies: pa.Table) -> pa.Table:
         _, sets = _sets(block, copies, n)
         grams, held = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
-        of = grams % np.uint64(shards)
         short, held = (grams >> np.uint64(32)).astype(np.uint32), np.minimum(held, 255).astype(np.uint8)
-        block_id = key[0].as_py()
-        return pa.table({"block": pa.array([block_id] * shards, pa.int64()), "shard": pa.array(range(shards), pa.int64()),
-                         "grams": pa.array([short[of == s].tobytes() for s in range(shards)], pa.binary()),
-                         "held": pa.array([held[of == s].tobytes() for s in range(shards)], pa.binary())})
+        places = by_shard(grams, shards)
+        return pa.table({"block": pa.array([key[0].as_py()] * len(places), pa.int64()), "shard": pa.array(list(places), pa.int64()),
+                         "grams": pa.array([short[at].tobytes() for at in places.values()], pa.binary()),
+                         "held": pa.array([held[at].tobytes() for at in places.values()], pa.binary())})
     return ask
 
 
@@ -82,13 +81,14 @@ def _select(shards: int, n: int, percent: int):
     """Set sizes of a block's documents; for those that can have links also the
     shared n-grams and the part of them to index."""
     def select(block: pa.Table, answers: pa.Table) -> pa.Table:
-        copies = answers.filter(pc.is_null(answers["shard"]))
-        answers = answers.filter(pc.is_valid(answers["shard"]))
-        block, sets = _sets(block, copies, n)
+        # A block of texts without words asked for nothing.
+        told = answers if answers.num_columns else pa.table({"shard": pa.array([], pa.int64()), "level": [], "copy": []})
+        answers = told.filter(pc.is_valid(told["shard"]))
+        block, sets = _sets(block, told.filter(pc.is_null(told["shard"])), n)
         grams = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]))
-        of, level = grams % np.uint64(shards), np.zeros(len(grams), np.uint8)
+        places, level = by_shard(grams, shards), np.zeros(len(grams), np.uint8)
         for shard, data in zip(answers["shard"].to_pylist(), answers["level"].to_pylist()):
-            level[of == shard] = np.frombuffer(data, np.uint8)
+            level[places[shard]] = np.frombuffer(data, np.uint8)
         shared, index = [], []
         for s in sets:
             levels = level[np.searchsorted(grams, s)]

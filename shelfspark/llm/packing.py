@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 GROUP = 1024
-CACHED_PIECES = 400_000
+CACHED_PIECES = 250_000
 # How byte-level BPE vocabularies of this family cut a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 K1, B = 1.2, 0.75
