@@ -19,7 +19,6 @@ import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 GROUP = 1024
 CACHED_PIECES = 250_000

@@ -32,12 +32,12 @@ def test_profile_counts(spark):
 
 
 def test_divergence_keeps_language_and_drops_symbols(spark):
-    words = ["the", "of", "house", "and", "river", "to", "in", "stone", "a", "walks", "is", "green"]
-    english = [" ".join(words[(i * k) % 12] + str() for k in range(1, 90)) for i in range(1, 8)]
-    clean = [" ".join(f"{w}{chr(97 + i % 26)}{chr(97 + i // 26)}" if len(w) > 4 else w for i, w in enumerate(words * 10)) for _ in range(8)]
+    words = ["the", "of", "house", "and", "river", "to", "in", "stone", "a", "walks", "is", "green"] * 10
+    # Long words get endings, so that no three words repeat.
+    clean = [" ".join(w + chr(97 + i % 26) + chr(97 + i // 26) if len(w) > 4 else w for i, w in enumerate(words))] * 8
     junk = " ".join(f"{i}|{i * 7}=#{i}" for i in range(200))
     rows = divergence.judge_divergence(documents(spark, [*clean, junk, "short", None])).orderBy("doc_id").collect()
-    assert english and [r.kept for r in rows] == [True] * 8 + [False] * 3
+    assert [r.kept for r in rows] == [True] * 8 + [False] * 3
     assert [r.base_failed for r in rows] == [False] * 9 + [True] * 2
     assert divergence.judge_divergence(documents(spark, odd_texts()).where("false")).count() == 0
 
