@@ -140,18 +140,22 @@ def _meet(percent: int):
 def _gather(sides: DataFrame) -> DataFrame:
     """Groups in which each document of side 0 of a pair meets each of side 1.
 
-    Large sides are cut by hash, and each part meets each part of the other side.
-    Small pairs share a group. `sides` is (pair, side, doc_id).
+    Large sides are cut by hash, and each part meets each part of the other side in
+    a group of its own, so a group is bounded however many documents a pair has.
+    Pairs that need no cut share groups. `sides` is (pair, side, doc_id).
     """
-    parts = lambda side: F.ceil(F.greatest(F.sum((F.col("side") == side).cast("long")), F.lit(1)) / SIDE)
-    cuts = sides.groupBy("pair").agg(parts(0).alias("p0"), parts(1).alias("p1"))
-    rows = sides.count()
+    size = lambda side: F.sum((F.col("side") == side).cast("long"))
+    parts = lambda side: F.ceil(F.greatest(size(side), F.lit(1)) / SIDE)
+    cuts = stored(sides.groupBy("pair").agg(parts(0).alias("p0"), parts(1).alias("p1"), F.count("*").alias("rows")))
+    whole = (F.col("p0") == 1) & (F.col("p1") == 1)
+    shared = (cuts.where(whole).agg(F.sum("rows")).first()[0] or 0) // SIDE + 1
     own, other = F.when(F.col("side") == 0, F.col("p0")).otherwise(F.col("p1")), F.when(F.col("side") == 0, F.col("p1")).otherwise(F.col("p0"))
     spread = sides.join(cuts, "pair").select(
-        "pair", "side", "doc_id", F.pmod(F.xxhash64("doc_id"), own).alias("mine"), F.explode(F.sequence(F.lit(1).cast("long"), other)).alias("_n"))
+        "pair", "side", "doc_id", whole.alias("whole"), F.pmod(F.xxhash64("doc_id"), own).alias("mine"),
+        F.explode(F.sequence(F.lit(1).cast("long"), other)).alias("_n"))
     theirs = F.col("_n") - 1
     place = F.xxhash64("pair", F.when(F.col("side") == 0, F.col("mine")).otherwise(theirs), F.when(F.col("side") == 0, theirs).otherwise(F.col("mine")))
-    return spread.select(F.pmod(place, F.lit(rows // SIDE + 1)).alias("group"), "doc_id").distinct()
+    return spread.select(F.when(F.col("whole"), F.pmod(place, F.lit(shared))).otherwise(place).alias("group"), "doc_id").distinct()
 
 
 def similar_links(sets: DataFrame, percent: int) -> DataFrame:

@@ -3,6 +3,7 @@ import random
 import pytest
 from samples import documents, odd_texts, prose, with_null_row
 
+from shelfspark.llm import ngram_join
 from shelfspark.llm.graph import components
 from shelfspark.llm.line_dedup import drop_repeated_chunks, line_chunks
 from shelfspark.llm.ngram_join import similar_components
@@ -61,6 +62,17 @@ def test_many_near_copies_form_one_component(spark):
     assert {r.component_id for r in rows} == {1} and len(rows) == 1500
 
 
+def test_groups_stay_small_when_one_pair_holds_most_documents(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "SIDE", 20)
+    rows = [("hot", i % 2, i) for i in range(800)] + [(f"p{i}", k, 1000 + 2 * i + k) for i in range(100) for k in (0, 1)]
+    groups = {}
+    for r in ngram_join._gather(spark.createDataFrame(rows, "pair string, side int, doc_id long")).collect():
+        groups.setdefault(r.group, set()).add(r.doc_id)
+    assert max(map(len, groups.values())) <= 5 * 20
+    met = {(a, b) for own in groups.values() for a in own if a % 2 == 0 for b in own if b % 2}
+    assert met >= {(a, b) for a in range(0, 800, 2) for b in range(1, 800, 2)} | {(1000 + 2 * i, 1001 + 2 * i) for i in range(100)}
+
+
 def test_similar_components_of_odd_tables(spark):
     docs = documents(spark, odd_texts())
     rows = similar_components(with_null_row(docs)).collect()
