@@ -4,7 +4,7 @@ Counting runs over blocks of documents. Each block sends its distinct words and
 bigrams, with their counts, to shards by hash, so a frequent word costs one
 entry a block. A shard adds up exact word counts, which go back to the blocks
 that asked, and writes its bigrams into its segment of the filter: a bigram with
-count c is stored as levels 1 to log2(c). The segments are broadcast in groups
+count c is stored as levels 1 to 1 + log2(c). The segments are broadcast in groups
 of bounded size. A scoring pass probes the levels of every bigram of a text
 until one is missing, which gives its quantised count.
 """
@@ -87,7 +87,7 @@ def _count_shard(key: tuple, parts: pa.Table) -> pa.Table:
     words, place, counts = _summed(asked, parts["times"].to_pylist())
     answers = np.split(counts[place], np.cumsum([len(w) // 8 for w in asked])[:-1])
     bigrams, _, repeats = _summed(parts["bigrams"].to_pylist(), parts["repeats"].to_pylist())
-    levels = np.minimum(np.log2(np.maximum(repeats, 1)).astype(np.int64), MAX_LEVEL)
+    levels = np.minimum(1 + np.log2(np.maximum(repeats, 1)).astype(np.int64), MAX_LEVEL)
     bits = (int(levels.sum()) * BITS + 1024) // 8 * 8
     segment = np.zeros(bits, bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
@@ -195,7 +195,7 @@ def _score_block(shared, shards: int, total: int, distinct: int, context_share:
         shard = (bigrams % np.uint64(shards)).astype(np.int64)
         here = np.flatnonzero(length[shard])
         level = _levels(bigrams[here], shard[here], length * 8, start, filter_bytes)
-        given = np.where(level > 0, np.minimum(2.0**level / np.maximum(before[here], 1), 1.0), 0.0)
+        given = np.where(level > 0, np.minimum(2.0 ** (level - 1) / np.maximum(before[here], 1), 1.0), 0.0)
         chance = np.zeros(len(tokens))
         chance[here] = np.log10((1 - context_share) * base[here] + context_share * given)
         return pa.table({

@@ -37,6 +37,14 @@ def test_word_scores_are_exact_and_bigrams_help(spark):
     assert score_texts(docs.where("false")).count() == 0
 
 
+def test_word_pairs_seen_once_are_known(spark):
+    seen = prose(7, 400, 10**6).split()
+    texts = [" ".join(seen), " ".join(seen), " ".join(seen[::-1])]
+    docs = documents(spark, texts).withColumn("training", F.col("doc_id") == 1)
+    scores = {r.doc_id: r.score for r in score_texts(docs).collect()}
+    assert scores[2] > scores[3] + 400
+
+
 def test_neighbours_agree_with_all_pairs(spark):
     pick = np.random.default_rng(0)
     centres = pick.standard_normal((30, 24))
