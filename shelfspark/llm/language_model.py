@@ -127,9 +127,10 @@ def score_texts(docs: DataFrame, context_share: float = 0.3, max_broadcast: int
     probability from the filter, mixed with the former; `context_share` is the
     bigram's weight). Filter segments are broadcast in groups of at most
     `max_broadcast` bytes, or one segment, with a pass over the texts for each.
+    Every row of `docs` gives one row, also if ids repeat or are null.
     """
     text = as_bytes(F.col("text"))
-    rows = docs.select("doc_id", text.alias("text"), F.coalesce("training", F.lit(False)).alias("training"))
+    rows = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("key"), F.coalesce("training", F.lit(False)).alias("training"))
     size = rows.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
     blocks, shards = size // BLOCK_BYTES + 1, size // SHARD_BYTES + 1
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(blocks)))
@@ -156,13 +157,17 @@ def score_texts(docs: DataFrame, context_share: float = 0.3, max_broadcast: int
         shared = docs.sparkSession.sparkContext.broadcast(_joined(segments, shards))
         passes.append(rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
             _score_block(shared, shards, total, distinct, context_share),
-            "doc_id long, n_tokens long, n_known long, base_score double, score double"))
+            "doc_id long, key long, n_tokens long, n_known long, base_score double, score double"))
     scored = passes[0]
     if len(passes) > 1:
         for more in passes[1:]:
             scored = scored.unionByName(more)
-        scored = scored.groupBy("doc_id").agg(*[F.first(c).alias(c) for c in ("n_tokens", "n_known", "base_score")], F.sum("score").alias("score"))
-    return scored.withColumn("train_tokens", F.lit(total).cast("long"))
+        # Rows equal in id and text have equal scores: they are merged as one and then repeated.
+        copies = (F.count("*") / len(passes)).cast("int")
+        scored = scored.groupBy("doc_id", "key", "n_tokens", "n_known").agg(
+            F.first("base_score").alias("base_score"), (F.sum("score") / copies).alias("score"), copies.alias("copies"))
+        scored = scored.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).drop("copies", "_copy")
+    return scored.drop("key").withColumn("train_tokens", F.lit(total).cast("long"))
 
 
 def _joined(segments: DataFrame, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -199,6 +204,6 @@ def _score_block(shared, shards: int, total: int, distinct: int, context_share:
         chance = np.zeros(len(tokens))
         chance[here] = np.log10((1 - context_share) * base[here] + context_share * given)
         return pa.table({
-            "doc_id": block["doc_id"], "n_tokens": counts, "n_known": np.add.reduceat((times > 0).astype(np.int64), starts),
+            "doc_id": block["doc_id"], "key": block["key"], "n_tokens": counts, "n_known": np.add.reduceat((times > 0).astype(np.int64), starts),
             "base_score": np.add.reduceat(np.log10(base), starts), "score": np.add.reduceat(chance, starts)})
     return score

@@ -10,6 +10,7 @@ from samples import documents, odd_texts, prose, with_null_row
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from shelfspark.llm import language_model
 from shelfspark.llm.language_model import score_texts
 from shelfspark.llm.neighbours import build_index
 from shelfspark.llm.packing import pack_documents
@@ -45,6 +46,17 @@ def test_word_pairs_seen_once_are_known(spark):
     assert scores[2] > scores[3] + 400
 
 
+def test_several_passes_return_every_row(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARD_BYTES", 50_000)
+    docs = documents(spark, [prose(i, 100) for i in range(50)] + odd_texts())
+    docs = docs.unionByName(docs.where("doc_id % 3 = 0")).unionByName(docs.withColumn("doc_id", F.lit(None).cast("long")))
+    docs = docs.unionByName(docs.limit(9).withColumn("doc_id", F.lit(1).cast("long"))).withColumn("training", F.col("key") % 10 > 0).localCheckpoint()
+    one, several = (sorted((r.doc_id or 0, r.n_tokens, r.n_known, round(r.score, 6)) for r in score_texts(docs, max_broadcast=size).collect())
+                    for size in (64_000_000, 1))
+    assert len(one) == len(several) == docs.count()
+    assert all(a[:3] == b[:3] and a[3] == pytest.approx(b[3], abs=1e-5) for a, b in zip(one, several))
+
+
 def test_neighbours_agree_with_all_pairs(spark):
     pick = np.random.default_rng(0)
     centres = pick.standard_normal((30, 24))
