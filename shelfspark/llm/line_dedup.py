@@ -3,7 +3,8 @@
 Lines are cut into chunks where a hash of the last two lines says so, so equal
 passages are cut alike wherever they start. Chunks whose hash occurs more than
 once are compared byte by byte with their first occurrence, and equal ones are
-removed. A single line never goes, as common short lines are often wanted.
+removed. A single line never goes on its own, as common short lines are often
+wanted; one left at the end of a text goes if the chunk before it is repeated with it.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 from shelfspark.llm.common import as_bytes, hash_words, stored
 
-# A chunk ends after one in BOUNDARY pairs of lines, but not within MIN_LINES.
+# A chunk ends after one in BOUNDARY pairs of lines, but not before it has
+# MIN_LINES lines that hold words.
 BOUNDARY, MIN_LINES = 2, 2
 ROLL = np.uint64(0x9E3779B97F4A7C15)
 
@@ -27,27 +29,41 @@ def line_chunks(text: bytes) -> list[list[bytes]]:
     rolled = hashes.copy()
     rolled[1:] += hashes[:-1] * ROLL
     ends = np.flatnonzero((rolled * ROLL) >> np.uint64(40) & np.uint64(0xFFFF) < 0x10000 // BOUNDARY)
+    worded = np.cumsum([0, *(bool(line.strip()) for line in lines)])
     chunks, start = [], 0
     for end in ends + 1:
-        if end - start >= MIN_LINES:
+        if worded[end] - worded[start] >= MIN_LINES:
             chunks.append(lines[start:end])
             start = end
     return chunks + [lines[start:]] if start < len(lines) else chunks
 
 
+def _worded(chunk: list[bytes]) -> int:
+    return sum(map(bool, map(bytes.strip, chunk)))
+
+
+def _compared(text: bytes) -> list[list[bytes]]:
+    """The lines by which each chunk of a text is compared: its own, but a short last
+    chunk is compared together with the one before it."""
+    chunks = line_chunks(text)
+    if len(chunks) > 1 and _worded(chunks[-1]) < MIN_LINES:
+        chunks[-1] = chunks[-2] + chunks[-1]
+    return chunks
+
+
 def _chunk_hash(chunk: list[bytes]) -> int | None:
-    """None for a chunk with fewer than two lines that hold words."""
-    if sum(map(bool, map(bytes.strip, chunk))) < 2:
+    """None for a chunk with fewer than MIN_LINES lines that hold words."""
+    if _worded(chunk) < MIN_LINES:
         return None
     return int(hash_words([b"\n".join(chunk)]).view(np.int64)[0])
 
 
 def _hashes(texts: pa.Array) -> pa.Array:
-    return pa.array([[_chunk_hash(c) for c in line_chunks(t.as_py())] for t in texts], pa.list_(pa.int64()))
+    return pa.array([[_chunk_hash(c) for c in _compared(t.as_py())] for t in texts], pa.list_(pa.int64()))
 
 
 def _at(texts: pa.Array, places: pa.Array) -> pa.Array:
-    found = ((line_chunks(t.as_py()), p.as_py()) for t, p in zip(texts, places))
+    found = ((_compared(t.as_py()), p.as_py()) for t, p in zip(texts, places))
     return pa.array([[b"\n".join(chunks[i]) for i in at] for chunks, at in found], pa.list_(pa.binary()))
 
 

@@ -97,13 +97,17 @@ def test_repeated_chunks_go_but_for_the_first(spark, texts):
     seen, expected = set(), {}
     for i, text in enumerate(texts, 1):
         kept, removed = [], 0
+        before = []
         for chunk in line_chunks((text or "").encode()):
-            several = sum(bool(line.strip()) for line in chunk) > 1
-            if several and tuple(chunk) in seen:
+            # Only a last chunk can have fewer than two lines with words.
+            compared = chunk if sum(bool(line.strip()) for line in chunk) > 1 else before + chunk
+            several = sum(bool(line.strip()) for line in compared) > 1
+            if several and tuple(compared) in seen:
                 removed += 1
             else:
                 kept += chunk
-                seen |= {tuple(chunk)} if several else set()
+                seen |= {tuple(compared)} if several else set()
+            before = chunk
         expected[i] = (None if text is None else b"\n".join(kept).decode(), removed)
     docs = documents(spark, texts)
     result = drop_repeated_chunks(docs)
@@ -112,6 +116,14 @@ def test_repeated_chunks_go_but_for_the_first(spark, texts):
     assert sum(n for _, n in expected.values()) > 50
 
 
+def test_copies_with_blank_lines_go_whole(spark):
+    texts = ["\n\n".join(f"paragraph {k} of {i}" for k in range(5 + i)) for i in range(20)]
+    rows = drop_repeated_chunks(documents(spark, texts + texts + [f"{t}\n\nnew end" for t in texts])).collect()
+    left = {r.doc_id: r.text for r in rows}
+    assert [left[i] for i in range(1, 41)] == texts + [""] * 20
+    assert all(left[i].endswith("new end") and left[i].count("paragraph") <= 4 for i in range(41, 61))
+
+
 def test_repeated_passages_equal_a_window_by_window_search(spark, texts):
     first, expected = {}, {}
     for i, text in enumerate(texts, 1):
