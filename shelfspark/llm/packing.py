@@ -20,7 +20,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-GROUP = 1024
+GROUP = 2048
 CACHED_PIECES = 250_000
 # How byte-level BPE vocabularies of this family cut a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -77,15 +77,15 @@ def _routes(ids: np.ndarray) -> tuple[int, int]:
 
 
 class NeighbourIndex:
-    """Inverted index of a group of token lists, with BM25 weights. Tokens that over
-    an eighth of the group holds say little and are left out, like stop words."""
+    """Inverted index of a group of token lists, with BM25 weights. Tokens
+    that only one document holds relate nothing and are left out."""
 
     def __init__(self, docs: list[np.ndarray]):
         self.size, lengths = len(docs), np.array([len(d) for d in docs])
         of = np.repeat(np.arange(self.size), lengths)
         pair, times = np.unique(np.concatenate(docs).astype(np.int64) * self.size + of, return_counts=True)
         held = np.bincount(pair // self.size)
-        keep = (held > 1) & (held <= max(self.size // 8, 2))
+        keep = held > 1
         kept = keep[pair // self.size]
         token, self.doc = np.divmod(pair[kept], self.size)
         self.count = np.where(keep, held, 0)

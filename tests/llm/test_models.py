@@ -13,7 +13,7 @@ import corpus_pipeline
 from shelfspark.llm import language_model
 from shelfspark.llm.language_model import score_texts
 from shelfspark.llm.neighbours import build_index
-from shelfspark.llm.packing import pack_documents
+from shelfspark.llm.packing import NeighbourIndex, pack_documents
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -83,6 +83,11 @@ def test_neighbours_agree_with_all_pairs(spark):
     assert build_index(few.where("false"), 5).search(few.where("false"), 5).count() == 0
 
 
+def test_tokens_that_many_documents_hold_relate_them():
+    docs = [np.array([7, 100 + i] if i % 2 else [8, 100 + i]) for i in range(40)]
+    assert sorted(NeighbourIndex(docs).ranked(np.array([7])).tolist()) == list(range(1, 40, 2))
+
+
 def test_packed_pieces_hold_every_token_once(spark):
     texts = [prose(i, 10 + 3 * i) for i in range(200)] + odd_texts() + ["a  b   c \n\n d's  ", "x  y  z"]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
