@@ -2,7 +2,7 @@
 
 A document's shares of character classes and of common words are compared with
 those of each known language by the Jensen-Shannon distance. Text that is far
-from every language is junk. Short texts have noisy shares, so each comparison
+from every language is junk, unless it is said to be in a language not known here. Short texts have noisy shares, so each comparison
 asks for a minimum length.
 """
 
@@ -90,7 +90,9 @@ def judge_divergence(docs: DataFrame, max_char_distance: float = 0.25, max_word_
     `base_failed`: under 50 words, or over half of them in repeated three-word
     windows. `kept`: neither that nor further than a limit from every language
     reference. A reference is the mean share over all documents whose `lang` is
-    one of COMMON_WORDS and which pass the base rules. Shares of shorter texts
+    one of COMMON_WORDS and which pass the base rules. A document whose `lang` names
+    another language is judged by the base rules only; one without `lang` is compared
+    with all references. Shares of shorter texts
     than the minimum, and all shares where no reference exists, are not judged.
     """
     profile = stored(text_profile(docs).withColumn(
@@ -105,4 +107,5 @@ def judge_divergence(docs: DataFrame, max_char_distance: float = 0.25, max_word_
     judged = shares.withColumns({"char_distance": nearest("_characters", "characters"), "word_distance": nearest("_common", "words")})
     far = ((F.col("char_distance") > max_char_distance) & (F.col("word_chars") >= min_chars)) | (
         (F.col("word_distance") > max_word_distance) & (F.col("n_words") >= min_words))
-    return judged.withColumn("kept", ~F.col("base_failed") & ~far).drop("_characters", "_common")
+    unknown = F.coalesce(~F.col("lang").isin([r["lang"] for r in references]), F.lit(False))
+    return judged.withColumn("kept", ~F.col("base_failed") & (unknown | ~far)).drop("_characters", "_common")

@@ -42,6 +42,15 @@ def test_divergence_keeps_language_and_drops_symbols(spark):
     assert divergence.judge_divergence(documents(spark, odd_texts()).where("false")).count() == 0
 
 
+def test_languages_without_reference_pass_on_the_base_rules(spark):
+    english = " ".join(w + chr(97 + i % 26) + chr(97 + i // 26) if i % 2 else "the" for i, w in enumerate(["house"] * 120))
+    # Invented words in Arabic letters.
+    arabic = " ".join(chr(0x628 + i % 20) + chr(0x628 + i // 20) + "\u0627\u0644" for i in range(200))
+    docs = documents(spark, [english, arabic, english, arabic, english, "\u0628 " * 200], langs=("ar", "en"))
+    rows = divergence.judge_divergence(docs).orderBy("doc_id").collect()
+    assert [r.kept for r in rows] == [True, True, True, True, True, False]
+
+
 def test_rules_use_no_python(spark):
     plan = divergence.text_profile(documents(spark, ["a"]))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
