@@ -1,13 +1,11 @@
 """Remove passages that an earlier document already holds, word for word.
 
-This is Lempel-Ziv parsing relative to the other documents. Every text is cut
-into blocks at the smallest hash of sixteen words among the fifty of a window, so
+Every text is cut into blocks at the smallest hash of sixteen words among the fifty of a window, so
 a passage is cut alike wherever it stands. All blocks are indexed with the first
-document that holds them. A text is factored greedily: a factor grows over
-blocks that an earlier document holds. Where it breaks off, inside a block that
-is new as a whole but shares its cutting point with others, the windows of the
-block are looked up one by one, which gives the factor's exact ends. Factors of
-at least fifty words are removed. Sixteen words are longer than most stock
+document that holds them, and a block that an earlier document holds is repeated as
+a whole. In a block that is new as a whole but shares its cutting point with others,
+the windows of fifty words are looked up one by one, which gives the exact ends of
+a passage. The words of all repeated blocks and windows are removed. Sixteen words are longer than most stock
 phrases, which would otherwise make many blocks look related.
 """
 
