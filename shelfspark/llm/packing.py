@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 
 GROUP = 2048
 CACHED_PIECES = 250_000
+# The vocabulary's one added token; its id follows the ranks.
+END_OF_TEXT = "<|endoftext|>"
 # How byte-level BPE vocabularies of this family cut a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 K1, B = 1.2, 0.75
@@ -39,10 +41,11 @@ class PieceTokenizer(dict):
 
     def __init__(self, ranks: bytes):
         tokens = (line.split() for line in ranks.splitlines() if line)
-        self.bpe = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks={base64.b64decode(t): int(r) for t, r in tokens}, special_tokens={})
+        known = {base64.b64decode(t): int(r) for t, r in tokens}
+        self.bpe = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=known, special_tokens={END_OF_TEXT: max(known.values()) + 1})
 
     def __missing__(self, piece: str) -> bytes:
-        self[piece] = ids = array("I", self.bpe.encode_ordinary(piece)).tobytes()
+        self[piece] = ids = array("I", self.bpe.encode(piece, allowed_special="all")).tobytes()
         return ids
 
     def encode(self, text: str) -> bytes:

@@ -89,9 +89,8 @@ def test_tokens_that_many_documents_hold_relate_them():
 
 
 def test_packed_pieces_hold_every_token_once(spark):
-    texts = [prose(i, 10 + 3 * i) for i in range(200)] + odd_texts() + ["a  b   c \n\n d's  ", "x  y  z"]
+    texts = [prose(i, 10 + 3 * i) for i in range(200)] + odd_texts() + ["a  b   c \n\n d's  ", "x  y  z", "a  <|endoftext|> b<|endoftext|>\n c"]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     docs = documents(spark, texts)
     pieces = pack_documents(docs, TOKENIZER, length=256).collect()
     found, sequences = {}, {}
