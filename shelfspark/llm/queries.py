@@ -11,8 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.llm import divergence, language_model, line_dedup, mixing, neighbours, ngram_join, packing, quality, sharding, substring_dedup
-from shelfspark.llm.common import as_bytes, word_count
+from shelfspark.llm import (
+    divergence, fill_in_middle, language_model, licenses, line_dedup, merkle, mixing, neighbours, ngram_join, packing, quality, sharding,
+    substring_dedup)
+from shelfspark.llm.common import as_bytes, stratum_key, word_count
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -100,3 +102,34 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "source", (F.octet_length(text) + F.lit(16)).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     return sharding.interleaved_shards(docs, 40).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The proof of each document in a Merkle manifest of the corpus, one tree a
+    language. A third of the documents is presented in small letters, as if someone
+    had changed them: those that had capitals don't lead to the root."""
+    docs = _table(spark, folder, "documents")
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    small = F.translate("text", licenses.UPPER, licenses.LOWER)
+    digest = merkle.record_digest(columns)
+    records = merkle.with_positions(docs.select(
+        "doc_id", stratum_key(F.col("lang")).alias("tree"), digest.alias("digest"),
+        F.when(id_remainder(3) == 0, merkle.record_digest([*columns[:-1], small])).otherwise(digest).alias("presented")), ["doc_id", "digest"])
+    manifest = merkle.build_manifest(records)
+    root = F.lit(merkle.root_digest(manifest)).cast("string")
+    return merkle.prove(records, manifest).select(
+        "doc_id", F.col("digest").alias("leaf"), F.col("tree_digest").alias("subroot"), root.alias("root"), "proof_sha256",
+        "folded_root", (F.col("folded_root") == root).alias("verified"))
+
+
+def filled_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document in fill-in-the-middle form and of the text rebuilt from it."""
+    out = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"))
+    rebuilt = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return out.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(rebuilt, 256).alias("restored_sha256"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses each document names, by phrases and by templates."""
+    return licenses.scan_licenses(_table(spark, folder, "documents"))
