@@ -10,8 +10,6 @@ one that no longer fits is cut, and its rest is the seed of the next sequence.
 from __future__ import annotations
 
 import base64
-import re
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,50 +19,28 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 GROUP = 2048
-CACHED_PIECES = 250_000
 # The vocabulary's one added token; its id follows the ranks.
 END_OF_TEXT = "<|endoftext|>"
 # How byte-level BPE vocabularies of this family cut a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 K1, B = 1.2, 0.75
-# A space after a character that isn't white space starts a new token, so texts
-# can be cut there and each distinct piece is tokenized once.
-PIECE_START = re.compile(r"(?<=\S)(?= )")
-SPACE_RUN = re.compile(r"\s ")
+# Tokens that more than this share of a group holds have a weight stored for every document.
+FREQUENT = 1 / 16
 
 
-class PieceTokenizer(dict):
-    """Token ids of texts as bytes (little-endian, 32 bits each), from a cache of pieces.
-
-    `ranks` holds a line "base64 token, rank" for each token of a byte-level BPE.
-    """
-
-    def __init__(self, ranks: bytes):
-        tokens = (line.split() for line in ranks.splitlines() if line)
-        known = {base64.b64decode(t): int(r) for t, r in tokens}
-        self.bpe = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=known, special_tokens={END_OF_TEXT: max(known.values()) + 1})
-
-    def __missing__(self, piece: str) -> bytes:
-        self[piece] = ids = array("I", self.bpe.encode(piece, allowed_special="all")).tobytes()
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        if SPACE_RUN.search(text):
-            pieces = PIECE_START.split(text)
-        else:
-            first, *rest = text.split(" ")
-            pieces = [first, *map(" ".__add__, rest)]
-        if len(self) > CACHED_PIECES:
-            self.clear()
-        return b"".join([self[p] for p in pieces])
+def bpe_encoding(ranks: bytes) -> tiktoken.Encoding:
+    """A byte-level BPE from a rank file, which holds a line "base64 token, rank" for each token."""
+    tokens = (line.split() for line in ranks.splitlines() if line)
+    known = {base64.b64decode(t): int(r) for t, r in tokens}
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=known, special_tokens={END_OF_TEXT: max(known.values()) + 1})
 
 
 def _token_rows(ranks, end: int):
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, close = PieceTokenizer(ranks.value), np.array([end], "<u4").tobytes()
+        bpe, close = bpe_encoding(ranks.value), np.array([end], "<u4").tobytes()
         for batch in batches:
             for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-                ids = [x + close for x in (tokenizer.encode(t or "") for t in part.column("text").to_pylist())]
+                ids = [bpe.encode_to_numpy(t or "", allowed_special="all").astype("<u4").tobytes() + close for t in part.column("text").to_pylist()]
                 routes = [_routes(np.frombuffer(x, "<u4")) for x in ids]
                 yield pa.record_batch({"doc_id": part.column("doc_id"), "ids": pa.array(ids, pa.binary()),
                                        "route": pa.array([r[0] for r in routes], pa.int64()),
@@ -80,30 +56,41 @@ def _routes(ids: np.ndarray) -> tuple[int, int]:
 
 
 class NeighbourIndex:
-    """Inverted index of a group of token lists, with BM25 weights. Tokens
-    that only one document holds relate nothing and are left out."""
+    """Inverted index of a group of token lists, with BM25 weights.
+
+    Tokens that only one document holds relate nothing and are left out. Those that
+    many hold have a row over all documents in place of a list."""
 
     def __init__(self, docs: list[np.ndarray]):
         self.size, lengths = len(docs), np.array([len(d) for d in docs])
         of = np.repeat(np.arange(self.size), lengths)
         pair, times = np.unique(np.concatenate(docs).astype(np.int64) * self.size + of, return_counts=True)
         held = np.bincount(pair // self.size)
-        keep = held > 1
-        kept = keep[pair // self.size]
-        token, self.doc = np.divmod(pair[kept], self.size)
-        self.count = np.where(keep, held, 0)
-        self.first = np.cumsum(self.count) - self.count
+        frequent = held > max(FREQUENT * self.size, 1)
+        kept = held[pair // self.size] > 1
+        token, doc = np.divmod(pair[kept], self.size)
         idf = np.log1p((self.size - held + 0.5) / (held + 0.5))
         longer = K1 * (1 - B + B * lengths / max(lengths.mean(), 1))
-        self.weight = idf[token] * times[kept] * (K1 + 1) / (times[kept] + longer[self.doc])
+        weight = idf[token] * times[kept] * (K1 + 1) / (times[kept] + longer[doc])
+        self.row = np.where(frequent, np.cumsum(frequent) - 1, -1)
+        self.rows = np.zeros((np.count_nonzero(frequent), self.size), np.float32)
+        dense = frequent[token]
+        self.rows[self.row[token[dense]], doc[dense]] = weight[dense]
+        self.doc, self.weight = doc[~dense], weight[~dense]
+        self.count = np.where(frequent | (held < 2), 0, held)
+        self.first = np.cumsum(self.count) - self.count
 
-    def ranked(self, query: np.ndarray) -> np.ndarray:
-        """Documents that share a token with the query, best first."""
+    def scores(self, query: np.ndarray) -> np.ndarray:
+        """The BM25 score of each document for the distinct tokens of a query."""
         tokens = np.unique(query)
         tokens = tokens[tokens < len(self.count)]
-        count = self.count[tokens]
+        count, rows = self.count[tokens], self.row[tokens]
         at = np.arange(count.sum()) + np.repeat(self.first[tokens] - np.cumsum(count) + count, count)
-        score = np.bincount(self.doc[at], self.weight[at], self.size)
+        return np.bincount(self.doc[at], self.weight[at], self.size) + self.rows[rows[rows >= 0]].sum(0)
+
+    def ranked(self, query: np.ndarray) -> np.ndarray:
+        """Documents that share a token with the query, best first."""
+        score = self.scores(query)
         order = np.argsort(-score, kind="stable")
         return order[score[order] > 0]
 
@@ -131,8 +118,8 @@ class Packer:
 
     def place_group(self, doc_ids: list, docs: list[np.ndarray]) -> None:
         """Place all documents of a group, each sequence's neighbours first."""
-        # What fills whole sequences alone needs no neighbours: only the rest is indexed.
-        index = NeighbourIndex([d[len(d) // self.length * self.length :] if len(d) % self.length else d[-1:] for d in docs])
+        # A neighbour's start comes to stand next to the seed, so that is what is searched.
+        index = NeighbourIndex([d[: self.length] for d in docs])
         unused, following = np.ones(len(docs), bool), 0
         ranked, sequence = iter(()), None
         for _ in docs:

@@ -1,5 +1,6 @@
 import math
 import os
+import random
 import zlib
 from collections import Counter
 
@@ -115,3 +116,18 @@ def test_pipeline_stages_keep_the_columns(spark, data_dir):
         after = stage(spark, docs, folder)
         assert after.columns == docs.columns and 0 < after.count()
     assert zlib.crc32(b"") == 0 and corpus_pipeline.run(spark, folder).count() > 0
+
+
+def test_neighbour_scores_are_bm25():
+    """Against the formula, term by term, with tokens that few and that most documents hold."""
+    pick = random.Random(8)
+    docs = [np.array([min(int(pick.expovariate(0.05)), 300) for _ in range(pick.randrange(1, 90))]) for _ in range(150)]
+    index, mean = NeighbourIndex(docs), sum(map(len, docs)) / len(docs)
+    holders = Counter(t for d in docs for t in set(d.tolist()))
+    for query in docs[::10]:
+        expected = []
+        for d in docs:
+            times, length = Counter(d.tolist()), 1.2 * (0.25 + 0.75 * len(d) / mean)
+            expected.append(sum(math.log(1 + (150 - holders[t] + 0.5) / (holders[t] + 0.5)) * times[t] * 2.2 / (times[t] + length)
+                                for t in set(query.tolist()) if times[t] and holders[t] > 1))
+        assert index.scores(query) == pytest.approx(expected)
