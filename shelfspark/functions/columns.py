@@ -31,8 +31,8 @@ def cents_to_dollars(c: Column | str) -> Column:
 
 
 def dollars_to_cents(c: Column | str) -> Column:
-    """A displayed dollar amount back to whole cents."""
-    return F.bround(_col(c).cast("double") * 100.0, 0).cast("bigint")
+    """A displayed dollar amount back to whole cents; null if they don't fit 64 bits."""
+    return F.bround(_col(c).cast("double") * 100.0, 0).try_cast("bigint")
 
 
 def strict_bigint(c: Column | str) -> Column:

@@ -154,12 +154,19 @@ def weighted_vectors(df: DataFrame, features: Sequence[str], id_col: str = ID) -
 def fit_lloyd_many(df: DataFrame, features: Sequence[str], ks: Sequence[int],
                    iterations: int, id_col: str = ID) -> dict[int, LloydModel]:
     """Deterministic k-means for each k in ks, all runs sharing every pass."""
+    return _fit_vectors(_stored_vectors(df, features, id_col), features, ks, iterations)
+
+
+def _stored_vectors(df: DataFrame, features: Sequence[str], id_col: str = ID) -> DataFrame:
+    checkpoint_root(df.sparkSession)
+    return weighted_vectors(df, features, id_col).checkpoint(eager=True)
+
+
+def _fit_vectors(vectors: DataFrame, features: Sequence[str], ks: Sequence[int], iterations: int) -> dict[int, LloydModel]:
     features = list(features)
     ks = sorted(set(int(k) for k in ks))
     if not ks or ks[0] < 1:
         raise ValueError("k must be at least 1")
-    checkpoint_root(df.sparkSession)
-    vectors = weighted_vectors(df, features, id_col).checkpoint(eager=True)
     start = (
         vectors.orderBy(F.col("_first").asc(), *[F.col(f).asc() for f in features])
         .limit(ks[-1])
@@ -201,6 +208,66 @@ def fit_lloyd(df: DataFrame, features: Sequence[str] = FEATURES, k: int = 4,
     return fit_lloyd_many(df, features, [k], iterations, id_col)[k]
 
 
+def sweep_costs(df: DataFrame, features: Sequence[str], ks: Sequence[int], iterations: int) -> DataFrame:
+    """Per k: how many centres its clustering has and its total cost, the sum of
+    squared distances from all rows to their centres (0 without rows)."""
+    vectors = _stored_vectors(df, features)
+    models = _fit_vectors(vectors, features, ks, iterations)
+    costs = vectors.agg(*[F.sum(F.col("_w") * m.squared_distance(m.predict())).alias(str(k)) for k, m in models.items()]).first()
+    return df.sparkSession.createDataFrame(
+        [(k, len(m.centres), costs[str(k)] or 0.0) for k, m in models.items()], "k int, clusters int, cost double")
+
+
+def _runs(vectors: DataFrame, values: dict[int, dict[str, Column]]) -> DataFrame:
+    """The vectors once for each k, with that run's values beside them."""
+    runs = [F.struct(F.lit(k).alias("k"), *[v.alias(name) for name, v in own.items()]) for k, own in values.items()]
+    return vectors.withColumn("_run", F.explode(F.array(*runs))).select(*vectors.columns, "_run.*")
+
+
+def silhouettes(df: DataFrame, features: Sequence[str], ks: Sequence[int], iterations: int) -> DataFrame:
+    """Per k: how many clusters have rows, and how well they are separated.
+
+    A row's silhouette is (b - a) / max(a, b), where a is its mean squared distance to
+    the other rows of its cluster and b that to the rows of the nearest other cluster;
+    0 for a row alone in its cluster or when both are 0. `silhouette` is the mean over
+    all rows, null with fewer than two clusters. `best` marks the largest (the
+    smallest k among those within 1e-9 of it).
+
+    The mean squared distance from x to n rows with mean m, which are v away from it on
+    average, is |x - m|^2 + v. So three passes over the distinct vectors give the
+    exact figure, and no two rows are compared.
+    """
+    vectors = _stored_vectors(df, features)
+    models = _fit_vectors(vectors, features, ks, iterations)
+    label = {k: nearest(m.features, m.centres) for k, m in models.items() if m.centres}
+    sizes: dict[int, dict[int, int]] = {k: {} for k in models}
+    means = {k: list(m.centres) for k, m in models.items()}
+    scores = {}
+    if label:
+        sums = [F.sum(F.col(f).cast("double") * F.col("_w")).alias(f) for f in features]
+        for r in _runs(vectors, {k: {"c": c} for k, c in label.items()}).groupBy("k", "c").agg(F.sum("_w").alias("_n"), *sums).collect():
+            sizes[r["k"]][r["c"]] = r["_n"]
+            means[r["k"]][r["c"]] = tuple(r[f] / r["_n"] for f in features)
+        off = {k: {"c": c, "d": distance_to(features, means[k], c)} for k, c in label.items()}
+        spread = {(r["k"], r["c"]): r["d"] for r in _runs(vectors, off).groupBy("k", "c").agg(F.sum(F.col("d") * F.col("_w")).alias("d")).collect()}
+        rated = {}
+        for k, own in sizes.items():
+            if len(own) < 2:
+                continue
+            away = {c: squared_distance(features, means[k][c]) + F.lit(spread[k, c] / n) for c, n in own.items()}
+            inside = F.coalesce(*[F.when(label[k] == c, away[c] * (n / (n - 1))) for c, n in own.items() if n > 1], F.lit(None).cast("double"))
+            rated[k] = {"a": inside, "b": F.least(*[F.when(label[k] != c, d) for c, d in away.items()])}
+        if rated:
+            worse = F.greatest("a", "b")
+            score = F.when(F.col("a").isNull() | (worse == 0), 0.0).otherwise((F.col("b") - F.col("a")) / worse)
+            scores = {r["k"]: r["s"] for r in _runs(vectors, rated).groupBy("k").agg(
+                (F.sum(score * F.col("_w")) / F.sum("_w")).alias("s")).collect()}
+    top = max(scores.values(), default=0.0)
+    best = min((k for k, s in scores.items() if s >= top - 1e-9), default=None)
+    return df.sparkSession.createDataFrame(
+        [(k, len(own), scores.get(k), k == best) for k, own in sizes.items()], "k int, clusters int, silhouette double, best boolean")
+
+
 def centre_summary(model: LloydModel, df: DataFrame, spark) -> DataFrame:
     """Per centre: coordinates, rows assigned and their total squared distance."""
     assigned = model.assign(df)
@@ -221,15 +288,15 @@ def centre_summary(model: LloydModel, df: DataFrame, spark) -> DataFrame:
 
 
 def fit_mllib(df: DataFrame, features: Sequence[str] = FEATURES, k: int = 4,
-              seed: int = 1, max_iter: int = 20) -> tuple[KMeansModel, DataFrame]:
+              seed: int = 1, max_iter: int = 20) -> tuple[KMeansModel | None, DataFrame]:
     """MLlib k-means on the rows with every feature present.
 
     Returns the model and the vectorised training rows (persisted for the fit;
-    the caller unpersists when done).
+    the caller unpersists when done). Without such a row there is no model.
     """
     features = check_features(features)
     if complete_rows(df, features).isEmpty():
-        raise ValueError("MLlib needs at least one row with all features present")
+        return None, with_feature_vector(complete_rows(df, features), features)
     rows = with_feature_vector(complete_rows(df, features), features).persist(
         StorageLevel.MEMORY_AND_DISK
     )
@@ -238,8 +305,18 @@ def fit_mllib(df: DataFrame, features: Sequence[str] = FEATURES, k: int = 4,
     return model, rows
 
 
-def mllib_centre_columns(model: KMeansModel, prediction: Column, names: Sequence[str]) -> list[Column]:
+def mllib_assign(model: KMeansModel | None, df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Label every row whose features are all present; without a model there is none."""
+    rows = with_feature_vector(complete_rows(df, features), features)
+    if model is None:
+        return rows.where(F.lit(False)).withColumn("prediction", F.lit(0))
+    return model.transform(rows)
+
+
+def mllib_centre_columns(model: KMeansModel | None, prediction: Column, names: Sequence[str]) -> list[Column]:
     """Columns giving each coordinate of the row's centre, by prediction."""
+    if model is None:
+        return [F.lit(None).cast("double").alias(n) for n in names]
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     table = F.array(*[F.array(*[F.lit(v) for v in c]) for c in centres])
     centre = F.element_at(table, prediction + 1)

@@ -54,11 +54,12 @@ def quarantine(updates: DataFrame) -> DataFrame:
     return bad.select("update_id", ID, "op", reason.alias("reason"))
 
 
-def merge_state(updates: DataFrame, fields=UPDATE_FIELDS) -> DataFrame:
+def merge_state(updates: DataFrame, fields=UPDATE_FIELDS, by=(ID,)) -> DataFrame:
     """Per app, the last-writer state of its valid updates.
 
     Columns: appID, `last` = (key, is_delete) of the last valid update, and for
-    each field `set_<field>` = (key, is_delete, value) of its last writer.
+    each field `set_<field>` = (key, is_delete, value) of its last writer. With
+    more columns in `by`, each combination of them has its own state.
     """
     valid = valid_updates(updates).withColumn("_del", normalized_op("op") == "delete")
     aggs = [F.max(F.struct(_key().alias("k"), F.col("_del").alias("d"))).alias("last")]
@@ -68,7 +69,7 @@ def merge_state(updates: DataFrame, fields=UPDATE_FIELDS) -> DataFrame:
             F.struct(_key().alias("k"), F.col("_del").alias("d"), F.col(f).alias("v")),
         )
         aggs.append(F.max(writer).alias(f"set_{f}"))
-    return valid.groupBy(ID).agg(*aggs)
+    return valid.groupBy(*by).agg(*aggs)
 
 
 def apply_state(base: DataFrame, state: DataFrame, fields=UPDATE_FIELDS,
@@ -100,6 +101,18 @@ def apply_updates(catalog: DataFrame, updates: DataFrame) -> DataFrame:
     return apply_state(dedupe(catalog).select(ID, *UPDATE_FIELDS), merge_state(updates))
 
 
+def apply_to_records(catalog: DataFrame, updates: DataFrame) -> DataFrame:
+    """The catalog after merging the feed, with all columns of `catalog`.
+
+    `catalog` has one row per app. What the feed doesn't report keeps its value,
+    but is null for apps that the feed adds, or adds again after a delete.
+    """
+    merged = apply_state(catalog, merge_state(updates)).drop("last_observed_at")
+    deleted = updates.where(normalized_op("op") == "delete").select(ID).distinct()
+    rest = catalog.drop(*UPDATE_FIELDS).join(deleted, ID, "left_anti")
+    return merged.join(rest, ID, "left").select(*catalog.columns)
+
+
 def as_of(catalog: DataFrame, updates: DataFrame, moment) -> DataFrame:
     """The merged catalog as known at `moment`: only rows ingested by then count."""
     known = updates.where(F.col("ingested_at") <= F.lit(moment).cast("timestamp"))

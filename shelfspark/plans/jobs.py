@@ -25,6 +25,7 @@ from shelfspark.sources.tables import read_catalog, read_table, stream_path
 from shelfspark import streaming
 
 K = 4
+CLUSTER_COUNTS = range(2, 8)
 ITERATIONS = 20
 X_AXIS, Y_AXIS = "price", "positive_reviews"
 REPORT_COLUMNS = ("appID", "name", "price", "release_date")
@@ -215,25 +216,14 @@ def kmeans_centres(spark: SparkSession, folder: str, k: int = K, iterations: int
     )
 
 
-def kmeans_k_sweep(spark: SparkSession, folder: str, ks=range(2, 8), iterations: int = ITERATIONS) -> DataFrame:
+def kmeans_k_sweep(spark: SparkSession, folder: str, ks=CLUSTER_COUNTS, iterations: int = ITERATIONS) -> DataFrame:
     """Total cost of the deterministic clustering for each k, all k fitted together."""
-    apps = _apps(spark, folder)
-    models = kmeans.fit_lloyd_many(apps, FEATURES, list(ks), iterations)
-    rows = kmeans.complete_rows(apps, FEATURES)
-    per_k = F.array(*[
-        F.struct(
-            F.lit(k).alias("k"),
-            F.lit(len(m.centres)).alias("clusters"),
-            m.squared_distance(m.predict()).alias("d"),
-        )
-        for k, m in sorted(models.items())
-    ])
-    return (
-        rows.select(F.explode(per_k).alias("r"))
-        .groupBy("r.k", "r.clusters")
-        .agg(F.sum("r.d").alias("cost"))
-        .select(F.col("k").cast("int"), F.col("clusters").cast("int"), "cost")
-    )
+    return kmeans.sweep_costs(_apps(spark, folder), FEATURES, ks, iterations)
+
+
+def kmeans_silhouette(spark: SparkSession, folder: str, ks=CLUSTER_COUNTS, iterations: int = ITERATIONS) -> DataFrame:
+    """How well the catalog's clusters are separated for each k, to help choose one."""
+    return kmeans.silhouettes(_apps(spark, folder), FEATURES, ks, iterations)
 
 
 def kmeans_clusters(spark: SparkSession, folder: str, k: int = K, seed: int = 1,
@@ -242,8 +232,7 @@ def kmeans_clusters(spark: SparkSession, folder: str, k: int = K, seed: int = 1,
     apps = _apps(spark, folder)
     model, rows = kmeans.fit_mllib(apps, FEATURES, k, seed, max_iter)
     rows.unpersist()
-    vectors = kmeans.with_feature_vector(kmeans.complete_rows(apps, FEATURES), FEATURES)
-    labelled = model.transform(vectors)
+    labelled = kmeans.mllib_assign(model, apps)
     centre = kmeans.mllib_centre_columns(model, F.col("prediction"), ["c_price", "c_positive", "c_negative"])
     return labelled.select(ID, F.col("prediction").cast("int"), *centre)
 
@@ -253,12 +242,12 @@ def kmeans_model_save(spark: SparkSession, folder: str, k: int = K, seed: int =
     """Fit MLlib k-means once, save the model, and label the catalog with the loaded copy."""
     apps = _apps(spark, folder)
     model, rows = kmeans.fit_mllib(apps, FEATURES, k, seed, max_iter)
-    path = f"{work_folder(spark, 'kmeans_model_save', folder)}/model"
-    model.write().overwrite().save(path)
     rows.unpersist()
-    loaded = kmeans.KMeansModel.load(path)
-    vectors = kmeans.with_feature_vector(kmeans.complete_rows(apps, FEATURES), FEATURES)
-    return loaded.transform(vectors).select(ID, F.col("prediction").cast("int"))
+    if model:
+        path = f"{work_folder(spark, 'kmeans_model_save', folder)}/model"
+        model.write().overwrite().save(path)
+        model = kmeans.KMeansModel.load(path)
+    return kmeans.mllib_assign(model, apps).select(ID, F.col("prediction").cast("int"))
 
 
 def cluster_members(spark: SparkSession, folder: str, cluster: int = 0) -> DataFrame:
@@ -567,8 +556,8 @@ ENTRY_OUTPUTS = ("release_trend", "trend_line", "kmeans_clusters_lloyd", "cluste
 
 def _checked_session(features, k: int, x_axis: str, y_axis: str) -> list[str]:
     features = kmeans.check_features(features)
-    if k < 1 or not {x_axis, y_axis} <= set(features):
-        raise ValueError(f"k must be at least 1 and the axes among {features}")
+    if k not in CLUSTER_COUNTS or not {x_axis, y_axis} <= set(features):
+        raise ValueError(f"k must be from {CLUSTER_COUNTS[0]} to {CLUSTER_COUNTS[-1]} and the axes among {features}")
     return features
 
 

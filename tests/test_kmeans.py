@@ -1,3 +1,6 @@
+import random
+
+import numpy as np
 import pytest
 
 from fixtures import small_catalog
@@ -45,10 +48,38 @@ def test_fewer_points_than_k(spark):
     assert len(model.centres) == 2
 
 
-def test_no_valid_rows_raises(spark):
+def test_jobs_without_clusterable_rows(spark, scratch):
     cat = small_catalog(spark, [(1, "a", None, 1, 1, None)])
-    with pytest.raises(ValueError):
-        kmeans.fit_lloyd(cat, FEATURES, 2, 5)
+    assert kmeans.fit_lloyd(cat, FEATURES, 2, 5).centres == ()
+    cat.write.parquet(f"{scratch}/apps.parquet")
+    clusters = jobs.kmeans_clusters(spark, scratch)
+    assert clusters.columns == ["appID", "prediction", "c_price", "c_positive", "c_negative"] and clusters.count() == 0
+    assert jobs.kmeans_model_save(spark, scratch).count() == 0
+    assert [tuple(r) for r in jobs.kmeans_k_sweep(spark, scratch).collect()] == [(k, 0, 0.0) for k in range(2, 8)]
+    assert [tuple(r) for r in jobs.kmeans_silhouette(spark, scratch).collect()] == [(k, 0, None, False) for k in range(2, 8)]
+
+
+def test_silhouette_compares_all_pairs(spark):
+    """Against distances between all pairs of rows, with repeated rows and one far away."""
+    pick = random.Random(4)
+    rows = [(i, "n", pick.choice([0, 99, 1999, 2099]), pick.randrange(40), pick.randrange(5), None) for i in range(60)] + [(99, "n", 900_000, 1, 1, None)]
+    cat = small_catalog(spark, rows + rows[:7])
+    found = {r.k: r for r in kmeans.silhouettes(cat, FEATURES, range(2, 8), 20).collect()}
+    points = {}
+    for k in found:
+        assigned = kmeans.fit_lloyd(cat, FEATURES, k, 20).assign(cat).collect()
+        points = [(np.array([r[f] for f in FEATURES], float), r.prediction) for r in assigned]
+        total = 0
+        for i, (x, own) in enumerate(points):
+            away = {}
+            for j, (y, c) in enumerate(points):
+                if i != j:
+                    away.setdefault(c, []).append(((x - y) ** 2).sum())
+            a, b = np.mean(away.pop(own, [np.nan])), min(map(np.mean, away.values()))
+            total += 0 if np.isnan(a) or max(a, b) == 0 else (b - a) / max(a, b)
+        assert found[k].silhouette == pytest.approx(total / len(points), rel=1e-9) and found[k].clusters == len({c for _, c in points})
+    top = max(r.silhouette for r in found.values())
+    assert [k for k, r in found.items() if r.best] == [min(k for k, r in found.items() if r.silhouette >= top - 1e-9)]
 
 
 def test_feature_checks(spark):
