@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from shelfspark.functions import cluster_label
-from shelfspark.operators import browse, catalog, hover, kmeans, points, trend, updates
+from shelfspark.operators import browse, catalog, history, hover, kmeans, points, trend, updates
 from shelfspark.schema import FEATURES, ID
 from shelfspark.session import checkpoint_root, work_folder
 from shelfspark.sources import exports
@@ -398,6 +398,18 @@ def catalog_apply_updates(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def catalog_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every version of each app's record with the time it was valid."""
+    out = f"{work_folder(spark, 'catalog_history', folder)}/versions"
+    history.versions(_apps(spark, folder), _updates(spark, folder)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def catalog_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Apps, free apps and the mean price in the store at the end of each day of the feed."""
+    return history.daily_totals(_apps(spark, folder), _updates(spark, folder))
+
+
 def catalog_as_of(spark: SparkSession, folder: str, moment=AS_OF) -> DataFrame:
     return updates.as_of(_apps(spark, folder), _updates(spark, folder), moment)
 
@@ -495,6 +507,11 @@ def hover_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     return hover.drilldown(_apps(spark, folder), _events(spark, folder), _labels(spark, folder))
 
 
+def hover_price_at_request(spark: SparkSession, folder: str) -> DataFrame:
+    """What the item behind each request cost when it was asked for."""
+    return hover.prices_at_requests(_apps(spark, folder), _updates(spark, folder), _events(spark, folder))
+
+
 def hover_bad_selections(spark: SparkSession, folder: str) -> DataFrame:
     return hover.bad_selections(_events(spark, folder))
 
