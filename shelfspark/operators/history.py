@@ -9,11 +9,14 @@ of the feed is thus spread over as many tasks as it has buckets.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.columns import MICROS_PER_DAY, utc_day
 from shelfspark.operators.catalog import dedupe
+from shelfspark.operators.kmeans import LloydModel, nearest
 from shelfspark.operators.updates import merge_state, valid_updates
 from shelfspark.schema import ID, UPDATE_FIELDS
 from shelfspark.session import checkpoint_root
@@ -145,3 +148,20 @@ def states_at(catalog: DataFrame, updates: DataFrame, requests: DataFrame, bucke
         requests.select(ID, "at", F.struct(*requests.columns).alias("_request")), allowMissingColumns=True)
     found = _carried(both, start_rows(catalog), bucket_micros).where("_request is not null")
     return found.select("_request.*", F.col("after").alias("state"))
+
+
+def cluster_moves(catalog: DataFrame, updates: DataFrame, model: LloydModel, bucket_micros: int = MICROS_PER_DAY) -> DataFrame:
+    """When apps moved from one cluster of a fitted model to another.
+
+    Columns: appID, moved_at, from_cluster and to_cluster. An app has no cluster
+    (null) while it is absent or one of the model's features is unknown.
+    """
+    def cluster(state: str) -> Column:
+        names = [f"_{state}_{f}" for f in model.features]
+        known = reduce(Column.__and__, [F.col(n).isNotNull() for n in names])
+        return F.when(known, nearest(names, model.centres)).cast("int")
+
+    changes = state_changes(start_rows(catalog), updates, bucket_micros).select(
+        ID, "at", *[F.col(f"{s}.{f}").alias(f"_{s}_{f}") for s in ("before", "after") for f in model.features])
+    moves = changes.select(ID, F.col("at").alias("moved_at"), cluster("before").alias("from_cluster"), cluster("after").alias("to_cluster"))
+    return moves.where(~F.col("from_cluster").eqNullSafe(F.col("to_cluster")))

@@ -15,7 +15,7 @@ double division. With fewer than two years both are null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.columns import release_year
@@ -233,3 +233,43 @@ def trend_by_type(df: DataFrame, date_col: str = "release_date") -> DataFrame:
         F.col("year").isNotNull() & F.col("type").isNotNull() & (F.col("type") != "")
     )
     return group_trends(labelled, "type")
+
+
+MIN_PART_YEARS = 3
+
+
+def _line_error(s: dict[str, Column]) -> Column:
+    """Sum of squared distances from the least-squares line, from sums over its points."""
+    n = F.greatest(s["k"], F.lit(1.0))
+    xx, xy, yy = s["xx"] - s["x"] * s["x"] / n, s["xy"] - s["x"] * s["y"] / n, s["yy"] - s["y"] * s["y"] / n
+    return F.greatest(yy - F.when(xx > 0, xy * xy / F.greatest(xx, F.lit(1e-9))).otherwise(0.0), F.lit(0.0))
+
+
+def trend_break(df: DataFrame, date_col: str = "release_date") -> DataFrame:
+    """The yearly series cut in two where two straight lines fit it best.
+
+    Columns: year, n, part (1 up to the cut, 2 after it) and fitted, the line of
+    that part. Each part has at least three years, so shorter series have one part.
+    Of equally good cuts (within 1e-9 of the sum of squared counts) the earliest
+    is taken. Every cut's error comes from running sums over the years.
+    """
+    years = series(yearly_counts(dated_years(df, date_col)))
+    # One row a year: these windows hold the years of a calendar, whatever the number of releases.
+    whole = Window.partitionBy(F.lit(0))
+    until = Window.partitionBy(F.lit(0)).orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
+    # Centred on the mean, so that the sums of squares keep their digits.
+    x, y = F.col("year") - F.avg("year").over(whole), F.col("n") - F.avg("n").over(whole)
+    rows = years.select("year", "n", x.alias("_x"), y.alias("_y"))
+    x, y = F.col("_x"), F.col("_y")
+    terms = {"k": F.lit(1.0), "x": x, "y": y, "xx": x * x, "xy": x * y, "yy": y * y}
+    left = {name: F.sum(t).over(until) for name, t in terms.items()}
+    right = {name: F.sum(t).over(whole) - left[name] for name, t in terms.items()}
+    allowed = (left["k"] >= MIN_PART_YEARS) & (right["k"] >= MIN_PART_YEARS)
+    rows = rows.withColumn("_error", F.when(allowed, _line_error(left) + _line_error(right)))
+    slack = 1e-9 * F.sum(F.col("n").cast("double") * F.col("n")).over(whole)
+    rows = rows.withColumn("_good", F.col("_error") <= F.min("_error").over(whole) + slack)
+    cut = F.min(F.when(F.col("_good"), F.col("year"))).over(whole)
+    rows = rows.withColumn("part", F.when(F.col("year") > cut, 2).otherwise(1))
+    part = Window.partitionBy("part")
+    slope, base = F.regr_slope("_y", "_x").over(part), F.regr_intercept("_y", "_x").over(part)
+    return rows.select("year", "n", "part", (slope * x + base + F.col("n") - y).alias("fitted"))
