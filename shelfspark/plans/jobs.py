@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from shelfspark.functions import cluster_label
-from shelfspark.operators import browse, catalog, history, hover, kmeans, points, trend, updates
+from shelfspark.operators import browse, catalog, history, hover, kmeans, names, points, trend, updates
+from shelfspark.plans import refresh
 from shelfspark.schema import FEATURES, ID
 from shelfspark.session import checkpoint_root, work_folder
 from shelfspark.sources import exports
@@ -144,6 +145,11 @@ def trend_point_labels(spark: SparkSession, folder: str) -> DataFrame:
     return trend.trend_point_labels(_apps(spark, folder))
 
 
+def trend_break(spark: SparkSession, folder: str) -> DataFrame:
+    """The yearly series cut where two straight lines fit it best."""
+    return trend.trend_break(_apps(spark, folder))
+
+
 def yearly_distinct_apps(spark: SparkSession, folder: str) -> DataFrame:
     return trend.yearly_distinct_apps(_apps(spark, folder))
 
@@ -317,6 +323,11 @@ def duplicate_apps(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.duplicate_apps(_apps(spark, folder))
 
 
+def catalog_name_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Apps whose name another app has, exactly or but for one typing slip."""
+    return names.name_matches(_apps(spark, folder))
+
+
 def catalog_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.quality_report(_apps(spark, folder))
 
@@ -378,6 +389,24 @@ def catalog_upsert_exports(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def catalog_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the exports, merge the feed, rebuild trend and clusters, and publish it all."""
+    out = work_folder(spark, "catalog_refresh_run", folder)
+    run = refresh.refresh(_apps(spark, folder), _files(spark, folder), _updates(spark, folder), out, K, ITERATIONS)
+    return refresh.labelled_catalog(spark, run)
+
+
+def catalog_export_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the merged catalog as CSV files with header lines; each app's record."""
+    out = work_folder(spark, "catalog_export_csv", folder)  # also sets the checkpoint folder
+    base = catalog.dedupe(_apps(spark, folder)).checkpoint()
+    merged = updates.apply_to_records(base, _updates(spark, folder))
+    merged.select(ID, exports.csv_record().alias("record")).write.mode("overwrite").parquet(f"{out}/records")
+    records = spark.read.parquet(f"{out}/records")
+    exports.write_export_files(records.select("record"), f"{out}/files")
+    return records
+
+
 # ------------------------------------------------------------ change feed
 
 def updates_dedupe(spark: SparkSession, folder: str) -> DataFrame:
@@ -446,6 +475,16 @@ def kmeans_assign_updates(spark: SparkSession, folder: str, k: int = K,
     return labelled.select(ID, "prediction", distance.alias("distance"))
 
 
+def cluster_moves(spark: SparkSession, folder: str, k: int = K, iterations: int = ITERATIONS) -> DataFrame:
+    """Write when the feed moved apps between the catalog's clusters, and the centres."""
+    out = work_folder(spark, "cluster_moves", folder)
+    apps = _apps(spark, folder)
+    model = kmeans.fit_lloyd(apps, FEATURES, k, iterations)
+    model.centres_frame(spark).write.mode("overwrite").parquet(f"{out}/centres")
+    history.cluster_moves(apps, _updates(spark, folder), model).write.mode("overwrite").parquet(f"{out}/moves")
+    return spark.read.parquet(f"{out}/moves")
+
+
 def price_history(spark: SparkSession, folder: str) -> DataFrame:
     return updates.price_history(_updates(spark, folder))
 
@@ -507,6 +546,11 @@ def hover_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     return hover.drilldown(_apps(spark, folder), _events(spark, folder), _labels(spark, folder))
 
 
+def hover_nearest_point(spark: SparkSession, folder: str, reach: float = 100.0) -> DataFrame:
+    """The item nearest to each request, within the radius of a marker."""
+    return hover.nearest_points(_apps(spark, folder), _events(spark, folder), reach)
+
+
 def hover_price_at_request(spark: SparkSession, folder: str) -> DataFrame:
     """What the item behind each request cost when it was asked for."""
     return hover.prices_at_requests(_apps(spark, folder), _updates(spark, folder), _events(spark, folder))
@@ -566,6 +610,17 @@ def stream_hover_drilldown(spark: SparkSession, folder: str, files_per_batch: in
     return spark.read.parquet(f"{work}/out/answers").drop("batch_id")
 
 
+def stream_hover_visits(spark: SparkSession, folder: str, pause_seconds: float = 300, files_per_batch: int | None = None) -> DataFrame:
+    """Requests grouped into visits while they stream in; all visits once the stream is read."""
+    events = _events(spark, folder)
+    work = _stream_work(spark, f"stream_hover_visits-{pause_seconds}", folder, events)
+    streaming.hover_visits_stream(
+        spark, stream_path(folder, "hover_events"), events.schema, f"{work}/out", f"{work}/checkpoint",
+        pause_seconds, files_per_batch=files_per_batch,
+    )
+    return spark.read.parquet(f"{work}/out/visits")
+
+
 # ------------------------------------------------------------ entry point
 
 ENTRY_OUTPUTS = ("release_trend", "trend_line", "kmeans_clusters_lloyd", "cluster_scatter", "point_index")

@@ -18,6 +18,9 @@ its reason, so each record lands in exactly one of the two outputs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -154,3 +157,29 @@ def duplicates_across_files(files: DataFrame) -> DataFrame:
     return grouped.where(F.col("files") >= 2).select(
         strict_bigint(F.col("fields")[0]).alias("appID"), "files", "records"
     )
+
+
+def csv_record(columns=CATALOG_COLUMNS) -> Column:
+    """A row as a CSV record without line end, as the functions above read it.
+
+    Null and empty text give an empty field. Only fields that hold a comma, a quote
+    or a line break are quoted, with inner quotes doubled.
+    """
+    def field(name: str) -> Column:
+        text = F.coalesce(F.col(name).cast("string"), F.lit(""))
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike(r'[,"\n\r]'), quoted).otherwise(text)
+
+    return F.array_join(F.array(*[field(c) for c in columns]), ",")
+
+
+def _with_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield pa.record_batch({"value": [",".join(CATALOG_COLUMNS)]})
+    yield from batches
+
+
+def write_export_files(records: DataFrame, path: str) -> None:
+    """Write records (one text column) as CSV files of moderate size, each starting
+    with a header line. Files of an earlier run are replaced."""
+    rows = records.toDF("value").hint("rebalance")
+    rows.mapInArrow(_with_header, "value string").write.mode("overwrite").text(path)

@@ -3,7 +3,8 @@
 from shelfspark.streaming.jobs import (
     daily_update_counts_stream,
     hover_drilldown_stream,
+    hover_visits_stream,
     merge_updates_stream,
 )
 
-__all__ = ["daily_update_counts_stream", "hover_drilldown_stream", "merge_updates_stream"]
+__all__ = ["daily_update_counts_stream", "hover_drilldown_stream", "hover_visits_stream", "merge_updates_stream"]

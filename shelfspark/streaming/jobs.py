@@ -14,6 +14,8 @@
   answers each micro-batch of requests against them, and writes the answers
   to a folder per batch id, so a replayed batch overwrites its own answers
   instead of repeating them.
+* `hover_visits_stream` groups requests into visits that end with a pause. There
+  is no watermark, so a late request still extends a visit or joins two.
 
 Each job runs until the source is drained (trigger availableNow) or, with
 `available_now=False`, until stopped. All folders are arguments.
@@ -126,3 +128,23 @@ def hover_drilldown_stream(spark: SparkSession, catalog: DataFrame, labels: Data
 
     writer = events.writeStream.foreachBatch(reply)
     return _run(writer, checkpoint, available_now, processing_time)
+
+
+def hover_visits_stream(spark: SparkSession, events_path: str, events_schema, out: str, checkpoint: str,
+                        pause_seconds: float = 300, files_per_batch: int | None = None,
+                        available_now: bool = True, processing_time: str | None = None):
+    """Keep `<out>/visits`: per visit its session, first and last request and their number.
+
+    A visit goes on while each request comes at most `pause_seconds` after the one before.
+    """
+    events = _source(spark, events_path, events_schema, files_per_batch)
+    # Spark joins windows that touch, so a pause of exactly this length doesn't end a visit.
+    gap = F.session_window("at", f"{round(pause_seconds * 1e6)} microseconds")
+    visits = events.groupBy("session_id", gap).agg(
+        F.min("at").alias("started_at"), F.max("at").alias("ended_at"), F.count("*").alias("requests"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.drop("session_window").write.mode("overwrite").parquet(f"{out}/visits")
+
+    writer = visits.writeStream.outputMode("complete").foreachBatch(publish)
+    return _run(writer, checkpoint, available_now, processing_time)
