@@ -52,22 +52,26 @@ def _state(start: Column, writes: dict[str, Column], schema) -> Column:
     return F.struct(*fields)
 
 
-def _carried(rows: DataFrame, start: DataFrame, micros: int) -> DataFrame:
-    """Add to rows (appID, at and the writes made there, if any) the app's state
-    `before` and `after` each. Of rows at one time, those with writes come first."""
-    rows = _stored(rows.withColumn("_b", _bucket("at", micros)))
+def _carried(rows: DataFrame, start: DataFrame) -> DataFrame:
+    """Add to rows (appID, at, its bucket _b and the writes made there, if any) the app's
+    state `before` and `after` each. Of rows at one time, those with writes come first."""
     earlier = Window.partitionBy(ID).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     buckets = rows.groupBy(ID, "_b").agg(*[F.max(w).alias(w) for w in WRITES])
     buckets = buckets.select(ID, "_b", *[F.max(w).over(earlier).alias(f"_old_{w}") for w in WRITES]).join(start, ID, "left")
     inside = Window.partitionBy(ID, "_b").orderBy("at", F.col("last").isNull())
-    until = lambda end: {w: F.coalesce(F.max(w).over(inside.rowsBetween(Window.unboundedPreceding, end)), f"_old_{w}") for w in WRITES}
+    until = lambda end: {w: F.coalesce(F.last(w, ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, end)), f"_old_{w}") for w in WRITES}
     states = {name: _state(F.col("_start"), until(end), start.schema["_start"].dataType).alias(name) for name, end in (("before", -1), ("after", 0))}
-    return rows.join(buckets, [ID, "_b"]).select(*[c for c in rows.columns if c not in (*WRITES, "_b")], *states.values())
+    # Both sides lie by app and bucket, and the windows need that order as well.
+    return rows.join(buckets.hint("merge"), [ID, "_b"]).select(*[c for c in rows.columns if c not in (*WRITES, "_b")], *states.values())
 
 
-def _moments(updates: DataFrame) -> DataFrame:
-    """The writes of each app's valid updates, those of one moment taken together."""
-    return merge_state(updates, by=(ID, "observed_at")).withColumnRenamed("observed_at", "at")
+def _moments(updates: DataFrame, micros: int) -> DataFrame:
+    """The writes of each app's valid updates, those of one moment taken together.
+
+    The feed is shuffled once, by app and bucket, which also serves the aggregations
+    and windows that follow."""
+    rows = updates.withColumn("_b", _bucket("observed_at", micros)).repartition(ID, "_b")
+    return merge_state(rows, by=(ID, "_b", "observed_at")).withColumnRenamed("observed_at", "at")
 
 
 def state_changes(start: DataFrame, updates: DataFrame, bucket_micros: int = MICROS_PER_DAY) -> DataFrame:
@@ -77,7 +81,7 @@ def state_changes(start: DataFrame, updates: DataFrame, bucket_micros: int = MIC
     that updates report (null while the app is absent). Text is compared exactly.
     Repeated and late rows of the feed change nothing.
     """
-    return _carried(_moments(updates), start, bucket_micros).where(~F.col("before").eqNullSafe(F.col("after")))
+    return _carried(_moments(updates, bucket_micros), start).where(~F.col("before").eqNullSafe(F.col("after")))
 
 
 def versions(catalog: DataFrame, updates: DataFrame, bucket_micros: int = MICROS_PER_DAY) -> DataFrame:
@@ -143,10 +147,10 @@ def states_at(catalog: DataFrame, updates: DataFrame, requests: DataFrame, bucke
     whenever they arrived. Only the updates of requested apps are read.
     """
     asked = requests.select(ID).distinct()
-    moments = _moments(updates.join(asked, ID, "left_semi"))
+    moments = _moments(updates.join(asked, ID, "left_semi"), bucket_micros)
     both = moments.select("*", F.lit(None).cast(requests.schema).alias("_request")).unionByName(
-        requests.select(ID, "at", F.struct(*requests.columns).alias("_request")), allowMissingColumns=True)
-    found = _carried(both, start_rows(catalog), bucket_micros).where("_request is not null")
+        requests.select(ID, "at", _bucket("at", bucket_micros).alias("_b"), F.struct(*requests.columns).alias("_request")), allowMissingColumns=True)
+    found = _carried(both, start_rows(catalog)).where("_request is not null")
     return found.select("_request.*", F.col("after").alias("state"))
 
 

@@ -208,12 +208,19 @@ def fit_lloyd(df: DataFrame, features: Sequence[str] = FEATURES, k: int = 4,
     return fit_lloyd_many(df, features, [k], iterations, id_col)[k]
 
 
+def _labelled(vectors: DataFrame, models: dict[int, LloydModel]) -> tuple[DataFrame, dict[int, Column]]:
+    """The vectors with their cluster in each run, so that it is computed once a run."""
+    names = {k: f"_c{k}" for k in models}
+    return vectors.withColumns({names[k]: m.predict() for k, m in models.items()}), {k: F.col(n) for k, n in names.items()}
+
+
 def sweep_costs(df: DataFrame, features: Sequence[str], ks: Sequence[int], iterations: int) -> DataFrame:
     """Per k: how many centres its clustering has and its total cost, the sum of
     squared distances from all rows to their centres (0 without rows)."""
     vectors = _stored_vectors(df, features)
     models = _fit_vectors(vectors, features, ks, iterations)
-    costs = vectors.agg(*[F.sum(F.col("_w") * m.squared_distance(m.predict())).alias(str(k)) for k, m in models.items()]).first()
+    vectors, label = _labelled(vectors, models)
+    costs = vectors.agg(*[F.sum(F.col("_w") * m.squared_distance(label[k])).alias(str(k)) for k, m in models.items()]).first()
     return df.sparkSession.createDataFrame(
         [(k, len(m.centres), costs[str(k)] or 0.0) for k, m in models.items()], "k int, clusters int, cost double")
 
@@ -239,7 +246,7 @@ def silhouettes(df: DataFrame, features: Sequence[str], ks: Sequence[int], itera
     """
     vectors = _stored_vectors(df, features)
     models = _fit_vectors(vectors, features, ks, iterations)
-    label = {k: nearest(m.features, m.centres) for k, m in models.items() if m.centres}
+    vectors, label = _labelled(vectors, {k: m for k, m in models.items() if m.centres})
     sizes: dict[int, dict[int, int]] = {k: {} for k in models}
     means = {k: list(m.centres) for k, m in models.items()}
     scores = {}
