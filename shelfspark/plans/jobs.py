@@ -564,8 +564,8 @@ def hover_bad_selections(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stream_work(spark: SparkSession, job: str, folder: str, state: DataFrame) -> str:
     # The state layout is part of the folder key: a stream whose state changes
-    # shape starts a fresh checkpoint instead of failing on an old one.
-    return work_folder(spark, job, folder, state.schema.simpleString())
+    # shape or whose tables change their layout starts afresh instead of failing on old ones.
+    return work_folder(spark, job, folder, state.schema.simpleString(), "in parts")
 
 
 def catalog_updates_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -576,7 +576,7 @@ def catalog_updates_stream(spark: SparkSession, folder: str, files_per_batch: in
         spark, _apps(spark, folder), stream_path(folder, "app_updates"), feed.schema,
         f"{work}/out", f"{work}/checkpoint", files_per_batch=files_per_batch,
     )
-    return spark.read.parquet(f"{work}/out/catalog")
+    return streaming.merged_catalog(spark, f"{work}/out")
 
 
 def stream_release_trend(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -597,7 +597,7 @@ def stream_daily_update_counts(spark: SparkSession, folder: str, files_per_batch
         spark, stream_path(folder, "app_updates"), feed.schema, f"{work}/out", f"{work}/checkpoint",
         files_per_batch=files_per_batch,
     )
-    return spark.read.parquet(f"{work}/out/daily")
+    return spark.read.parquet(f"{work}/out/daily").select(ID, "day", "updates", "last_observed_at")
 
 
 def stream_hover_drilldown(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

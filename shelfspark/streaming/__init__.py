@@ -5,6 +5,7 @@ from shelfspark.streaming.jobs import (
     hover_drilldown_stream,
     hover_visits_stream,
     merge_updates_stream,
+    merged_catalog,
 )
 
-__all__ = ["daily_update_counts_stream", "hover_drilldown_stream", "hover_visits_stream", "merge_updates_stream"]
+__all__ = ["daily_update_counts_stream", "hover_drilldown_stream", "hover_visits_stream", "merge_updates_stream", "merged_catalog"]

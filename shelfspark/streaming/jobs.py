@@ -5,11 +5,11 @@
   that state in its checkpointed state store, so a restart resumes at the
   last committed batch; because the state is a maximum, a replayed or
   redelivered row changes nothing and a late row takes its observed place.
-  After every batch the merged catalog (and, optionally, the yearly trend) is
-  rewritten from the deduplicated starting catalog and the state.
+  Apps lie in a fixed number of parts by a hash of their id, and a batch only
+  rewrites the parts of the apps that it touches.
 * `daily_update_counts_stream` drops redelivered update_ids (stateful, no
   watermark, so no row is ever dropped for lateness) and keeps per-(app, day)
-  counts in the state store.
+  counts in the state store. A batch only rewrites the days that it touches.
 * `hover_drilldown_stream` builds the catalog's point table and row texts once,
   answers each micro-batch of requests against them, and writes the answers
   to a folder per batch id, so a replayed batch overwrites its own answers
@@ -54,45 +54,84 @@ def _source(spark: SparkSession, path: str, schema, files_per_batch: int | None)
     return reader.parquet(path)
 
 
+def _write_parts(rows: DataFrame, path: str, part: str, keep_others: bool = True) -> None:
+    """Replace the parts (values of column `part`) that rows lie in; others stay or go."""
+    mode = "dynamic" if keep_others else "static"
+    rows.hint("rebalance", part).write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(part).parquet(path)
+
+
+def _put(changed: DataFrame, path: str, keys: list[str], part: str) -> list:
+    """Put rows into a table in place of those with equal keys; returns the parts touched.
+
+    Putting the same rows again changes nothing, so a batch can be repeated.
+    """
+    touched = [r[0] for r in changed.select(part).distinct().collect()]
+    try:
+        old = changed.sparkSession.read.schema(changed.schema).parquet(path).where(F.col(part).isin(touched))
+        changed = old.join(changed, keys, "left_anti").unionByName(changed)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    _write_parts(changed, path, part)
+    return touched
+
+
+def _written(batch: DataFrame, path: str) -> DataFrame:
+    # A batch has several readers, but its state may only be updated once.
+    batch.write.mode("overwrite").parquet(path)
+    return batch.sparkSession.read.schema(batch.schema).parquet(path)
+
+
 def merge_updates_stream(spark: SparkSession, catalog: DataFrame, updates_path: str, updates_schema,
                          out: str, checkpoint: str, with_trend: bool = False,
                          files_per_batch: int | None = None, available_now: bool = True,
-                         processing_time: str | None = None):
-    """Keep `<out>/catalog` (and `<out>/trend`) current while the feed streams in.
-
-    Every start writes the deduplicated catalog to `<out>/base` and every batch
-    the full merge state to `<out>/state`; the merged catalog comes from both.
-    It is also published at the start, so a changed catalog shows even when no
-    new feed file arrives.
+                         processing_time: str | None = None, parts: int = 64):
+    """Keep the merged catalog (and `<out>/trend`) current while the feed streams in.
+
+    `merged_catalog` reads it. Every start writes the deduplicated catalog to
+    `<out>/base` and publishes it with what is known of the feed, so a changed
+    catalog shows even when no new feed file arrives. Then each batch puts the
+    merge state of its apps into `<out>/state` and rewrites only their parts of
+    `<out>/catalog`. `parts` can't change while `out` is in use.
     """
-    base_path = f"{out}/base"
-    dedupe(catalog).select(ID, *UPDATE_FIELDS).write.mode("overwrite").parquet(base_path)
-    base = spark.read.parquet(base_path)
-    state = merge_state(_source(spark, updates_path, updates_schema, files_per_batch))
-
-    def publish(known: DataFrame) -> None:
-        apply_state(base, known).write.mode("overwrite").parquet(f"{out}/catalog")
+    part = F.pmod(F.xxhash64(ID), F.lit(parts)).cast("int").alias("part")
+    base = dedupe(catalog).select(ID, *UPDATE_FIELDS, part)
+    _write_parts(base, f"{out}/base", "part", keep_others=False)
+    base = spark.read.schema(base.schema).parquet(f"{out}/base")
+    state = merge_state(_source(spark, updates_path, updates_schema, files_per_batch)).select("*", part)
+
+    def publish(known: DataFrame, rows: DataFrame, keep_others: bool) -> None:
+        # Removed apps stay as rows, so that a part never loses its last one and keeps an old file.
+        current = apply_state(rows, known.drop("part"), keep_removed=True)
+        _write_parts(current.drop("_before").select("*", part), f"{out}/catalog", "part", keep_others)
         if with_trend:
-            current = spark.read.parquet(f"{out}/catalog")
-            release_trend(current).write.mode("overwrite").parquet(f"{out}/trend")
+            release_trend(merged_catalog(spark, out)).write.mode("overwrite").parquet(f"{out}/trend")
 
     def keep(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/state")
-        publish(spark.read.parquet(f"{out}/state"))
+        touched = F.col("part").isin(_put(_written(batch, f"{out}/batch"), f"{out}/state", [ID], "part"))
+        publish(spark.read.schema(state.schema).parquet(f"{out}/state").where(touched), base.where(touched), True)
 
     try:
-        known = spark.read.parquet(f"{out}/state")
-    except AnalysisException:  # the first start, or one stopped while writing, which is repeated below
+        known = spark.read.schema(state.schema).parquet(f"{out}/state")
+    except AnalysisException as error:  # the first start
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         known = spark.createDataFrame([], state.schema)
-    publish(known)
-    writer = state.writeStream.outputMode("complete").foreachBatch(keep)
+    publish(known, base, False)
+    writer = state.writeStream.outputMode("update").foreachBatch(keep)
     return _run(writer, checkpoint, available_now, processing_time)
 
 
+def merged_catalog(spark: SparkSession, out: str) -> DataFrame:
+    """The catalog that `merge_updates_stream` keeps under `out`: one row per app still present."""
+    return spark.read.parquet(f"{out}/catalog").where("_present").drop("_present", "part")
+
+
 def daily_update_counts_stream(spark: SparkSession, updates_path: str, updates_schema, out: str,
                                checkpoint: str, files_per_batch: int | None = None,
                                available_now: bool = True, processing_time: str | None = None):
-    """Keep `<out>/daily` = distinct updates and last observation per (app, UTC day)."""
+    """Keep `<out>/daily` = distinct updates and last observation per (app, UTC day),
+    one folder per day."""
     feed = _source(spark, updates_path, updates_schema, files_per_batch)
     counts = (
         feed.dropDuplicates(["update_id"])
@@ -101,9 +140,9 @@ def daily_update_counts_stream(spark: SparkSession, updates_path: str, updates_s
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/daily")
+        _put(_written(batch, f"{out}/batch"), f"{out}/daily", [ID, "day"], "day")
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = counts.writeStream.outputMode("update").foreachBatch(publish)
     return _run(writer, checkpoint, available_now, processing_time)
 
 

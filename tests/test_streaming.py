@@ -50,7 +50,7 @@ def test_merge_stream_with_restart_equals_batch(spark, data_dir, scratch):
     streaming.merge_updates_stream(spark, apps, feed_dir, schema, out, ckpt, with_trend=True, files_per_batch=2)
     feed = spark.read.parquet(f"{folder}/app_updates.parquet")
     batch = updates.apply_updates(apps, feed)
-    ok, msg = rows_match(spark.read.parquet(f"{out}/catalog").collect(), batch.collect())
+    ok, msg = rows_match(streaming.merged_catalog(spark, out).collect(), batch.collect())
     assert ok, msg
     ok, msg = rows_match(spark.read.parquet(f"{out}/trend").collect(), release_trend(batch).collect())
     assert ok, msg
@@ -70,7 +70,7 @@ def test_daily_counts_stream_with_restart_equals_batch(spark, data_dir, scratch)
     feed = spark.read.parquet(f"{folder}/app_updates.parquet")
     expected = feed.groupBy("appID", utc_day("observed_at").alias("day")).agg(
         F.countDistinct("update_id").alias("updates"), F.max("observed_at").alias("last_observed_at"))
-    ok, msg = rows_match(spark.read.parquet(f"{out}/daily").collect(), expected.collect())
+    ok, msg = rows_match(spark.read.parquet(f"{out}/daily").select(*expected.columns).collect(), expected.collect())
     assert ok, msg
 
 
@@ -104,10 +104,40 @@ def test_merge_stream_shows_a_changed_catalog_without_new_feed_files(spark, data
     schema, files = _split(spark, f"{folder}/app_updates.parquet", f"{scratch}/parts", 1)
     _stage(files, f"{scratch}/feed", 1)
     feed = spark.read.parquet(f"{folder}/app_updates.parquet")
-    for catalog in (apps.where("appID % 20 = 0"), apps):
+    for catalog in (apps.where("appID % 20 = 0"), apps, apps.limit(3)):
         streaming.merge_updates_stream(spark, catalog, f"{scratch}/feed", schema, f"{scratch}/out", f"{scratch}/ckpt", with_trend=True)
         expected = updates.apply_updates(catalog, feed)
-        ok, msg = rows_match(spark.read.parquet(f"{scratch}/out/catalog").collect(), expected.collect())
+        ok, msg = rows_match(streaming.merged_catalog(spark, f"{scratch}/out").collect(), expected.collect())
         assert ok, msg
         ok, msg = rows_match(spark.read.parquet(f"{scratch}/out/trend").collect(), release_trend(expected).collect())
         assert ok, msg
+
+
+def _files(folder):
+    """Data files below a folder with their times, by part."""
+    found = {}
+    for path, _, names in os.walk(folder):
+        for name in (n for n in names if n.endswith(".parquet")):
+            found.setdefault(os.path.basename(path), set()).add((name, os.path.getmtime(os.path.join(path, name))))
+    return found
+
+
+def test_a_batch_rewrites_only_its_own_parts(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    apps, feed = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("apps", "app_updates"))
+    one = apps.select("appID").first()[0]
+    feed.where(f"appID = {one}").limit(1).unionByName(feed.where(f"appID != {one}").limit(50)).coalesce(1).write.parquet(f"{scratch}/feed")
+    seen = []
+
+    def run():
+        streaming.merge_updates_stream(spark, apps, f"{scratch}/feed", feed.schema, f"{scratch}/out", f"{scratch}/ckpt")
+        streaming.daily_update_counts_stream(spark, f"{scratch}/feed", feed.schema, f"{scratch}/days", f"{scratch}/ckpt2")
+        seen.append((_files(f"{scratch}/out/state"), _files(f"{scratch}/days/daily")))
+
+    run()
+    # A delete of one app, made up for the test.
+    late = feed.limit(1).selectExpr(*[{"appID": f"{one}L appID", "op": "'delete' op", "update_id": "-1L update_id"}.get(c, c) for c in feed.columns])
+    late.write.mode("append").parquet(f"{scratch}/feed")
+    run()
+    for before, after in zip(*seen):
+        assert sum(before.get(part) != files for part, files in after.items()) == 1 and set(before) <= set(after)
