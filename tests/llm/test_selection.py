@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 from samples import documents, odd_texts, prose, with_null_row
@@ -51,8 +53,29 @@ def test_languages_without_reference_pass_on_the_base_rules(spark):
     assert [r.kept for r in rows] == [True, True, True, True, True, False]
 
 
+def test_languages_are_learned_from_the_documents(spark):
+    """Invented words in Arabic letters: half are common ones, except in the junk."""
+    pick, letters = random.Random(9), [chr(0x628 + i) for i in range(20)]
+    word = lambda: "".join(pick.choice(letters) for _ in range(5))
+    common = [word()[:2] for _ in range(12)]
+    clean = [" ".join(pick.choice(common) if pick.random() < 0.5 else word() for _ in range(150 + i)) for i in range(40)]
+    junk = [" ".join(word() for _ in range(200)) for _ in range(2)]
+    mixed = documents(spark, clean + junk, langs=("ar",)).unionByName(documents(spark, clean[:3] + junk, langs=(None,)).withColumn("doc_id", F.col("doc_id") + 100))
+    assert set(common) <= set(divergence.common_words(mixed)["ar"])
+    rows = divergence.judge_divergence(mixed).orderBy("doc_id").collect()
+    assert [r.kept for r in rows] == [True] * 40 + [False] * 2 + [True] * 3 + [False] * 2
+    # With fewer documents than a language needs, only the base rules apply.
+    assert all(r.kept for r in divergence.judge_divergence(mixed, min_documents=50).collect())
+
+
+def test_rules_of_odd_texts(spark):
+    docs = with_null_row(documents(spark, odd_texts()))
+    rows = divergence.judge_divergence(docs).collect()
+    assert len(rows) == docs.count() and {r.n_words for r in rows if r.kept} <= {200, 30_000}
+
+
 def test_rules_use_no_python(spark):
-    plan = divergence.text_profile(documents(spark, ["a"]))._jdf.queryExecution().executedPlan().toString()
+    plan = divergence.text_profile(documents(spark, ["a"]), {"en": ["a"]})._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
 
 
