@@ -4,9 +4,11 @@ Counting runs over blocks of documents. Each block sends its distinct words and
 bigrams, with their counts, to shards by hash, so a frequent word costs one
 entry a block. A shard adds up exact word counts, which go back to the blocks
 that asked, and writes its bigrams into its segment of the filter: a bigram with
-count c is stored as levels 1 to 1 + log2(c). The segments are broadcast in groups
-of bounded size. A scoring pass probes the levels of every bigram of a text
-until one is missing, which gives its quantised count.
+count c is stored as levels 1 to 1 + log2(c). Probing the levels of a bigram until
+one is missing gives its quantised count. Where the filter is sure to be small, it is
+broadcast and the scoring pass probes it. Otherwise each shard probes its own segment
+for the blocks and the levels go back with the word counts, so the texts are read
+twice however large the filter is. Both ways give the same scores.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.llm.common import as_bytes, by_shard, hash_words, stored
+from shelfspark.llm.common import as_bytes, by_shard, hash_words, stored, word_count
 
 BLOCK_BYTES = 4_000_000
 SHARD_BYTES = 8_000_000
@@ -58,17 +60,20 @@ def _positions(bigrams: np.ndarray, level: int, bits: int | np.ndarray) -> Itera
         yield (first + np.uint64(k) * second) % np.asarray(bits, np.uint64)
 
 
-def _count_block(shards: int):
-    """Distinct words and training bigrams of one block, by shard."""
+def _count_block(shards: int, small: bool):
+    """Distinct words and bigrams of one block, by shard, with their counts in
+    training texts. With a small filter, bigrams outside those texts stay here."""
     def count(key: tuple, block: pa.Table) -> pa.Table:
         tokens, counts = _tokens(block["text"])
         training = np.repeat(block["training"].to_numpy(zero_copy_only=False), counts)
         words, place = np.unique(tokens, return_inverse=True)
         times = np.bincount(place, training, len(words)).astype(np.uint32)
-        bigrams, repeats = np.unique(_bigrams(tokens)[training], return_counts=True)
+        sent = training | (not small)
+        bigrams, place = np.unique(_bigrams(tokens)[sent], return_inverse=True)
+        repeats = np.bincount(place, training[sent], len(bigrams)).astype(np.uint32)
         of_word, of_bigram, none = by_shard(words, shards), by_shard(bigrams, shards), np.zeros(0, np.int64)
         parts = [(key[0].as_py(), s, words[m := of_word.get(s, none)].tobytes(), times[m].tobytes(),
-                  bigrams[n := of_bigram.get(s, none)].tobytes(), repeats[n].astype(np.uint32).tobytes()) for s in of_word.keys() | of_bigram.keys()]
+                  bigrams[n := of_bigram.get(s, none)].tobytes(), repeats[n].tobytes()) for s in of_word.keys() | of_bigram.keys()]
         return pa.Table.from_arrays([pa.array(x, t) for x, t in zip(zip(*parts), [pa.int64(), pa.int64()] + 4 * [pa.binary()])],
                                     ["block", "shard", "words", "times", "bigrams", "repeats"])
     return count
@@ -80,25 +85,37 @@ def _summed(keys: list[bytes], values: list[bytes]) -> tuple[np.ndarray, np.ndar
     return distinct, place, np.bincount(place, np.frombuffer(b"".join(values), np.uint32), len(distinct)).astype(np.int64)
 
 
-def _count_shard(key: tuple, parts: pa.Table) -> pa.Table:
-    """Answers to the blocks (count of each word asked for), and with block -1
-    the shard's filter segment, its number of tokens and of distinct words."""
-    asked = parts["words"].to_pylist()
-    words, place, counts = _summed(asked, parts["times"].to_pylist())
-    answers = np.split(counts[place], np.cumsum([len(w) // 8 for w in asked])[:-1])
-    bigrams, _, repeats = _summed(parts["bigrams"].to_pylist(), parts["repeats"].to_pylist())
-    levels = np.minimum(1 + np.log2(np.maximum(repeats, 1)).astype(np.int64), MAX_LEVEL)
-    bits = (int(levels.sum()) * BITS + 1024) // 8 * 8
-    segment = np.zeros(bits, bool)
-    for level in range(1, int(levels.max(initial=0)) + 1):
-        for at in _positions(bigrams[levels >= level], level, bits):
-            segment[at] = True
-    shard = key[0].as_py()
-    return pa.table({
-        "block": pa.array([*parts["block"].to_pylist(), -1], pa.int64()), "shard": pa.array([shard] * (len(asked) + 1), pa.int64()),
-        "data": pa.array([*(a.tobytes() for a in answers), np.packbits(segment).tobytes()], pa.binary()),
-        "tokens": pa.array([*(None for _ in asked), int(counts.sum())], pa.int64()),
-        "distinct": pa.array([*(None for _ in asked), int((counts > 0).sum())], pa.int64())})
+def _count_shard(small: bool):
+    """Answers to the blocks (count of each word and, unless the filter is small,
+    level of each bigram asked for), and with block -1 the shard's number of tokens
+    and of distinct words and its segment of a small filter."""
+    def count(key: tuple, parts: pa.Table) -> pa.Table:
+        asked, pairs = parts["words"].to_pylist(), parts["bigrams"].to_pylist()
+        words, place, counts = _summed(asked, parts["times"].to_pylist())
+        answers = _split(counts[place], asked)
+        bigrams, place, repeats = _summed(pairs, parts["repeats"].to_pylist())
+        levels = np.where(repeats > 0, np.minimum(1 + np.log2(np.maximum(repeats, 1)).astype(np.int64), MAX_LEVEL), 0)
+        bits = (int(levels.sum()) * BITS + 1024) // 8 * 8
+        segment = np.zeros(bits, bool)
+        for level in range(1, int(levels.max(initial=0)) + 1):
+            for at in _positions(bigrams[levels >= level], level, bits):
+                segment[at] = True
+        segment = np.packbits(segment)
+        probed = [None] * len(asked)
+        if not small:
+            found = _levels(bigrams, np.zeros(len(bigrams), np.int64), np.array([bits]), np.zeros(1, np.int64), segment)
+            probed = _split(found.astype(np.uint8)[place], pairs)
+        return pa.table({
+            "block": pa.array([*parts["block"].to_pylist(), -1], pa.int64()), "shard": pa.array([key[0].as_py()] * (len(asked) + 1), pa.int64()),
+            "data": pa.array([*answers, segment.tobytes() if small else None], pa.binary()), "levels": pa.array([*probed, None], pa.binary()),
+            "tokens": pa.array([*(None for _ in asked), int(counts.sum())], pa.int64()),
+            "distinct": pa.array([*(None for _ in asked), int((counts > 0).sum())], pa.int64())})
+    return count
+
+
+def _split(values: np.ndarray, asked: list[bytes]) -> list[bytes]:
+    """The values cut into one piece for each list of hashes."""
+    return [v.tobytes() for v in np.split(values, np.cumsum([len(a) // 8 for a in asked])[:-1])]
 
 
 def _levels(bigrams: np.ndarray, shard: np.ndarray, bits: np.ndarray, start: np.ndarray, data: np.ndarray) -> np.ndarray:
@@ -125,54 +142,32 @@ def score_texts(docs: DataFrame, context_share: float = 0.3, max_broadcast: int
     n_known (tokens seen in training), train_tokens, base_score (log10
     probability under additively smoothed word counts, exact) and score (bigram
     probability from the filter, mixed with the former; `context_share` is the
-    bigram's weight). Filter segments are broadcast in groups of at most
-    `max_broadcast` bytes, or one segment, with a pass over the texts for each.
-    Every row of `docs` gives one row, also if ids repeat or are null.
+    bigram's weight). The filter is broadcast if the number of tokens shows that it
+    takes at most `max_broadcast` bytes; a larger one stays in its segments. Every
+    row of `docs` gives one row, also if ids repeat or are null.
     """
-    text = as_bytes(F.col("text"))
-    rows = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("key"), F.coalesce("training", F.lit(False)).alias("training"))
-    size = rows.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
-    blocks, shards = size // BLOCK_BYTES + 1, size // SHARD_BYTES + 1
+    rows = docs.select("doc_id", as_bytes(F.col("text")).alias("text"), F.coalesce("training", F.lit(False)).alias("training"))
+    size, tokens = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64), F.sum(word_count(F.col("text")) + 1)).first()
+    blocks, shards = (size or 0) // BLOCK_BYTES + 1, (size or 0) // SHARD_BYTES + 1
+    # A bigram seen c times takes at most c entries. Each segment is up to 128 bytes longer.
+    small = (tokens or 0) * BITS // 8 + 128 * shards <= max_broadcast
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(blocks)))
     parts = rows.groupBy("block").applyInArrow(
-        _count_block(shards), "block long, shard long, words binary, times binary, bigrams binary, repeats binary")
+        _count_block(shards, small), "block long, shard long, words binary, times binary, bigrams binary, repeats binary")
     counted = stored(parts.groupBy("shard").applyInArrow(
-        _count_shard, "block long, shard long, data binary, tokens long, distinct long"))
-    sizes = sorted(counted.where("block = -1").select("shard", F.octet_length("data"), "tokens", "distinct").collect())
-    total, distinct = sum(r[2] for r in sizes), sum(r[3] for r in sizes)
-
-    groups: list[list[int]] = [[]]
-    held = 0
-    for shard, length, *_ in sizes:
-        if groups[-1] and held + length > max_broadcast:
-            groups.append([])
-            held = 0
-        groups[-1].append(shard)
-        held += length
-
-    answers = counted.where("block >= 0").select("block", "shard", "data")
-    passes = []
-    for group in groups:
-        segments = counted.where((F.col("block") == -1) & F.col("shard").isin(group)).select("shard", "data")
-        shared = docs.sparkSession.sparkContext.broadcast(_joined(segments, shards))
-        passes.append(rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-            _score_block(shared, shards, total, distinct, context_share),
-            "doc_id long, key long, n_tokens long, n_known long, base_score double, score double"))
-    scored = passes[0]
-    if len(passes) > 1:
-        for more in passes[1:]:
-            scored = scored.unionByName(more)
-        # Rows equal in id and text have equal scores: they are merged as one and then repeated.
-        copies = (F.count("*") / len(passes)).cast("int")
-        scored = scored.groupBy("doc_id", "key", "n_tokens", "n_known").agg(
-            F.first("base_score").alias("base_score"), (F.sum("score") / copies).alias("score"), copies.alias("copies"))
-        scored = scored.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).drop("copies", "_copy")
-    return scored.drop("key").withColumn("train_tokens", F.lit(total).cast("long"))
+        _count_shard(small), "block long, shard long, data binary, levels binary, tokens long, distinct long"))
+    total, distinct = (n or 0 for n in counted.agg(F.sum("tokens"), F.sum("distinct")).first())
+    segments = counted.where("block = -1").select("shard", "data")
+    shared = docs.sparkSession.sparkContext.broadcast(_joined(segments, shards)) if small else None
+    answers = counted.where("block >= 0").select("block", "shard", "data", "levels")
+    scored = rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        _score_block(shared, shards, total, distinct, context_share),
+        "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return scored.withColumn("train_tokens", F.lit(total).cast("long"))
 
 
 def _joined(segments: DataFrame, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The length and start of each shard's segment (0 where it isn't at hand), and
-    all segments in one array."""
+    """The length and start of each shard's segment, and all segments in one array."""
     length, start, data = np.zeros(shards, np.int64), np.zeros(shards, np.int64), bytearray()
     for shard, segment in segments.toLocalIterator():
         length[shard], start[shard] = len(segment), len(data)
@@ -180,10 +175,22 @@ def _joined(segments: DataFrame, shards: int) -> tuple[np.ndarray, np.ndarray, n
     return length, start, np.frombuffer(data, np.uint8)
 
 
+def _shared_levels(bigrams: np.ndarray, shards: int, length: np.ndarray, start: np.ndarray, data: np.ndarray) -> np.ndarray:
+    return _levels(bigrams, (bigrams % np.uint64(shards)).astype(np.int64), length * 8, start, data)
+
+
+def _answered_levels(bigrams: np.ndarray, shards: int, answers: pa.Table) -> np.ndarray:
+    distinct, place = np.unique(bigrams, return_inverse=True)
+    found, of_bigram = np.zeros(len(distinct), np.int64), by_shard(distinct, shards)
+    for shard, levels in zip(answers["shard"].to_pylist(), answers["levels"].to_pylist()):
+        if levels:
+            found[of_bigram[shard]] = np.frombuffer(levels, np.uint8)
+    return found[place]
+
+
 def _score_block(shared, shards: int, total: int, distinct: int, context_share: float):
-    """Score one block; a bigram whose segment is not at hand adds nothing."""
+    """Score one block with the shared filter, or without one by the levels in the answers."""
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        length, start, filter_bytes = shared.value
         tokens, counts = _tokens(block["text"])
         words, place = np.unique(tokens, return_inverse=True)
         times, of_word = np.zeros(len(words), np.int64), by_shard(words, shards)
@@ -191,19 +198,15 @@ def _score_block(shared, shards: int, total: int, distinct: int, context_share:
             if data:
                 times[of_word[shard]] = np.frombuffer(data, np.int64)
         times = times[place]
+        level = _shared_levels(_bigrams(tokens), shards, *shared.value) if shared else _answered_levels(_bigrams(tokens), shards, answers)
         base = (times + 0.1) / (total + 0.1 * (distinct + 1))
         starts = np.cumsum(counts) - counts
         before = np.concatenate([[0], times[:-1]])
         before[starts] = times[np.cumsum(counts) - 1]  # the end token also stands before a text
 
-        bigrams = _bigrams(tokens)
-        shard = (bigrams % np.uint64(shards)).astype(np.int64)
-        here = np.flatnonzero(length[shard])
-        level = _levels(bigrams[here], shard[here], length * 8, start, filter_bytes)
-        given = np.where(level > 0, np.minimum(2.0 ** (level - 1) / np.maximum(before[here], 1), 1.0), 0.0)
-        chance = np.zeros(len(tokens))
-        chance[here] = np.log10((1 - context_share) * base[here] + context_share * given)
+        given = np.where(level > 0, np.minimum(2.0 ** (level - 1) / np.maximum(before, 1), 1.0), 0.0)
+        chance = np.log10((1 - context_share) * base + context_share * given)
         return pa.table({
-            "doc_id": block["doc_id"], "key": block["key"], "n_tokens": counts, "n_known": np.add.reduceat((times > 0).astype(np.int64), starts),
+            "doc_id": block["doc_id"], "n_tokens": counts, "n_known": np.add.reduceat((times > 0).astype(np.int64), starts),
             "base_score": np.add.reduceat(np.log10(base), starts), "score": np.add.reduceat(chance, starts)})
     return score

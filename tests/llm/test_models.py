@@ -26,8 +26,8 @@ def test_word_scores_are_exact_and_bigrams_help(spark):
     tokens = {i: [*(t or "").encode().lower().split(), None] for i, t in enumerate(texts, 1)}
     counts = Counter(w for i, own in tokens.items() if i % 10 for w in own)
     total, distinct = sum(counts.values()), len(counts)
-    for passes in (1, 2):
-        rows = score_texts(docs, max_broadcast=64_000_000 if passes == 1 else 1).collect()
+    for max_broadcast in (64_000_000, 1):
+        rows = score_texts(docs, max_broadcast=max_broadcast).collect()
         assert len(rows) == len(texts)
         for r in rows:
             own = tokens[r.doc_id]
@@ -47,15 +47,15 @@ def test_word_pairs_seen_once_are_known(spark):
     assert scores[2] > scores[3] + 400
 
 
-def test_several_passes_return_every_row(spark, monkeypatch):
+def test_filters_of_any_size_give_equal_scores(spark, monkeypatch):
     monkeypatch.setattr(language_model, "SHARD_BYTES", 50_000)
     docs = documents(spark, [prose(i, 100) for i in range(50)] + odd_texts())
     docs = docs.unionByName(docs.where("doc_id % 3 = 0")).unionByName(docs.withColumn("doc_id", F.lit(None).cast("long")))
-    docs = docs.unionByName(docs.limit(9).withColumn("doc_id", F.lit(1).cast("long"))).withColumn("training", F.col("key") % 10 > 0).localCheckpoint()
-    one, several = (sorted((r.doc_id or 0, r.n_tokens, r.n_known, round(r.score, 6)) for r in score_texts(docs, max_broadcast=size).collect())
+    docs = docs.unionByName(docs.where("doc_id < 10").withColumn("doc_id", F.lit(1).cast("long"))).withColumn("training", F.col("key") % 10 > 0)
+    shared, kept = (sorted((r.doc_id or 0, r.n_tokens, r.n_known, round(r.score, 6)) for r in score_texts(docs, max_broadcast=size).collect())
                     for size in (64_000_000, 1))
-    assert len(one) == len(several) == docs.count()
-    assert all(a[:3] == b[:3] and a[3] == pytest.approx(b[3], abs=1e-5) for a, b in zip(one, several))
+    assert len(shared) == len(kept) == docs.count()
+    assert all(a[:3] == b[:3] and a[3] == pytest.approx(b[3], abs=1e-5) for a, b in zip(shared, kept))
 
 
 def test_neighbours_agree_with_all_pairs(spark):
