@@ -80,7 +80,7 @@ def source_thresholds(docs: DataFrame, size: Column, weights: Sequence[float] =
         boundary.select("key", F.shiftleft("bucket", LEVEL_BITS).alias("cut"), F.col("rest").alias("off")))
     nearest = cuts.groupBy("key").agg(F.min(F.struct("off", "cut")).alias("best")).select("key", "best.cut")
     return stored(targets.join(nearest, "key", "left").select(
-        "key", "source_size", "target", "copies", F.coalesce("cut", F.lit(0)).alias("cut")))
+        "key", "source_size", "target", "copies", F.when(F.col("rest") > 0, F.col("cut")).otherwise(0).alias("cut")))
 
 
 def with_copies(docs: DataFrame, size: Column, seed: int = 10, **options) -> DataFrame:

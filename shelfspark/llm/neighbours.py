@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.llm.common import stored
+from shelfspark.llm.common import small_side, stored
 
 CELL, LEAF, QUERY_BLOCK = 4096, 128, 2048
 SAMPLE = 20_000
@@ -117,6 +117,7 @@ class ProjectionIndex:
     """Vectors in cells of a kd-tree over their projections."""
 
     cells: DataFrame
+    parts: DataFrame
     directions: np.ndarray
     splits: list[tuple]
     low: np.ndarray = field(repr=False)
@@ -125,20 +126,17 @@ class ProjectionIndex:
     limit: float
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
-        """(query_id, rank, vec_id, score): the k nearest of each query (vec_id, vector)."""
-        placed = _placed(_usable(queries, self.directions.shape[1]), self.directions, self.splits)
-        placed = stored(placed.toDF("query_id", "query", "at", "home"))
-        blocks = placed.count() // QUERY_BLOCK + 1
-        block = F.pmod(F.xxhash64("query_id"), F.lit(blocks)).alias("block")
-        cells = self.cells.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
-
-        def visit(visits: DataFrame) -> DataFrame:
-            return cells.groupBy("cell", "block").cogroup(visits.groupBy("visited", "block")).applyInArrow(
-                _search(k, self.limit), "query_id long, vec_id long, score double")
-
-        near = stored(visit(placed.select("query_id", "query", "at", F.col("home").alias("visited"), block, F.lit(-1.0).alias("bound"))))
+        """(query_id, rank, vec_id, score): the k nearest of each query (vec_id, vector).
+
+        A query's own id is never its neighbour. Of queries that share an id, the one
+        with the smallest vector counts.
+        """
+        usable = _one_an_id(_usable(queries.select("vec_id", "vector"), self.directions.shape[1]))
+        placed = stored(_placed(usable, self.directions, self.splits).toDF("query_id", "query", "at", "home"))
+        near = stored(self._visit(placed.select("query_id", "query", "at", F.col("home").alias("cell"), F.lit(-1.0).alias("bound")), k))
         # With fewer than k neighbours in the own cell, nothing can be ruled out yet.
-        bounds = near.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).otherwise(-1.0).alias("bound"))
+        found = F.sort_array(F.collect_list("score"), asc=False)
+        bounds = near.groupBy("query_id").agg(F.coalesce(F.get(found, F.lit(k - 1)), F.lit(-1.0)).alias("bound"))
         low, high, numbers, limit = self.low, self.high, self.numbers, self.limit
 
         def others(points: pa.Array, bound: pa.Array, own: pa.Array) -> pa.Array:
@@ -147,11 +145,30 @@ class ProjectionIndex:
                              for a, b, o in zip(away, bound.to_pylist(), own.to_pylist())], pa.list_(pa.int64()))
 
         more = placed.join(bounds, "query_id", "left").withColumn("bound", F.coalesce("bound", F.lit(-1.0)))
-        more = more.withColumn("visited", F.explode(F.arrow_udf(others, "array<long>")("at", "bound", "home")))
-        every = near.unionByName(visit(more.select("query_id", "query", "at", "visited", block, "bound")))
+        more = stored(more.withColumn("cells", F.arrow_udf(others, "array<long>")("at", "bound", "home")))
+        every = near.unionByName(self._visit(more.select("query_id", "query", "at", F.explode("cells").alias("cell"), "bound"), k))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return every.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
+    def _visit(self, visits: DataFrame, k: int) -> DataFrame:
+        """Search the cell of each visit. A cell is copied once for each QUERY_BLOCK of
+        its own visits, and not at all without any."""
+        blocks = visits.groupBy("cell").agg(F.ceil(F.count("*") / QUERY_BLOCK).alias("blocks"))
+        groups = small_side(stored(blocks.join(self.parts, "cell")))
+        key = ["cell", "part", "block"]
+        cells = self.cells.join(groups, "cell").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts")).withColumn("block", _up_to("blocks"))
+        visits = visits.join(groups, "cell").withColumn("block", F.pmod(F.xxhash64("query_id"), "blocks")).withColumn("part", _up_to("parts"))
+        return cells.groupBy(*key).cogroup(visits.groupBy(*key)).applyInArrow(_search(k, self.limit), "query_id long, vec_id long, score double")
+
+
+def _up_to(n: str) -> Column:
+    """A row for each number from 0 to n - 1."""
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+
+
+def _one_an_id(vectors: DataFrame) -> DataFrame:
+    return vectors.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+
 
 def _usable(vectors: DataFrame, dimensions: int | Column) -> DataFrame:
     """Vectors with a direction: all components finite and not all zero."""
@@ -174,8 +191,10 @@ def build_index(vectors: DataFrame, k: int = 5, projections: int = 12, z: float
 
     `z` sets the stopping test: the normal score of the chance that a neighbour is
     still found when the test ends the search, 2.3 for 0.99. The cells come from a
-    sample of at most SAMPLE vectors; every vector is indexed. Of equal vectors, the
-    k + 1 with the smallest ids are enough for exact ties. Vectors that are null,
+    sample of at most SAMPLE vectors; every vector is indexed, and a cell that holds
+    more than twice CELL is searched in parts. Of equal vectors, the k + 1 with the
+    smallest ids are enough for exact ties, and of vectors that share an id, the
+    smallest counts. Vectors that are null,
     zero, hold null or non-finite components, or don't have the most frequent
     number of components take no part.
     """
@@ -183,13 +202,14 @@ def build_index(vectors: DataFrame, k: int = 5, projections: int = 12, z: float
     dimensions = size["n"] if size else 1
     usable = _usable(vectors.select("vec_id", F.col("vector").cast("array<double>").alias("vector")), dimensions)
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
-    distinct = stored(usable.withColumn("_copy", copy).where(F.col("_copy") <= k + 1).drop("_copy"))
+    distinct = stored(_one_an_id(usable).withColumn("_copy", copy).where(F.col("_copy") <= k + 1).drop("_copy"))
     directions = np.random.default_rng(seed).standard_normal((projections, dimensions))
     sample = _matrix(distinct.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(SAMPLE).select("vector").toArrow()["vector"])
     points = (sample / np.sqrt((sample * sample).sum(1, keepdims=True))) @ directions.T if len(sample) else np.zeros((0, projections))
     splits = split_tree(points, -(-distinct.count() // CELL))
     cells = stored(_placed(distinct, directions, splits))
+    parts = stored(cells.groupBy("cell").agg(F.ceil(F.count("*") / (2 * CELL)).alias("parts")))
     boxes = cells.groupBy("cell").agg(*[F.array(*[f(F.col("point")[i]) for i in range(projections)]).alias(name)
                                         for f, name in ((F.min, "low"), (F.max, "high"))]).orderBy("cell").collect()
     low, high = (np.array([b[name] for b in boxes]).reshape(-1, projections) for name in ("low", "high"))
-    return ProjectionIndex(cells, directions, splits, low, high, [b["cell"] for b in boxes], chi_square_quantile(projections, z))
+    return ProjectionIndex(cells, parts, directions, splits, low, high, [b["cell"] for b in boxes], chi_square_quantile(projections, z))

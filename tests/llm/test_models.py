@@ -11,7 +11,7 @@ from samples import documents, odd_texts, prose, with_null_row
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from shelfspark.llm import language_model
+from shelfspark.llm import language_model, neighbours
 from shelfspark.llm.language_model import score_texts
 from shelfspark.llm.neighbours import build_index
 from shelfspark.llm.packing import NeighbourIndex, pack_documents
@@ -84,6 +84,20 @@ def test_neighbours_agree_with_all_pairs(spark):
     assert build_index(few.where("false"), 5).search(few.where("false"), 5).count() == 0
 
 
+def test_neighbours_in_many_cells_parts_and_blocks(spark, monkeypatch):
+    """Each cell is copied only for its own visits; the answers are those of one large cell."""
+    pick = np.random.default_rng(3)
+    rows = [(i, pick.standard_normal(8).tolist()) for i in range(900)]
+    table = spark.createDataFrame(rows + rows[:50], "vec_id long, vector array<double>")
+    whole = build_index(table, 5).search(table.where("vec_id % 3 = 0"), 5).collect()
+    for name, value in {"CELL": 20, "QUERY_BLOCK": 16, "SAMPLE": 10}.items():
+        monkeypatch.setattr(neighbours, name, value)
+    index = build_index(table, 5, z=6)
+    assert index.parts.count() > 3 and index.parts.agg(F.max("parts")).first()[0] > 1
+    split = index.search(table.where("vec_id % 3 = 0"), 5).collect()
+    assert len(whole) == 1500 and {(r.query_id, r.rank, r.vec_id) for r in split} == {(r.query_id, r.rank, r.vec_id) for r in whole}
+
+
 def test_tokens_that_many_documents_hold_relate_them():
     docs = [np.array([7, 100 + i] if i % 2 else [8, 100 + i]) for i in range(40)]
     assert sorted(NeighbourIndex(docs).ranked(np.array([7])).tolist()) == list(range(1, 40, 2))

@@ -97,6 +97,12 @@ def test_mix_meets_its_targets(spark, sources):
     assert mixing.mix_sources(sources).columns == sources.columns
 
 
+def test_documents_without_words_are_not_taken_more_often(spark):
+    docs = documents(spark, ["", None, "a b c"] * 40 + ["d " * 4000], sources=("a",)).withColumn("source", F.when(F.col("doc_id") <= 120, "a").otherwise("b"))
+    rows = mixing.with_copies(docs, word_count(F.col("text"))).where("source = 'a'").collect()
+    assert {r.copies for r in rows} == {2}
+
+
 def test_smaller_mix_lies_in_a_larger_one(spark, sources):
     small, large = ({r.doc_id: r.copies for r in mixing.with_copies(sources, word_count(F.col("text")), budget=b).collect()} for b in (0.5, 0.8))
     assert all(small[i] <= large[i] for i in small)
