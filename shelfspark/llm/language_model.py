@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ SHARD_BYTES = 8_000_000
 # Bits and probes an entry: an absent bigram is taken for present once in 250.
 BITS, PROBES = 12, 8
 MAX_LEVEL = 32
+# Bytes of a bigram's hash that are kept inside its shard.
+WIDTH = 5
 END = np.uint64(0x9FB21C651E98DF25)
 FACTORS = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
@@ -52,6 +55,21 @@ def _bigrams(tokens: np.ndarray) -> np.ndarray:
     return _mix(np.concatenate([[END], tokens[:-1]]) * FACTORS[1] + tokens * FACTORS[2])
 
 
+def _within(bigrams: np.ndarray, shards: int) -> np.ndarray:
+    """What tells a bigram from the others in its shard, in WIDTH bytes."""
+    return (bigrams // np.uint64(shards)) & np.uint64(256**WIDTH - 1)
+
+
+def _narrow(hashes: np.ndarray) -> bytes:
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :WIDTH].tobytes()
+
+
+def _widened(hashes: bytes) -> np.ndarray:
+    wide = np.zeros((len(hashes) // WIDTH, 8), np.uint8)
+    wide[:, :WIDTH] = np.frombuffer(hashes, np.uint8).reshape(-1, WIDTH)
+    return wide.view("<u8").ravel()
+
+
 def _positions(bigrams: np.ndarray, level: int, bits: int | np.ndarray) -> Iterator[np.ndarray]:
     """The filter bits that stand for a bigram having reached a level."""
     first = _mix(bigrams + np.uint64(level * int(FACTORS[1]) % 2**64))
@@ -72,15 +90,15 @@ def _count_block(shards: int, small: bool):
         bigrams, place = np.unique(_bigrams(tokens)[sent], return_inverse=True)
         repeats = np.bincount(place, training[sent], len(bigrams)).astype(np.uint32)
         of_word, of_bigram, none = by_shard(words, shards), by_shard(bigrams, shards), np.zeros(0, np.int64)
+        bigrams = _within(bigrams, shards)
         parts = [(key[0].as_py(), s, words[m := of_word.get(s, none)].tobytes(), times[m].tobytes(),
-                  bigrams[n := of_bigram.get(s, none)].tobytes(), repeats[n].tobytes()) for s in of_word.keys() | of_bigram.keys()]
+                  _narrow(bigrams[n := of_bigram.get(s, none)]), repeats[n].tobytes()) for s in of_word.keys() | of_bigram.keys()]
         return pa.Table.from_arrays([pa.array(x, t) for x, t in zip(zip(*parts), [pa.int64(), pa.int64()] + 4 * [pa.binary()])],
                                     ["block", "shard", "words", "times", "bigrams", "repeats"])
     return count
 
 
-def _summed(keys: list[bytes], values: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    every = np.frombuffer(b"".join(keys), np.uint64)
+def _summed(every: np.ndarray, values: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     distinct, place = np.unique(every, return_inverse=True)
     return distinct, place, np.bincount(place, np.frombuffer(b"".join(values), np.uint32), len(distinct)).astype(np.int64)
 
@@ -91,9 +109,9 @@ def _count_shard(small: bool):
     and of distinct words and its segment of a small filter."""
     def count(key: tuple, parts: pa.Table) -> pa.Table:
         asked, pairs = parts["words"].to_pylist(), parts["bigrams"].to_pylist()
-        words, place, counts = _summed(asked, parts["times"].to_pylist())
-        answers = _split(counts[place], asked)
-        bigrams, place, repeats = _summed(pairs, parts["repeats"].to_pylist())
+        words, place, counts = _summed(np.frombuffer(b"".join(asked), np.uint64), parts["times"].to_pylist())
+        answers = _split(counts[place], asked, 8)
+        bigrams, place, repeats = _summed(_widened(b"".join(pairs)), parts["repeats"].to_pylist())
         levels = np.where(repeats > 0, np.minimum(1 + np.log2(np.maximum(repeats, 1)).astype(np.int64), MAX_LEVEL), 0)
         bits = (int(levels.sum()) * BITS + 1024) // 8 * 8
         segment = np.zeros(bits, bool)
@@ -104,7 +122,7 @@ def _count_shard(small: bool):
         probed = [None] * len(asked)
         if not small:
             found = _levels(bigrams, np.zeros(len(bigrams), np.int64), np.array([bits]), np.zeros(1, np.int64), segment)
-            probed = _split(found.astype(np.uint8)[place], pairs)
+            probed = _split(found.astype(np.uint8)[place], pairs, WIDTH)
         return pa.table({
             "block": pa.array([*parts["block"].to_pylist(), -1], pa.int64()), "shard": pa.array([key[0].as_py()] * (len(asked) + 1), pa.int64()),
             "data": pa.array([*answers, segment.tobytes() if small else None], pa.binary()), "levels": pa.array([*probed, None], pa.binary()),
@@ -113,9 +131,9 @@ def _count_shard(small: bool):
     return count
 
 
-def _split(values: np.ndarray, asked: list[bytes]) -> list[bytes]:
-    """The values cut into one piece for each list of hashes."""
-    return [v.tobytes() for v in np.split(values, np.cumsum([len(a) // 8 for a in asked])[:-1])]
+def _split(values: np.ndarray, asked: list[bytes], width: int) -> list[bytes]:
+    """The values cut into one compressed piece for each list of hashes of `width` bytes."""
+    return [zstandard.compress(v.tobytes()) for v in np.split(values, np.cumsum([len(a) // width for a in asked])[:-1])]
 
 
 def _levels(bigrams: np.ndarray, shard: np.ndarray, bits: np.ndarray, start: np.ndarray, data: np.ndarray) -> np.ndarray:
@@ -176,15 +194,14 @@ def _joined(segments: DataFrame, shards: int) -> tuple[np.ndarray, np.ndarray, n
 
 
 def _shared_levels(bigrams: np.ndarray, shards: int, length: np.ndarray, start: np.ndarray, data: np.ndarray) -> np.ndarray:
-    return _levels(bigrams, (bigrams % np.uint64(shards)).astype(np.int64), length * 8, start, data)
+    return _levels(_within(bigrams, shards), (bigrams % np.uint64(shards)).astype(np.int64), length * 8, start, data)
 
 
 def _answered_levels(bigrams: np.ndarray, shards: int, answers: pa.Table) -> np.ndarray:
     distinct, place = np.unique(bigrams, return_inverse=True)
-    found, of_bigram = np.zeros(len(distinct), np.int64), by_shard(distinct, shards)
+    found, of_bigram, none = np.zeros(len(distinct), np.int64), by_shard(distinct, shards), np.zeros(0, np.int64)
     for shard, levels in zip(answers["shard"].to_pylist(), answers["levels"].to_pylist()):
-        if levels:
-            found[of_bigram[shard]] = np.frombuffer(levels, np.uint8)
+        found[of_bigram.get(shard, none)] = np.frombuffer(zstandard.decompress(levels), np.uint8)
     return found[place]
 
 
@@ -193,10 +210,9 @@ def _score_block(shared, shards: int, total: int, distinct: int, context_share:
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, counts = _tokens(block["text"])
         words, place = np.unique(tokens, return_inverse=True)
-        times, of_word = np.zeros(len(words), np.int64), by_shard(words, shards)
+        times, of_word, none = np.zeros(len(words), np.int64), by_shard(words, shards), np.zeros(0, np.int64)
         for shard, data in zip(answers["shard"].to_pylist(), answers["data"].to_pylist()):
-            if data:
-                times[of_word[shard]] = np.frombuffer(data, np.int64)
+            times[of_word.get(shard, none)] = np.frombuffer(zstandard.decompress(data), np.int64)
         times = times[place]
         level = _shared_levels(_bigrams(tokens), shards, *shared.value) if shared else _answered_levels(_bigrams(tokens), shards, answers)
         base = (times + 0.1) / (total + 0.1 * (distinct + 1))
