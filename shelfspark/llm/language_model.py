@@ -28,8 +28,6 @@ SHARD_BYTES = 8_000_000
 # Bits and probes an entry: an absent bigram is taken for present once in 250.
 BITS, PROBES = 12, 8
 MAX_LEVEL = 32
-# Bytes of a bigram's hash that are kept inside its shard.
-WIDTH = 5
 END = np.uint64(0x9FB21C651E98DF25)
 FACTORS = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
@@ -55,19 +53,21 @@ def _bigrams(tokens: np.ndarray) -> np.ndarray:
     return _mix(np.concatenate([[END], tokens[:-1]]) * FACTORS[1] + tokens * FACTORS[2])
 
 
-def _within(bigrams: np.ndarray, shards: int) -> np.ndarray:
-    """What tells a bigram from the others in its shard, in WIDTH bytes."""
-    return (bigrams // np.uint64(shards)) & np.uint64(256**WIDTH - 1)
+def _within(bigrams: np.ndarray) -> np.ndarray:
+    """The 32 bits that tell a bigram from the some million others in its shard: two
+    are mixed up far less often than the filter errs."""
+    return bigrams >> np.uint64(32)
 
 
-def _narrow(hashes: np.ndarray) -> bytes:
-    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :WIDTH].tobytes()
+def _packed(hashes: np.ndarray) -> bytes:
+    """Sorted hashes as compressed steps from one to the next, first bytes first."""
+    steps = np.diff(hashes, prepend=hashes.dtype.type(0))
+    return zstandard.compress(steps.view(np.uint8).reshape(-1, hashes.itemsize).T.tobytes())
 
 
-def _widened(hashes: bytes) -> np.ndarray:
-    wide = np.zeros((len(hashes) // WIDTH, 8), np.uint8)
-    wide[:, :WIDTH] = np.frombuffer(hashes, np.uint8).reshape(-1, WIDTH)
-    return wide.view("<u8").ravel()
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    steps = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.cumsum(np.ascontiguousarray(steps.T).view(kind).ravel(), dtype=kind)
 
 
 def _positions(bigrams: np.ndarray, level: int, bits: int | np.ndarray) -> Iterator[np.ndarray]:
@@ -90,17 +90,19 @@ def _count_block(shards: int, small: bool):
         bigrams, place = np.unique(_bigrams(tokens)[sent], return_inverse=True)
         repeats = np.bincount(place, training[sent], len(bigrams)).astype(np.uint32)
         of_word, of_bigram, none = by_shard(words, shards), by_shard(bigrams, shards), np.zeros(0, np.int64)
-        bigrams = _within(bigrams, shards)
-        parts = [(key[0].as_py(), s, words[m := of_word.get(s, none)].tobytes(), times[m].tobytes(),
-                  _narrow(bigrams[n := of_bigram.get(s, none)]), repeats[n].tobytes()) for s in of_word.keys() | of_bigram.keys()]
+        bigrams = _within(bigrams).astype(np.uint32)
+        parts = [(key[0].as_py(), s, _packed(words[m := of_word.get(s, none)]), zstandard.compress(times[m].tobytes()),
+                  _packed(bigrams[n := of_bigram.get(s, none)]), zstandard.compress(repeats[n].tobytes())) for s in of_word.keys() | of_bigram.keys()]
         return pa.Table.from_arrays([pa.array(x, t) for x, t in zip(zip(*parts), [pa.int64(), pa.int64()] + 4 * [pa.binary()])],
                                     ["block", "shard", "words", "times", "bigrams", "repeats"])
     return count
 
 
-def _summed(every: np.ndarray, values: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    distinct, place = np.unique(every, return_inverse=True)
-    return distinct, place, np.bincount(place, np.frombuffer(b"".join(values), np.uint32), len(distinct)).astype(np.int64)
+def _summed(keys: list[np.ndarray], values: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys of all lists, the place of each key among them, and their sums."""
+    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+    weights = np.frombuffer(b"".join(map(zstandard.decompress, values)), np.uint32)
+    return distinct.astype(np.uint64), place, np.bincount(place, weights, len(distinct)).astype(np.int64)
 
 
 def _count_shard(small: bool):
@@ -108,10 +110,11 @@ def _count_shard(small: bool):
     level of each bigram asked for), and with block -1 the shard's number of tokens
     and of distinct words and its segment of a small filter."""
     def count(key: tuple, parts: pa.Table) -> pa.Table:
-        asked, pairs = parts["words"].to_pylist(), parts["bigrams"].to_pylist()
-        words, place, counts = _summed(np.frombuffer(b"".join(asked), np.uint64), parts["times"].to_pylist())
-        answers = _split(counts[place], asked, 8)
-        bigrams, place, repeats = _summed(_widened(b"".join(pairs)), parts["repeats"].to_pylist())
+        asked = [_unpacked(w, np.uint64) for w in parts["words"].to_pylist()]
+        pairs = [_unpacked(b, np.uint32) for b in parts["bigrams"].to_pylist()]
+        words, place, counts = _summed(asked, parts["times"].to_pylist())
+        answers = _split(counts[place], asked)
+        bigrams, place, repeats = _summed(pairs, parts["repeats"].to_pylist())
         levels = np.where(repeats > 0, np.minimum(1 + np.log2(np.maximum(repeats, 1)).astype(np.int64), MAX_LEVEL), 0)
         bits = (int(levels.sum()) * BITS + 1024) // 8 * 8
         segment = np.zeros(bits, bool)
@@ -122,7 +125,7 @@ def _count_shard(small: bool):
         probed = [None] * len(asked)
         if not small:
             found = _levels(bigrams, np.zeros(len(bigrams), np.int64), np.array([bits]), np.zeros(1, np.int64), segment)
-            probed = _split(found.astype(np.uint8)[place], pairs, WIDTH)
+            probed = _split(found.astype(np.uint8)[place], pairs)
         return pa.table({
             "block": pa.array([*parts["block"].to_pylist(), -1], pa.int64()), "shard": pa.array([key[0].as_py()] * (len(asked) + 1), pa.int64()),
             "data": pa.array([*answers, segment.tobytes() if small else None], pa.binary()), "levels": pa.array([*probed, None], pa.binary()),
@@ -131,9 +134,9 @@ def _count_shard(small: bool):
     return count
 
 
-def _split(values: np.ndarray, asked: list[bytes], width: int) -> list[bytes]:
-    """The values cut into one compressed piece for each list of hashes of `width` bytes."""
-    return [zstandard.compress(v.tobytes()) for v in np.split(values, np.cumsum([len(a) // width for a in asked])[:-1])]
+def _split(values: np.ndarray, asked: list[np.ndarray]) -> list[bytes]:
+    """The values cut into one compressed piece for each list of hashes."""
+    return [zstandard.compress(v.tobytes()) for v in np.split(values, np.cumsum([len(a) for a in asked])[:-1])]
 
 
 def _levels(bigrams: np.ndarray, shard: np.ndarray, bits: np.ndarray, start: np.ndarray, data: np.ndarray) -> np.ndarray:
@@ -194,7 +197,7 @@ def _joined(segments: DataFrame, shards: int) -> tuple[np.ndarray, np.ndarray, n
 
 
 def _shared_levels(bigrams: np.ndarray, shards: int, length: np.ndarray, start: np.ndarray, data: np.ndarray) -> np.ndarray:
-    return _levels(_within(bigrams, shards), (bigrams % np.uint64(shards)).astype(np.int64), length * 8, start, data)
+    return _levels(_within(bigrams), (bigrams % np.uint64(shards)).astype(np.int64), length * 8, start, data)
 
 
 def _answered_levels(bigrams: np.ndarray, shards: int, answers: pa.Table) -> np.ndarray:
