@@ -9,8 +9,10 @@ Relations between sets save the rest of the work. Copies are one set. In the
 index, each set is first compared with one highly similar set, the leader of its
 list. Sets found similar to a leader are linked through it and skip each other;
 only a set that missed its leader, and sets with different leaders that share an
-index list, still meet. They meet in groups of bounded size, where all overlaps
-of a set are counted at once from inverted lists.
+index list, still meet. They meet in groups of bounded size with inverted lists. The
+lists are in order of set size, so blocks of sets too small or too large to be similar
+are skipped by position. A set starts from the overlaps of the most similar set answered before it
+and looks up only the n-grams in which the two differ.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ BLOCK_BYTES = 4_000_000
 SHARD_BYTES = 8_000_000
 # Most documents of either side that meet in one group.
 SIDE = 1024
+# Sets to a block of an inverted list.
+BLOCK = 512
 MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -112,27 +116,86 @@ def _similar(percent: int):
     return F.arrow_udf(similar, "boolean")
 
 
+class SetIndex:
+    """Inverted lists of the n-grams of a group's sets, which are numbered by size.
+
+    A list is in order of these numbers, and the place where each block of BLOCK
+    numbers starts in it is known. So blocks of sets that are too small or too large
+    for a threshold are skipped by position."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        lengths = [len(s) for s in sets]
+        _, gram, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        # An n-gram that only one set holds has no list.
+        kept, number = held[gram] > 1, np.cumsum(held > 1) - 1
+        gram, holder = number[gram[kept]], np.repeat(np.arange(len(sets)), lengths)[kept]
+        self.blocks, lists = -(-len(sets) // BLOCK), np.count_nonzero(held > 1)
+        self.holders = holder[np.argsort(gram, kind="stable")]
+        starts = np.bincount(gram * self.blocks + holder // BLOCK, minlength=lists * self.blocks)
+        self.starts = np.concatenate([[0], np.cumsum(starts)])
+        self.grams = np.split(gram, np.cumsum(np.bincount(holder, minlength=len(sets)))[:-1])
+        self.marked = np.zeros(lists, bool)
+
+    def overlaps(self, grams: np.ndarray, low: int, high: int) -> np.ndarray:
+        """How many of the n-grams each set from number `low` up to `high` holds. Both
+        are where a block starts, or the number of sets."""
+        first, last = (self.starts[grams * self.blocks + -(-n // BLOCK)] for n in (low, high))
+        count = last - first
+        at = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+        return np.bincount(self.holders[at] - low, minlength=high - low)
+
+    def _missing(self, grams: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """The n-grams that the other set doesn't hold."""
+        self.marked[other] = True
+        missing = grams[~self.marked[grams]]
+        self.marked[other] = False
+        return missing
+
+    def answers(self, i: int, low: int, high: int, known: tuple[int, int, np.ndarray] | None) -> np.ndarray:
+        """Overlaps of set i with the sets from `low` up to `high`.
+
+        `known` is (number, low, overlaps) of a set answered before. If the two are
+        similar, only the n-grams that one of them lacks are looked up."""
+        own = self.grams[i]
+        if known:
+            other, start, counts = known
+            a, b = max(low, start), min(high, start + len(counts))
+            added, gone = self._missing(own, self.grams[other]), self._missing(self.grams[other], own)
+            if a < b and len(added) + len(gone) < len(own):
+                shared = counts[a - start : b - start] + self.overlaps(added, a, b) - self.overlaps(gone, a, b)
+                return np.concatenate([self.overlaps(own, low, a), shared, self.overlaps(own, b, high)])
+        return self.overlaps(own, low, high)
+
+
 def _meet(percent: int):
     """Links between the sets of one group that connect them as all links would."""
     def meet(group: pa.Table) -> pa.Table:
         ids, first = np.unique(group["doc_id"].to_numpy(), return_index=True)
         sizes = group["n_shingles"].to_numpy()[first]
-        sets = [np.frombuffer(group["shared"][int(i)].as_buffer(), np.uint64) for i in first]
-        lengths = np.array([len(s) for s in sets])
-        _, gram, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        holders = np.repeat(np.arange(len(sets)), lengths)[np.argsort(gram, kind="stable")]
-        begin, root, links = np.cumsum(held) - held, np.arange(len(sets)), []
-        for i, own in enumerate(np.split(gram, np.cumsum(lengths)[:-1])):
-            own = own[held[own] > 1]
-            if not len(own) or (root == root[i]).all():
+        order = np.argsort(sizes, kind="stable")
+        ids, sizes = ids[order], sizes[order]
+        index = SetIndex([np.frombuffer(group["shared"][int(i)].as_buffer(), np.uint64) for i in first[order]])
+        lows = np.searchsorted(100 * sizes, percent * sizes) // BLOCK * BLOCK
+        highs = np.minimum(-(-np.searchsorted(percent * sizes, 100 * sizes, "right") // BLOCK) * BLOCK, len(ids))
+        root, waiting, links, known, i = np.arange(len(ids)), np.ones(len(ids), bool), [], None, 0
+        for _ in ids:
+            if not waiting[i]:
+                i = int(np.argmax(waiting))
+            waiting[i] = False
+            low, high = int(lows[i]), int(highs[i])
+            if (root[low:high] == root[i]).all():
                 continue
-            count = held[own]
-            at = np.arange(count.sum()) + np.repeat(begin[own] - np.cumsum(count) + count, count)
-            both = np.bincount(holders[at], minlength=len(sets))
-            linked = np.flatnonzero((100 * both >= percent * (sizes + sizes[i] - both)) & (root != root[i]))
-            for r in np.unique(root[linked], return_index=True)[1]:
-                links.append((ids[i], ids[linked[r]]))
-            root[np.isin(root, root[linked])] = root[i]
+            both = index.answers(i, low, high, known)
+            similar = 100 * both >= percent * (sizes[low:high] + sizes[i] - both)
+            linked = low + np.flatnonzero(similar & (root[low:high] != root[i]))
+            if len(linked):
+                for r in np.unique(root[linked], return_index=True)[1]:
+                    links.append((ids[i], ids[linked[r]]))
+                root[np.isin(root, root[linked])] = root[i]
+            # The most similar set that waits comes next, to start from these answers.
+            following = int(np.argmax(np.where(waiting[low:high], both, -1)))
+            known = (i, low, both) if 2 * both[following] > len(index.grams[i]) else None
+            i = low + following
         return pa.table({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
     return meet
 

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 from samples import documents, odd_texts, prose, with_null_row
 
@@ -73,6 +74,23 @@ def test_groups_stay_small_when_one_pair_holds_most_documents(spark, monkeypatch
     assert met >= {(a, b) for a in range(0, 800, 2) for b in range(1, 800, 2)} | {(1000 + 2 * i, 1001 + 2 * i) for i in range(100)}
 
 
+def test_overlaps_with_skipped_blocks_and_known_answers(monkeypatch):
+    """Against counting each pair of sets, for ranges of blocks and any set answered before.
+
+    A set's overlap with itself leaves out what no other set holds, so it is not compared."""
+    monkeypatch.setattr(ngram_join, "BLOCK", 8)
+    pick = np.random.default_rng(2)
+    base = [np.unique(pick.integers(0, 400, 40 + 20 * k)) for k in range(4)]
+    sets = sorted((np.union1d(pick.choice(b, len(b) - 9, False), pick.integers(0, 900, 6)).astype(np.uint64) for b in base for _ in range(11)), key=len)
+    index = ngram_join.SetIndex(sets)
+    for i, own in enumerate(sets):
+        exact = [len(np.intersect1d(own, other)) for other in sets]
+        for other, low, high, start in ((i - 1, 0, 44, 8), (i - 7, 8, 32, 16), ((i + 1) % 44, 16, 44, 0), (0, 24, 44, 40)):
+            for known in (None, (other % 44, start, index.answers(other % 44, start, 40 if start < 40 else 44, None))):
+                found = index.answers(i, low, high, known)
+                assert [n for k, n in enumerate(found.tolist(), low) if k != i] == [n for k, n in enumerate(exact[low:high], low) if k != i]
+
+
 def test_similar_components_of_odd_tables(spark):
     docs = documents(spark, odd_texts())
     rows = similar_components(with_null_row(docs)).collect()
