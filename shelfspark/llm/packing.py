@@ -63,15 +63,18 @@ class NeighbourIndex:
 
     def __init__(self, docs: list[np.ndarray]):
         self.size, lengths = len(docs), np.array([len(d) for d in docs])
-        of = np.repeat(np.arange(self.size), lengths)
-        pair, times = np.unique(np.concatenate(docs).astype(np.int64) * self.size + of, return_counts=True)
-        held = np.bincount(pair // self.size)
+        # Counted text by text, so that long ones take no more memory than their distinct tokens.
+        tokens, counts = zip(*(np.unique(d, return_counts=True) for d in docs))
+        doc = np.repeat(np.arange(self.size), [len(t) for t in tokens])
+        token, times = np.concatenate(tokens).astype(np.int64), np.concatenate(counts)
+        held = np.bincount(token)
         frequent = held > max(FREQUENT * self.size, 1)
-        kept = held[pair // self.size] > 1
-        token, doc = np.divmod(pair[kept], self.size)
+        order = np.argsort(token, kind="stable")
+        order = order[held[token[order]] > 1]
+        token, doc, times = token[order], doc[order], times[order]
         idf = np.log1p((self.size - held + 0.5) / (held + 0.5))
         longer = K1 * (1 - B + B * lengths / max(lengths.mean(), 1))
-        weight = idf[token] * times[kept] * (K1 + 1) / (times[kept] + longer[doc])
+        weight = idf[token] * times * (K1 + 1) / (times + longer[doc])
         self.row = np.where(frequent, np.cumsum(frequent) - 1, -1)
         self.rows = np.zeros((np.count_nonzero(frequent), self.size), np.float32)
         dense = frequent[token]
@@ -108,7 +111,7 @@ class Packer:
         total = len(ids)
         while start < total:
             if not self.used:
-                self.seed = ids[start : start + self.length]
+                self.seed = ids[start:]
             part = ids[start : start + self.length - self.used]
             self.pieces.append((doc_id, start, len(part), part.tobytes(), total, self.sequence, self.used))
             start += len(part)
@@ -117,20 +120,21 @@ class Packer:
                 self.sequence, self.used = self.sequence + 1, 0
 
     def place_group(self, doc_ids: list, docs: list[np.ndarray]) -> None:
-        """Place all documents of a group, each sequence's neighbours first."""
-        # A neighbour's start comes to stand next to the seed, so that is what is searched.
-        index = NeighbourIndex([d[: self.length] for d in docs])
+        """Place all documents of a group, each sequence's neighbours first.
+
+        Whole texts are compared, wherever in them the shared tokens stand."""
+        index = NeighbourIndex(docs)
         unused, following = np.ones(len(docs), bool), 0
-        ranked, sequence = iter(()), None
+        score, sequence = np.zeros(len(docs)), None
         for _ in docs:
             if self.used and sequence != self.sequence:
-                ranked, sequence = iter(index.ranked(self.seed).tolist()), self.sequence
-            best = next((d for d in ranked if unused[d]), None) if self.used else None
-            if best is None:
+                score, sequence = index.scores(self.seed) * unused, self.sequence
+            best = int(score.argmax())
+            if not self.used or score[best] <= 0:
                 while not unused[following]:
                     following += 1
                 best = following
-            unused[best] = False
+            unused[best], score[best] = False, 0
             self.place(doc_ids[best], docs[best])
 
 

@@ -14,7 +14,7 @@ import corpus_pipeline
 from shelfspark.llm import language_model, neighbours
 from shelfspark.llm.language_model import score_texts
 from shelfspark.llm.neighbours import build_index
-from shelfspark.llm.packing import NeighbourIndex, pack_documents
+from shelfspark.llm.packing import NeighbourIndex, Packer, pack_documents
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -103,6 +103,14 @@ def test_tokens_that_many_documents_hold_relate_them():
     assert sorted(NeighbourIndex(docs).ranked(np.array([7])).tolist()) == list(range(1, 40, 2))
 
 
+def test_neighbours_are_found_by_what_stands_late_in_a_long_text():
+    seed, other = np.array([5, 6, 7]), np.arange(100, 110)
+    late = np.concatenate([np.arange(200, 230), seed])
+    packer = Packer(16, 0)
+    packer.place_group([1, 2, 3], [seed, other, late])
+    assert list(dict.fromkeys(p[0] for p in packer.pieces)) == [1, 3, 2]
+
+
 def test_packed_pieces_hold_every_token_once(spark):
     texts = [prose(i, 10 + 3 * i) for i in range(200)] + odd_texts() + ["a  b   c \n\n d's  ", "x  y  z", "a  <|endoftext|> b<|endoftext|>\n c"]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
